@@ -3,7 +3,10 @@ into one partition.
 
 Rows are range-partitioned on the ordering columns and sorted inside each
 partition; each row's position inside its partition plus the number of
-rows in all earlier partitions is its rank. Only the per-partition counts
+rows in all earlier partitions is its rank. The partitioned rows are
+checkpointed once, because range bounds come from a sample whose outcome
+depends on row order after a shuffle: counting and numbering must see the
+very same partitioning. Only the per-partition counts
 (one row per partition, a bound set by the partition count) travel to the
 driver's side of a broadcast. The result does not depend on how the input
 was partitioned.
@@ -14,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwise.sources.store import cut_lineage
+
 _PART = "__id_part"
 _POS = "__id_pos"
 _OFFSET = "__id_offset"
@@ -40,7 +45,7 @@ def assign_ids(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("__id_mid", F.monotonically_increasing_id())

@@ -14,7 +14,7 @@ from importlib import resources
 def load(name: str, **params: object) -> str:
     """The SQL text of one reference query with its parameters filled in."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return text.format(**{k: str(v) for k, v in params.items()}) if params else text
+    return text.format(**{k: str(v) for k, v in params.items()})
 
 
 def names() -> list[str]:
