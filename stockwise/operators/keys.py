@@ -127,7 +127,7 @@ def _accept_in_rounds(undecided: DataFrame, keys: list[str], seq: str) -> DataFr
             rest = rest.join(claimed, key, "left_anti")
         pending = cut_lineage(rest.select(seq, *keys))
 
-    out = accepted_parts[0]
-    for part in accepted_parts[1:]:
+    out = undecided.limit(0)
+    for part in accepted_parts:
         out = out.unionByName(part)
     return out
