@@ -36,8 +36,9 @@ def normalize_accounts(docs: DataFrame) -> DataFrame:
     every document that parses as one JSON object."""
     spark = docs.sparkSession
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
-    parsed = docs.select("path", F.try_parse_json("value").alias("doc"), "value").where(
-        F.schema_of_variant("doc").startswith("OBJECT") & F.rtrim("value").endswith("}")
+    text = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
+    parsed = docs.select("path", F.try_parse_json(text).alias("doc"), text.alias("text")).where(
+        F.schema_of_variant("doc").startswith("OBJECT") & F.col("text").endswith("}")
     )
     entries = spark.sql(
         "SELECT d.path, e.key AS username, e.value AS entry "
