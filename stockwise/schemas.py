@@ -128,7 +128,12 @@ def schema_of(name: str) -> str:
 
 def columns_of(name: str) -> list[str]:
     """Column names of a stored table or feed, in declared order."""
-    return [part.strip().split(" ", 1)[0] for part in _split_top_level(schema_of(name))]
+    return ddl_columns(schema_of(name))
+
+
+def ddl_columns(ddl: str) -> list[str]:
+    """Column names of a DDL schema string, in order."""
+    return [part.strip().split(" ", 1)[0] for part in _split_top_level(ddl)]
 
 
 def _split_top_level(ddl: str) -> list[str]:

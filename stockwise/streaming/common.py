@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.schemas import schema_of
+from stockwise.schemas import ddl_columns, schema_of
 
 BATCH_COLUMN = "batch_id"
 
@@ -77,3 +77,46 @@ def run_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def read_batch(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame | None:
+    """One micro-batch's output, or None when that batch wrote nothing."""
+    if batch_id < 0:
+        return None
+    try:
+        return spark.read.schema(schema).parquet(batch_folder(root, batch_id))
+    except AnalysisException:
+        return None
+
+
+def roll_snapshot(
+    spark: SparkSession, root: str, schema: str, key: str, batch_id: int, changes: DataFrame
+) -> DataFrame:
+    """The keyed state after a micro-batch, stored under its batch id.
+
+    The previous batch's snapshot with the changed keys replaced: each
+    trigger reads one snapshot (bounded by the number of keys) instead of
+    the whole history. Batch ids are consecutive, and a replayed batch
+    rebuilds its snapshot from the same predecessor.
+    """
+    prev = read_batch(spark, root, schema, batch_id - 1)
+    changes = changes.select(*ddl_columns(schema))
+    if prev is None:
+        merged = changes
+    else:
+        changed = changes.select(F.col(key).alias("__key")).distinct()
+        kept = prev.join(changed, prev[key].eqNullSafe(changed["__key"]), "left_anti")
+        merged = kept.unionByName(changes)
+    write_batch(merged, root, batch_id)
+    return read_batch(spark, root, schema, batch_id)
+
+
+def last_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
+    """The snapshot of the last micro-batch that ran, or None."""
+    history = read_batches(spark, root, schema)
+    if history is None:
+        return None
+    last = history.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    return read_batch(spark, root, schema, int(last))

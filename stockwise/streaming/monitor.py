@@ -20,10 +20,10 @@ from stockwise.operators.alerts import stamp_alerts
 from stockwise.schemas import DEFAULT_AS_OF, DEFAULT_NOW, EXPIRY_WINDOW_DAYS
 from stockwise.sources import Warehouse, new_run_dir, read_table, stream_source_path
 from stockwise.streaming.common import (
-    BATCH_COLUMN,
-    latest_per_key,
-    read_batches,
+    last_snapshot,
+    read_batch,
     read_stream,
+    roll_snapshot,
     run_available,
     write_batch,
 )
@@ -63,39 +63,39 @@ def monitor_low_stock(
     """Run the monitor over everything available; returns the final view
     ``(product_id, stock, reorder_level, is_low)``.
 
-    With ``emit_alerts_to``, each trigger also appends one ``LOW_STOCK``
-    alert per product that became low in that trigger (it was not low, or
-    not known, before).
+    Each trigger stores its changed rows under ``updates`` and the whole
+    current view under ``view``. With ``emit_alerts_to``, it also appends
+    one ``LOW_STOCK`` alert per product that became low in that trigger
+    (it was not low, or not known, before).
     """
     updates_dir = f"{out_dir}/updates"
+    view_dir = f"{out_dir}/view"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_low(batch, products)
-        if emit_alerts_to is not None:
-            _emit_becoming_low(spark, flagged, updates_dir, batch_id, products, emit_alerts_to, now)
         write_batch(flagged, updates_dir, batch_id)
+        if emit_alerts_to is not None:
+            before = read_batch(spark, view_dir, MONITOR_DDL, batch_id - 1)
+            _emit_becoming_low(spark, flagged, before, products, emit_alerts_to, batch_id, now)
+        roll_snapshot(spark, view_dir, MONITOR_DDL, "product_id", batch_id, flagged)
 
     run_available(running_stock(batch_stream), handle, f"{out_dir}/checkpoint", "update")
-    history = read_batches(spark, updates_dir, MONITOR_DDL)
-    if history is None:
-        return spark.createDataFrame([], MONITOR_DDL)
-    return latest_per_key(history, "product_id")
+    view = last_snapshot(spark, view_dir, MONITOR_DDL)
+    return view if view is not None else spark.createDataFrame([], MONITOR_DDL)
 
 
 def _emit_becoming_low(
     spark: SparkSession,
     flagged: DataFrame,
-    updates_dir: str,
-    batch_id: int,
+    before: DataFrame | None,
     products: DataFrame,
     warehouse: Warehouse,
+    batch_id: int,
     now: dt.datetime,
 ) -> None:
-    earlier = read_batches(spark, updates_dir, MONITOR_DDL, before=batch_id)
     low_now = flagged.where("is_low")
-    if earlier is not None:
-        touched = earlier.join(low_now.select("product_id"), "product_id", "left_semi")
-        was_low = latest_per_key(touched, "product_id").where("is_low").select("product_id")
+    if before is not None:
+        was_low = before.where("is_low").select("product_id")
         low_now = low_now.join(was_low, "product_id", "left_anti")
     names = products.select(F.col("id").alias("product_id"), "name")
     rows = low_now.join(names, "product_id").select(
@@ -129,21 +129,16 @@ def kpi_figures(
     figures_dir = f"{out_dir}/product_figures"
     reports_dir = f"{out_dir}/reports"
 
-    def current(upto: int | None) -> DataFrame:
-        history = read_batches(spark, figures_dir, FIGURES_DDL)
-        if upto is not None and history is not None:
-            history = history.where(F.col(BATCH_COLUMN) <= upto)
-        if history is None:
-            history = spark.createDataFrame([], f"{FIGURES_DDL}, {BATCH_COLUMN} bigint")
-        return _kpis_from_figures(latest_per_key(history, "product_id"), products)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, figures_dir, batch_id)
-        write_batch(current(batch_id), reports_dir, batch_id)
+        current = roll_snapshot(spark, figures_dir, FIGURES_DDL, "product_id", batch_id, batch)
+        write_batch(_kpis_from_figures(current, products), reports_dir, batch_id)
 
     per_product = stock.per_product_figures(batch_stream, as_of, days)
     run_available(per_product, handle, f"{out_dir}/checkpoint", "update")
-    return current(None)
+    final = last_snapshot(spark, figures_dir, FIGURES_DDL)
+    if final is None:
+        final = spark.createDataFrame([], FIGURES_DDL)
+    return _kpis_from_figures(final, products)
 
 
 def _kpis_from_figures(figures: DataFrame, products: DataFrame) -> DataFrame:
@@ -178,24 +173,19 @@ def keep_suggestions(
         fresh = batch.where(F.col("product_id").isNotNull()).select(
             "id", "product_id", "received_date", "quantity_received"
         )
-        earlier = read_batches(spark, state_dir, recent_ddl, before=batch_id)
-        touched = fresh.select("product_id").distinct()
-        if earlier is not None:
-            last = earlier.join(touched, "product_id", "left_semi")
-            last_batch = last.groupBy("product_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-            kept = last.join(last_batch, ["product_id", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
-            fresh = fresh.unionByName(kept)
+        before = read_batch(spark, state_dir, recent_ddl, batch_id - 1)
+        if before is not None:
+            touched = fresh.select("product_id").distinct()
+            fresh = fresh.unionByName(before.join(touched, "product_id", "left_semi"))
         top = reorder.recent_receipts(fresh).select(
             F.col("batch_id").alias("id"), "product_id", "received_date", "quantity_received"
         )
-        write_batch(top, state_dir, batch_id)
+        roll_snapshot(spark, state_dir, recent_ddl, "product_id", batch_id, top)
 
     run_available(batch_stream, handle, f"{out_dir}/checkpoint")
-    history = read_batches(spark, state_dir, recent_ddl)
-    if history is None:
-        history = spark.createDataFrame([], f"{recent_ddl}, {BATCH_COLUMN} bigint")
-    last_batch = history.groupBy("product_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    recent = history.join(last_batch, ["product_id", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+    recent = last_snapshot(spark, state_dir, recent_ddl)
+    if recent is None:
+        recent = spark.createDataFrame([], recent_ddl)
     return reorder.reorder_suggestions(products, recent)
 
 

@@ -102,3 +102,23 @@ def test_product_intake_stream_equals_bulk_load(spark, tables, scratch):
     )
     want = ingest.product_outcome(products, feed)
     assert _as_set(got.select(*want.columns)) == _as_set(want)
+
+
+def test_alert_emission_alerts_each_low_product_and_numbers_densely(spark, tables, scratch):
+    d, products, batches = tables
+    src = split_into_files(batches, f"{scratch}/landing", 3)
+    warehouse = Warehouse(f"{scratch}/wh", base=d)
+    stream = read_stream(spark, f"{src}/part=*", "inventory_batches", max_files_per_trigger=1)
+    view = monitor_low_stock(spark, stream, products, f"{scratch}/monitor", warehouse, DEFAULT_NOW)
+    stored = read_table(spark, d, "alerts")
+    start = stored.agg(F.max("id")).first()[0]
+    new = warehouse.read(spark, "alerts").where(F.col("id") > start).collect()
+    assert sorted(r.id for r in new) == list(range(start + 1, start + 1 + len(new)))
+    low_at_end = {r.product_id for r in view.where("is_low").collect()}
+    alerted = {r.product_id for r in new}
+    assert low_at_end <= alerted
+    assert all(r.alert_type == "LOW_STOCK" and r.batch_id is None and not r.is_read for r in new)
+    first_alerts = {}
+    for r in sorted(new, key=lambda r: r.id):
+        first_alerts.setdefault(r.product_id, r)
+    assert len(first_alerts) == len(alerted)
