@@ -78,22 +78,70 @@ def validate(df: DataFrame, key: str, rules: Column, name: str = "reason") -> Da
 # ------------------------------------------------------------ conforming
 
 
-def conform_batch_feed(feed: DataFrame) -> DataFrame:
+# Defaults a stored row takes when its feed omits the column entirely; a
+# column the feed carries keeps its NULLs. "now" stands for the load time.
+COLUMN_DEFAULTS = {
+    "users": {"role": "user", "created_at": "now"},
+    "products": {"created_at": "now", "updated_at": "now"},
+    "inventory_batches": {"received_date": "now", "status": "active"},
+    "purchase_orders": {"status": "pending", "priority": "normal", "created_at": "now"},
+    "purchase_order_items": {},
+    "suppliers": {},
+    "inventory_movements": {"movement_date": "now"},
+    "alerts": {"is_read": False, "created_at": "now"},
+}
+
+
+def conform_table(df: DataFrame, table: str, now: dt.datetime, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Cast a raw feed to a stored table's schema.
+
+    Columns the feed carries are cast to the declared type (dates must be
+    exactly ``YYYY-MM-DD``; other values that do not cast become NULL);
+    absent columns take the table's default or NULL. ``cast_error`` names
+    the first column whose present value failed to cast. Columns in
+    ``keep`` (such as ``seq``) are passed through in front.
+    """
+    present = set(df.columns)
+    defaults = COLUMN_DEFAULTS.get(table, {})
+    out, failures = [], []
+    for part in _ddl_parts(table):
+        name, dtype = part
+        if name in present:
+            src = F.col(name)
+            if dtype == "date":
+                value = strict_date(src.cast("string"))
+            else:
+                value = src.try_cast(dtype)
+            failures.append((src.isNotNull() & value.isNull(), name))
+        elif name in defaults:
+            default = defaults[name]
+            value = (F.lit(now).cast(dtype) if default == "now" else F.lit(default).cast(dtype))
+        else:
+            value = F.lit(None).cast(dtype)
+        out.append(value.alias(name))
+    passthrough = [F.col(c) for c in keep if c in present]
+    return df.select(*passthrough, *out, first_reason(*failures).alias("cast_error"))
+
+
+def _ddl_parts(table: str) -> list[tuple[str, str]]:
+    from stockwise.schemas import _split_top_level, schema_of
+
+    parts = []
+    for piece in _split_top_level(schema_of(table)):
+        name, dtype = piece.strip().split(" ", 1)
+        parts.append((name, dtype.strip()))
+    return parts
+
+
+def conform_batch_feed(feed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Batch feed rows cast to the stored types, flagging failed casts.
 
     ``cast_error`` names the first date column whose text is present but
     not exactly ``YYYY-MM-DD``; the status takes its default ``active``.
     """
-    return feed.select(
-        "seq",
-        "batch_number",
-        strict_date("expiry_date").alias("expiry_date"),
-        strict_date("manufacturing_date").alias("manufacturing_date"),
-        F.lit(ACTIVE_STATUS).alias("status"),
-        first_reason(
-            (_bad_date_text("expiry_date"), "expiry_date"),
-            (_bad_date_text("manufacturing_date"), "manufacturing_date"),
-        ).alias("cast_error"),
+    conformed = conform_table(feed, "inventory_batches", now or dt.datetime(1970, 1, 1))
+    return conformed.select(
+        "seq", "batch_number", "expiry_date", "manufacturing_date", "status", "cast_error"
     )
 
 

@@ -209,3 +209,15 @@ def test_ids_are_dense_and_follow_seq_whatever_the_partitioning(spark, parts):
     df = spark.range(0, 500).selectExpr("id * 7 + 3 as seq").repartition(parts)
     got = assign_ids(df, ["seq"], 41).orderBy("seq").collect()
     assert [r.id for r in got] == list(range(41, 541))
+
+
+def test_conform_table_casts_defaults_and_flags(spark):
+    raw = spark.createDataFrame(
+        [(1, "7", "B1", "2026-01-01", None), (2, "x", "B2", "2026-02-30", "closed")],
+        "seq bigint, product_id string, batch_number string, expiry_date string, status string",
+    )
+    rows = {r.seq: r for r in ingest.conform_table(raw, "inventory_batches", NOW).collect()}
+    assert rows[1].product_id == 7 and rows[1].expiry_date == dt.date(2026, 1, 1)
+    assert rows[1].status is None and rows[1].received_date == NOW and rows[1].cast_error is None
+    assert rows[2].product_id is None and rows[2].cast_error == "product_id"
+    assert rows[2].status == "closed" and rows[2].quantity_remaining is None
