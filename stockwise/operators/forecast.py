@@ -101,7 +101,7 @@ def approx_inventory_kpis(
     active = is_active()
     sums = sample.agg(
         F.coalesce(
-            F.sum(F.when(active, F.col("quantity_remaining") * F.col("cost_per_unit")).cast("double")) * scale,
+            F.sum(F.when(active, F.col("quantity_remaining") * F.col("cost_per_unit"))).cast("double") * scale,
             F.lit(0.0),
         ).alias("total_value"),
         F.round(F.count_if(is_expiring(as_of, days)) * scale).cast("bigint").alias("expiring"),
