@@ -28,8 +28,16 @@ def work_root(spark: SparkSession) -> str:
     Also makes it the SparkContext checkpoint folder so that
     ``DataFrame.checkpoint()`` writes there. A local session without the
     setting gets a fresh temporary folder; a cluster session must set it.
+    A remote (Spark Connect) session, which has no SparkContext here, uses
+    the setting as it is.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
