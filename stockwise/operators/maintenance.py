@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.schemas import BUSINESS_TABLES, STORED_TABLES, schema_of
+from stockwise.schemas import BUSINESS_TABLES, STORED_TABLES
 from stockwise.sources.store import Warehouse
 from stockwise.sources.tables import read_table, table_path
 
@@ -34,22 +34,24 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out.orderBy("ord").drop("ord")
 
 
-def purge_tables(spark: SparkSession, warehouse: Warehouse, scope: str) -> DataFrame:
+def purge_tables(
+    spark: SparkSession, warehouse: Warehouse, scope: str, purge_id: str = "purge"
+) -> DataFrame:
     """Empty the tables of a scope: ``alerts`` (the alert log) or
-    ``business`` (the six business tables; accounts survive). Returns
-    ``(table_name, rows_before, rows_after)`` for the seven stored tables.
+    ``business`` (the six business tables; accounts and stock movements
+    survive). Returns ``(table_name, rows_before, rows_after)`` for the
+    seven stored tables.
 
-    The warehouse must hold its tables in ``root`` (no read-only base).
+    Emptying starts a new generation of each table, so no stored file is
+    deleted; repeating the same ``purge_id`` after a failure is harmless.
     """
-    if warehouse.base is not None:
-        raise ValueError("purging needs a warehouse whose tables it owns")
     targets = PURGE_SCOPES[scope]
     before = {
         r["table_name"]: r["row_count"]
         for r in table_counts({t: warehouse.read(spark, t) for t in STORED_TABLES}).collect()
     }
     for table in targets:
-        warehouse.replace(spark.createDataFrame([], schema_of(table)), table)
+        warehouse.empty(spark, table, purge_id)
     after = table_counts({t: warehouse.read(spark, t) for t in STORED_TABLES})
     rows_before = spark.createDataFrame(
         [(t, before[t], i) for i, t in enumerate(STORED_TABLES)],
@@ -72,10 +74,3 @@ def snapshot_tables(
             table_path(dest_dir, table)
         )
     return table_counts({t: read_table(spark, dest_dir, t) for t in tables})
-
-
-def stage_warehouse(spark: SparkSession, source_dir: str, dest_dir: str) -> Warehouse:
-    """A writable warehouse holding a copy of the stored tables."""
-    for table in STORED_TABLES:
-        Warehouse(dest_dir).append(read_table(spark, source_dir, table), table, "restored")
-    return Warehouse(dest_dir)

@@ -1,8 +1,8 @@
 """Settings actions: clear the alert log, delete business data, back up.
 
-The stored tables of a data folder are read-only inputs, so the purge jobs
-first restore them into a new warehouse they own (the same copy a backup
-makes) and purge that.
+The stored tables of a data folder are never changed: the purge jobs work
+on a warehouse that extends the folder, and emptying a table starts a new,
+empty generation of it there.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.operators import maintenance
-from stockwise.sources import new_run_dir
+from stockwise.sources import Warehouse, new_run_dir
 
 
 def database_backup(spark: SparkSession, data_dir: str, dest_dir: str | None = None) -> DataFrame:
@@ -19,12 +19,10 @@ def database_backup(spark: SparkSession, data_dir: str, dest_dir: str | None = N
 
 
 def clear_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = maintenance.stage_warehouse(spark, data_dir, f"{new_run_dir(spark, 'clear-alerts')}/warehouse")
+    warehouse = Warehouse(root=f"{new_run_dir(spark, 'clear-alerts')}/warehouse", base=data_dir)
     return maintenance.purge_tables(spark, warehouse, "alerts")
 
 
 def delete_business_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = maintenance.stage_warehouse(
-        spark, data_dir, f"{new_run_dir(spark, 'delete-business-data')}/warehouse"
-    )
+    warehouse = Warehouse(root=f"{new_run_dir(spark, 'delete-business-data')}/warehouse", base=data_dir)
     return maintenance.purge_tables(spark, warehouse, "business")

@@ -1,5 +1,6 @@
-"""Where jobs write: run folders under the shared checkpoint folder, and
-append-only tables made of one folder per load.
+"""Where jobs write: run folders under the shared checkpoint folder,
+write-once output folders, and append-only tables made of one folder per
+load.
 
 A cluster names a shared folder in ``spark.checkpoint.dir``; every job
 output, lineage cut and streaming checkpoint goes below it. Only a local
@@ -69,15 +70,85 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+ATTEMPT = "attempt"
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished: Spark's output committer
+    publishes a job's files and then its ``_SUCCESS`` marker."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def complete_attempts(spark: SparkSession, root: str) -> dict[str, str]:
+    """For every folder below ``root`` written through ``write_once``: the
+    folder and its first finished attempt. Attempts without the commit
+    marker (left by a failed try) are ignored, never deleted."""
+    try:
+        files = (
+            spark.read.format("parquet")
+            .schema("__listing int")
+            .option("recursiveFileLookup", "true")
+            .load(root)
+            .inputFiles()
+        )
+    except AnalysisException:
+        return {}
+    marker = f"/{ATTEMPT}="
+    attempts: dict[str, set[str]] = {}
+    for f in files:
+        if marker not in f:
+            continue
+        unit, rest = f.rsplit(marker, 1)
+        attempts.setdefault(unit, set()).add(f"{unit}{marker}{rest.split('/', 1)[0]}")
+    chosen = {}
+    for unit, paths in attempts.items():
+        for path in sorted(paths):
+            if is_complete(spark, path):
+                chosen[unit] = path
+                break
+    return chosen
+
+
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` below ``path`` once; returns the finished attempt.
+
+    A rerun after a failure finds the finished attempt and writes nothing,
+    so no row is stored twice; an unfinished attempt is left in place and
+    a new one is written beside it. Nothing is ever overwritten.
+    """
+    spark = df.sparkSession
+    done = complete_attempts(spark, path)
+    if done:
+        return next(iter(done.values()))
+    attempt = f"{path.rstrip('/')}/{ATTEMPT}={uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").parquet(attempt)
+    return attempt
+
+
+def save_result(df: DataFrame, path: str) -> DataFrame:
+    """Write a job's result once and return it read back from storage.
+
+    Callers then use the stored rows: later actions neither recompute the
+    plan nor see different ids or timestamps.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_once(df, path))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Append-only stored tables.
 
     ``base`` is an optional folder of ``<table>.parquet`` snapshots that the
-    warehouse extends without changing; ``root`` receives the appended rows,
-    one folder per table and load (``<root>/<table>/load_id=<id>``). Writing
-    a load replaces that load's folder, so a rerun of the same load after a
-    failure appends nothing twice.
+    warehouse extends without changing; ``root`` receives appended rows as
+    one folder per table, generation and load
+    (``<root>/<table>/generation=<g>/load_id=<id>/``). A load is written
+    once: rerunning it after a failure writes nothing twice. Emptying a
+    table starts a new, empty generation; earlier generations (and the
+    base, which is generation 0) stay on disk but are no longer read.
     """
 
     root: str
@@ -86,23 +157,36 @@ class Warehouse:
     def loads_path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def _loads(self, spark: SparkSession, table: str) -> dict[tuple[int, str], str]:
+        out = {}
+        for unit, attempt in complete_attempts(spark, self.loads_path(table)).items():
+            gen = int(unit.split("/generation=", 1)[1].split("/", 1)[0])
+            load = unit.split(f"/{LOAD_COLUMN}=", 1)[1].split("/", 1)[0]
+            out[(gen, load)] = attempt
+        return out
+
+    def generation(self, spark: SparkSession, table: str) -> int:
+        """The table's current generation (0 until it is first emptied)."""
+        return max((g for g, _ in self._loads(spark, table)), default=0)
+
     def read(
         self, spark: SparkSession, table: str, exclude_load: str | None = None
     ) -> DataFrame:
-        """The table as stored: base snapshot plus every appended load.
+        """The table as stored: the current generation's loads, plus the
+        base snapshot while the table was never emptied.
 
         ``exclude_load`` leaves out one load, which is how a rerun of that
         load sees the table as it was before its first attempt.
         """
         ddl = schema_of(table)
+        loads = self._loads(spark, table)
+        gen = max((g for g, _ in loads), default=0)
         parts = []
-        if self.base is not None:
+        if self.base is not None and gen == 0:
             parts.append(spark.read.schema(ddl).parquet(table_path(self.base, table)))
-        appended = self._read_loads(spark, table)
-        if appended is not None:
-            if exclude_load is not None:
-                appended = appended.where(F.col(LOAD_COLUMN) != F.lit(exclude_load))
-            parts.append(appended.drop(LOAD_COLUMN))
+        paths = sorted(p for (g, load), p in loads.items() if g == gen and load != exclude_load)
+        if paths:
+            parts.append(spark.read.schema(ddl).parquet(*paths))
         if not parts:
             return spark.createDataFrame([], ddl)
         out = parts[0]
@@ -110,44 +194,25 @@ class Warehouse:
             out = out.unionByName(part)
         return out
 
-    def _read_loads(self, spark: SparkSession, table: str) -> DataFrame | None:
-        try:
-            return (
-                spark.read.schema(f"{schema_of(table)}, {LOAD_COLUMN} string")
-                .option("basePath", self.loads_path(table))
-                .parquet(self.loads_path(table))
-            )
-        except AnalysisException:
-            return None
-
     def append(self, df: DataFrame, table: str, load_id: str) -> None:
-        """Write rows as one load of a table, replacing an earlier attempt."""
+        """Write rows as one load of a table's current generation, once."""
         from stockwise.schemas import columns_of
 
-        (
-            df.select(*columns_of(table))
-            .write.mode("overwrite")
-            .parquet(f"{self.loads_path(table)}/{LOAD_COLUMN}={load_id}")
-        )
-
-    def replace(self, df: DataFrame, table: str) -> None:
-        """Overwrite a whole table held in ``root`` (used by purges)."""
-        from stockwise.schemas import columns_of
+        gen = self.generation(df.sparkSession, table)
+        path = f"{self.loads_path(table)}/generation={gen}/{LOAD_COLUMN}={load_id}"
+        write_once(df.select(*columns_of(table)), path)
 
-        (
-            df.select(*columns_of(table))
-            .withColumn(LOAD_COLUMN, F.lit("replaced"))
-            .write.mode("overwrite")
-            .partitionBy(LOAD_COLUMN)
-            .parquet(self.loads_path(table))
-        )
+    def empty(self, spark: SparkSession, table: str, purge_id: str) -> None:
+        """Empty a table by starting a new generation with no rows.
 
+        ``purge_id`` names the purge, so that repeating the same purge after
+        a failure does not start yet another generation.
+        """
+        from stockwise.schemas import columns_of
 
-def save_result(df: DataFrame, path: str) -> DataFrame:
-    """Write a job's result once and return it read back from storage.
-
-    Callers then use the stored rows: later actions neither recompute the
-    plan nor see different ids or timestamps.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        loads = self._loads(spark, table)
+        gen = max((g for g, _ in loads), default=0)
+        if (gen, purge_id) in loads and gen > 0:
+            return
+        path = f"{self.loads_path(table)}/generation={gen + 1}/{LOAD_COLUMN}={purge_id}"
+        write_once(spark.createDataFrame([], schema_of(table)).select(*columns_of(table)), path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.schemas import ddl_columns, schema_of
+from stockwise.sources.store import ATTEMPT, complete_attempts, write_once
 
 BATCH_COLUMN = "batch_id"
 
@@ -28,8 +29,13 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+    """Write one micro-batch's output once; a replay of the batch after a
+    restart finds it written and adds nothing."""
+    write_once(df, batch_folder(root, batch_id))
+
+
+def _batch_of(unit: str) -> int:
+    return int(unit.rsplit(f"{BATCH_COLUMN}=", 1)[1].split("/", 1)[0])
 
 
 def read_batches(
@@ -37,13 +43,19 @@ def read_batches(
 ) -> DataFrame | None:
     """All micro-batch outputs under ``root`` (those before a batch id when
     given), with their ``batch_id``; None when nothing was written yet."""
-    try:
-        df = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(root)
-    except AnalysisException:
+    paths = [
+        path
+        for unit, path in complete_attempts(spark, root).items()
+        if before is None or _batch_of(unit) < before
+    ]
+    if not paths:
         return None
-    if before is not None:
-        df = df.where(F.col(BATCH_COLUMN) < F.lit(before))
-    return df
+    return (
+        spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, {ATTEMPT} string")
+        .option("basePath", root)
+        .parquet(*sorted(paths))
+        .drop(ATTEMPT)
+    )
 
 
 def latest_per_key(history: DataFrame, key: str) -> DataFrame:
@@ -83,10 +95,10 @@ def read_batch(spark: SparkSession, root: str, schema: str, batch_id: int) -> Da
     """One micro-batch's output, or None when that batch wrote nothing."""
     if batch_id < 0:
         return None
-    try:
-        return spark.read.schema(schema).parquet(batch_folder(root, batch_id))
-    except AnalysisException:
+    done = complete_attempts(spark, batch_folder(root, batch_id))
+    if not done:
         return None
+    return spark.read.schema(schema).parquet(next(iter(done.values())))
 
 
 def roll_snapshot(
@@ -113,10 +125,7 @@ def roll_snapshot(
 
 def last_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
     """The snapshot of the last micro-batch that ran, or None."""
-    history = read_batches(spark, root, schema)
-    if history is None:
-        return None
-    last = history.agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None:
+    batches = [_batch_of(unit) for unit in complete_attempts(spark, root)]
+    if not batches:
         return None
-    return read_batch(spark, root, schema, int(last))
+    return read_batch(spark, root, schema, max(batches))

@@ -13,13 +13,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.plans.intake_jobs import load_account_feed, load_batch_feed, load_product_feed
 from stockwise.plans.purchasing_jobs import create_orders
 from stockwise.schemas import DEFAULT_NOW
 from stockwise.sources import Warehouse, new_run_dir, stream_source_path
+from stockwise.sources.store import complete_attempts
 from stockwise.streaming.common import batch_folder, read_stream, run_available
 
 Loader = Callable[[SparkSession, DataFrame, Warehouse, str, str], DataFrame]
@@ -45,11 +45,14 @@ def stream_load(
         loader(spark, batch, warehouse, f"{label}-{batch_id}", batch_folder(results_dir, batch_id))
 
     run_available(feed_stream, handle, f"{out_dir}/checkpoint")
-    pattern = f"{results_dir}/batch_id=*" + (f"/{outcome_subdir}" if outcome_subdir else "")
-    try:
-        return spark.read.parquet(pattern)
-    except AnalysisException:
+    paths = sorted(
+        path
+        for unit, path in complete_attempts(spark, results_dir).items()
+        if outcome_subdir is None or unit.endswith(f"/{outcome_subdir}")
+    )
+    if not paths:
         return spark.createDataFrame([], "seq bigint, reject_reason string")
+    return spark.read.parquet(*paths)
 
 
 def _setup(spark: SparkSession, data_dir: str, label: str) -> tuple[str, Warehouse]:
