@@ -122,3 +122,63 @@ def test_alert_emission_alerts_each_low_product_and_numbers_densely(spark, table
     for r in sorted(new, key=lambda r: r.id):
         first_alerts.setdefault(r.product_id, r)
     assert len(first_alerts) == len(alerted)
+
+
+def test_intake_stream_restart_appends_nothing_twice(spark, tables, scratch):
+    d, _, batches = tables
+    feed = read_feed(spark, d, "batch_feed")
+    landing = f"{scratch}/landing"
+    first = feed.where("seq % 2 = 0").union(feed.where("seq % 2 = 1")).where(
+        F.col("seq") <= feed.approxQuantile("seq", [0.5], 0.0)[0]
+    )
+    first.coalesce(1).write.parquet(f"{landing}/part=001")
+    wh = Warehouse(f"{scratch}/wh", base=d)
+
+    def run():
+        stream = read_stream(spark, f"{landing}/part=*", "batch_feed")
+        return stream_load(
+            spark, stream, wh,
+            lambda s, b, w, load, res: load_batch_feed(s, b, w, load, res, DEFAULT_NOW),
+            "batch", f"{scratch}/run",
+        )
+
+    run()
+    feed.join(first.select("seq"), "seq", "left_anti").coalesce(1).write.parquet(f"{landing}/part=002")
+    got = run()
+    want = ingest.batch_outcome(batches, feed)
+    assert _as_set(got.select(*want.columns)) == _as_set(want)
+    stored = wh.read(spark, "inventory_batches")
+    assert stored.count() == batches.count() + want.where("id is not null").count()
+
+
+def test_alert_emission_matches_a_trigger_by_trigger_simulation(spark, tables, scratch):
+    d, products, batches = tables
+    src = split_into_files(batches, f"{scratch}/landing", 3)
+    warehouse = Warehouse(f"{scratch}/wh", base=d)
+    stream = read_stream(spark, f"{src}/part=*", "inventory_batches", max_files_per_trigger=1)
+    monitor_low_stock(spark, stream, products, f"{scratch}/monitor", warehouse, DEFAULT_NOW)
+    start = read_table(spark, d, "alerts").agg(F.max("id")).first()[0]
+    got = sorted((r.product_id, r.message) for r in warehouse.read(spark, "alerts").where(F.col("id") > start).collect())
+
+    catalog = {r.id: (r.name, r.reorder_level) for r in products.collect()}
+    stock_now, low_before, want = {}, {}, []
+    for i in (1, 2, 3):
+        part = spark.read.parquet(f"{src}/part={i:03d}").toPandas()
+        part = part[(part.status == "active") & part.product_id.notna()]
+        touched = set()
+        for pid, q in zip(part.product_id.astype(int), part.quantity_remaining):
+            if q == q and q is not None:
+                stock_now[pid] = (stock_now.get(pid) or 0) + int(q)
+            else:
+                stock_now.setdefault(pid, None)
+            touched.add(pid)
+        for pid in sorted(touched):
+            if pid not in catalog:
+                continue
+            name, level = catalog[pid]
+            s = stock_now[pid]
+            low = s is not None and level is not None and s <= level
+            if low and not low_before.get(pid, False):
+                want.append((pid, f"{name} is low on stock ({s} remaining, reorder at {level})"))
+            low_before[pid] = low
+    assert got == sorted(want)
