@@ -197,3 +197,30 @@ def po_total_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
         lines_total.alias("lines_total"),
         F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count"),
     ).where(F.col("total_amount").isNull() | (F.col("total_amount") != F.col("lines_total")))
+
+
+OPEN_STATUSES = ("pending", "approved", "shipped")
+
+
+def supplier_order_summary(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier: orders placed, orders still open (pending, approved or
+    shipped), orders received, their summed total (NULL totals skipped) and
+    the latest order date. Suppliers without orders show zeros; orders of
+    unknown suppliers are left out."""
+    per_supplier = orders.groupBy("supplier_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if(F.coalesce(F.col("status").isin(*OPEN_STATUSES), F.lit(False))).alias("open_orders"),
+        F.count_if(F.coalesce(F.col("status") == "received", F.lit(False))).alias("received_orders"),
+        F.sum("total_amount").alias("ordered_amount"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    directory = suppliers.select(F.col("id").alias("supplier_id"), "name")
+    return directory.join(per_supplier, "supplier_id", "left").select(
+        "supplier_id",
+        "name",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("open_orders", F.lit(0)).cast("bigint").alias("open_orders"),
+        F.coalesce("received_orders", F.lit(0)).cast("bigint").alias("received_orders"),
+        F.coalesce("ordered_amount", F.lit(0)).cast(MONEY).alias("ordered_amount"),
+        "last_order_date",
+    )

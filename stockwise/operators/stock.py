@@ -209,3 +209,32 @@ def orphan_batches(products: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+
+
+def location_key(location: str | Column = "location") -> Column:
+    """A storage location folded to one spelling: trimmed, lower-case, inner
+    spaces collapsed; empty or missing locations become ``unassigned``."""
+    col = F.col(location) if isinstance(location, str) else location
+    folded = F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+    return F.when(folded.isNull() | (folded == ""), F.lit("unassigned")).otherwise(folded)
+
+
+def stock_by_location(products: DataFrame, batches: DataFrame) -> DataFrame:
+    """Active stock and value per product and storage location.
+
+    Orphan batches keep their product id with a NULL name. One partial
+    aggregate per (product, location) before the shuffle.
+    """
+    per_place = (
+        active_batches(batches)
+        .groupBy("product_id", location_key().alias("location"))
+        .agg(
+            F.count("*").alias("batches"),
+            F.sum("quantity_remaining").alias("stock"),
+            _round_value(F.sum(_batch_value())).alias("value"),
+        )
+    )
+    names = products.select(F.col("id").alias("product_id"), "name")
+    return per_place.join(names, "product_id", "left").select(
+        "product_id", "name", "location", "batches", "stock", "value"
+    )

@@ -82,3 +82,9 @@ def purchase_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(
         "id", "po_id", "product_id", "quantity_ordered", "quantity_received", "unit_price", "total_price"
     )
+
+
+def supplier_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchasing.supplier_order_summary(
+        read_table(spark, data_dir, "purchase_orders"), read_table(spark, data_dir, "suppliers")
+    )

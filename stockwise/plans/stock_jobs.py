@@ -64,3 +64,7 @@ def low_stock_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.orphan_batches(*_tables(spark, data_dir))
+
+
+def stock_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stock_by_location(*_tables(spark, data_dir))
