@@ -221,3 +221,26 @@ def test_conform_table_casts_defaults_and_flags(spark):
     assert rows[1].status is None and rows[1].received_date == NOW and rows[1].cast_error is None
     assert rows[2].product_id is None and rows[2].cast_error == "product_id"
     assert rows[2].status == "closed" and rows[2].quantity_remaining is None
+
+
+def test_first_wins_with_one_key_holding_a_third_of_the_feed(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for seq in range(1, 1501):
+        sku = "HOT" if seq % 3 == 0 else f"S{rng.randrange(600)}"
+        barcode = None if rng.random() < 0.3 else f"B{rng.randrange(700)}"
+        rows.append((seq, sku, barcode))
+    stored_rows = [("S1", "B1"), ("S2", None)]
+    feed = spark.createDataFrame(rows, "seq bigint, sku string, barcode string").repartition(7)
+    stored = spark.createDataFrame(stored_rows, "sku string, barcode string")
+    got = {
+        r.seq: r.reject_reason
+        for r in ingest.reject_duplicates(stored, feed, ["sku", "barcode"], ["duplicate_sku", "duplicate_barcode"]).collect()
+    }
+    want = sequential(
+        [[s for s, _ in stored_rows], [b for _, b in stored_rows]], rows, ["duplicate_sku", "duplicate_barcode"]
+    )
+    assert got == want
+    assert sum(1 for v in got.values() if v is None) > 100
