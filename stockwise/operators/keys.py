@@ -57,9 +57,15 @@ def first_wins(
         if stored is None:
             rows = rows.withColumn(flag, F.lit(False))
             continue
+        # Only stored keys that the feed carries matter. Semi-joining first
+        # lets adaptive execution broadcast the feed's (usually far smaller)
+        # key set, so the stored table is filtered in a map-only scan instead
+        # of being shuffled and de-duplicated whole.
+        feed_keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
         taken = (
             stored.select(F.col(key))
             .where(F.col(key).isNotNull())
+            .join(feed_keys, key, "left_semi")
             .distinct()
             .withColumn(flag, F.lit(True))
         )
