@@ -61,13 +61,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame into the shared checkpoint folder.
+    """Materialize a DataFrame as Parquet in the shared checkpoint folder
+    and continue from the stored copy.
 
-    Used between rounds of iterative jobs so that a lost executor recomputes
-    one round, not the whole history, and plans stay small.
+    Used between steps of iterative jobs so that a lost executor recomputes
+    one step, not the whole history, and plans stay small. Writing and
+    reading back computes the plan once, where an unpersisted
+    ``checkpoint()`` would compute it twice (once to count, once to save).
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark).rstrip('/')}/stockwise/lineage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 ATTEMPT = "attempt"
