@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwise.operators import reorder, stock
 from stockwise.sources import read_table
@@ -32,10 +33,24 @@ def reorder_suggestions(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def low_stock_with_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low-stock products with their reorder suggestion.
+
+    Two scans of the batches: one for stock, one for the recent-receipt
+    window (rank-limited before its shuffle); the suggestions for all
+    products are then joined to the low ones, both keyed by product id.
+    """
     products, batches = _tables(spark, data_dir)
     low = stock.low_stock_products(products, batches)
-    return reorder.with_suggestions(low, batches).select(
-        "product_id", "name", "stock", "reorder_level", "suggested_quantity"
+    suggested = reorder.suggestions_by_product(batches)
+    return (
+        low.join(suggested, "product_id", "left")
+        .select(
+            "product_id",
+            "name",
+            "stock",
+            "reorder_level",
+            F.coalesce(F.col("suggested_quantity"), F.lit(0)).cast("bigint").alias("suggested_quantity"),
+        )
     )
 
 
