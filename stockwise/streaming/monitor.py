@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockwise.functions import is_active
 from stockwise.operators import reorder, stock
-from stockwise.operators.alerts import stamp_alerts
+from stockwise.operators.alerts import expiry_alerts, stamp_alerts
 from stockwise.schemas import DEFAULT_AS_OF, DEFAULT_NOW, EXPIRY_WINDOW_DAYS
 from stockwise.sources import Warehouse, new_run_dir, read_table, stream_source_path
 from stockwise.streaming.common import (
@@ -219,3 +219,41 @@ def reorder_suggestions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "reorder-stream")
     batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
     return keep_suggestions(spark, batches, read_table(spark, data_dir, "products"), run)
+
+
+def emit_expiry_alerts(
+    spark: SparkSession,
+    batch_stream: DataFrame,
+    products: DataFrame,
+    warehouse: Warehouse,
+    out_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    now: dt.datetime = DEFAULT_NOW,
+) -> None:
+    """Append one ``EXPIRY`` alert per arriving batch that is expiring as of
+    ``as_of``. Whether a batch expires depends on that batch alone, so the
+    stream keeps no state; each trigger numbers its alerts after the
+    largest stored alert id, in batch id order."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"expiry-stream-{batch_id}"
+        existing = warehouse.read(spark, "alerts", exclude_load=load_id)
+        rows = expiry_alerts(products, batch, as_of)
+        warehouse.append(stamp_alerts(existing, rows, now, ["batch_id"]), "alerts", load_id)
+
+    run_available(batch_stream, handle, f"{out_dir}/checkpoint")
+
+
+def expiry_alert_stream(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    now: dt.datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Expiry alerts appended while batches stream in; returns the new alerts."""
+    run = new_run_dir(spark, "expiry-alert-stream")
+    warehouse = Warehouse(root=f"{run}/warehouse", base=data_dir)
+    batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
+    emit_expiry_alerts(spark, batches, read_table(spark, data_dir, "products"), warehouse, run, as_of, now)
+    base_max = read_table(spark, data_dir, "alerts").agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
+    return warehouse.read(spark, "alerts").crossJoin(base_max).where(F.col("id") > F.col("m")).drop("m")

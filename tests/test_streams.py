@@ -182,3 +182,19 @@ def test_alert_emission_matches_a_trigger_by_trigger_simulation(spark, tables, s
                 want.append((pid, f"{name} is low on stock ({s} remaining, reorder at {level})"))
             low_before[pid] = low
     assert got == sorted(want)
+
+
+def test_expiry_alert_stream_alerts_each_expiring_batch_once(spark, tables, scratch):
+    from stockwise.operators import alerts
+    from stockwise.streaming.monitor import emit_expiry_alerts
+
+    d, products, batches = tables
+    src = split_into_files(batches, f"{scratch}/landing", 3)
+    warehouse = Warehouse(f"{scratch}/wh", base=d)
+    stream = read_stream(spark, f"{src}/part=*", "inventory_batches", max_files_per_trigger=1)
+    emit_expiry_alerts(spark, stream, products, warehouse, f"{scratch}/run", DEFAULT_AS_OF, DEFAULT_NOW)
+    start = read_table(spark, d, "alerts").agg(F.max("id")).first()[0]
+    new = warehouse.read(spark, "alerts").where(F.col("id") > start).collect()
+    assert sorted(r.id for r in new) == list(range(start + 1, start + 1 + len(new)))
+    want = _as_set(alerts.expiry_alerts(products, batches, DEFAULT_AS_OF).select("batch_id", "message"))
+    assert {(r.batch_id, r.message) for r in new} == want and len(new) == len(want)
