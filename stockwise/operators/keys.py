@@ -109,7 +109,7 @@ def _accept_single_key(undecided: DataFrame, key: str, seq: str) -> DataFrame:
 
 def _accept_in_rounds(undecided: DataFrame, keys: list[str], seq: str) -> DataFrame:
     accepted_parts: list[DataFrame] = []
-    pending = cut_lineage(undecided)
+    pending = undecided  # already a filter over stored rows
     while True:
         if pending.isEmpty():
             break
