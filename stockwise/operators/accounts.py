@@ -94,7 +94,7 @@ def latest_changes(feed: DataFrame) -> DataFrame:
     )
 
 
-def upsert_registry(docs: DataFrame, feed: DataFrame) -> DataFrame:
+def upsert_accounts(docs: DataFrame, feed: DataFrame) -> DataFrame:
     """The merged registry: a change replaces the whole record of its
     username; registry passwords are kept as they are."""
     current = registry_entries(docs)

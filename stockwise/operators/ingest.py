@@ -70,7 +70,7 @@ def account_rules() -> Column:
     )
 
 
-def validate(df: DataFrame, key: str, rules: Column, name: str = "reason") -> DataFrame:
+def validate_rows(df: DataFrame, key: str, rules: Column, name: str = "reason") -> DataFrame:
     """``key`` plus the first rule each row breaks (NULL when none)."""
     return df.select(key, rules.alias(name))
 
@@ -319,7 +319,7 @@ def load_accounts(existing: DataFrame, feed: DataFrame, now: dt.datetime) -> tup
     return outcome, accepted_accounts(outcome)
 
 
-def reject_duplicates(
+def reject_duplicate_keys(
     existing: DataFrame, feed: DataFrame, keys: list[str], reasons: list[str]
 ) -> DataFrame:
     """Key rules alone, over every feed row whatever other rules it breaks:

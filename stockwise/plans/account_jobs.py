@@ -19,7 +19,7 @@ def save_registry(registry: DataFrame, out_dir: str) -> DataFrame:
 
 
 def account_registry_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    merged = accounts.upsert_registry(
+    merged = accounts.upsert_accounts(
         read_feed(spark, data_dir, "account_docs"), read_feed(spark, data_dir, "account_feed")
     )
     out = out_dir or f"{new_run_dir(spark, 'account-registry')}/registry"

@@ -86,15 +86,15 @@ def conform_batch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.validate(read_feed(spark, data_dir, "product_feed"), "seq", ingest.product_rules())
+    return ingest.validate_rows(read_feed(spark, data_dir, "product_feed"), "seq", ingest.product_rules())
 
 
 def validate_batch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.validate(read_feed(spark, data_dir, "batch_feed"), "seq", ingest.batch_rules())
+    return ingest.validate_rows(read_feed(spark, data_dir, "batch_feed"), "seq", ingest.batch_rules())
 
 
 def validate_account_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.validate(read_feed(spark, data_dir, "account_feed"), "seq", ingest.account_rules())
+    return ingest.validate_rows(read_feed(spark, data_dir, "account_feed"), "seq", ingest.account_rules())
 
 
 def validate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def validate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.reject_duplicates(
+    return ingest.reject_duplicate_keys(
         read_table(spark, data_dir, "products"),
         read_feed(spark, data_dir, "product_feed"),
         ["sku", "barcode"],
@@ -112,7 +112,7 @@ def reject_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.reject_duplicates(
+    return ingest.reject_duplicate_keys(
         read_table(spark, data_dir, "inventory_batches"),
         read_feed(spark, data_dir, "batch_feed"),
         ["batch_number"],
@@ -121,7 +121,7 @@ def reject_duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_duplicate_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.reject_duplicates(
+    return ingest.reject_duplicate_keys(
         read_table(spark, data_dir, "users"),
         read_feed(spark, data_dir, "account_feed"),
         ["username"],

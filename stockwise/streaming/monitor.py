@@ -52,7 +52,7 @@ def flag_low(updates: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def monitor_low_stock(
+def stream_low_stock(
     spark: SparkSession,
     batch_stream: DataFrame,
     products: DataFrame,
@@ -195,7 +195,7 @@ def keep_suggestions(
 def low_stock_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "low-stock-monitor")
     batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
-    return monitor_low_stock(spark, batches, read_table(spark, data_dir, "products"), run)
+    return stream_low_stock(spark, batches, read_table(spark, data_dir, "products"), run)
 
 
 def alert_emission_stream(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -204,7 +204,7 @@ def alert_emission_stream(spark: SparkSession, data_dir: str, now: dt.datetime =
     run = new_run_dir(spark, "alert-emission")
     warehouse = Warehouse(root=f"{run}/warehouse", base=data_dir)
     batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
-    monitor_low_stock(spark, batches, read_table(spark, data_dir, "products"), run, warehouse, now)
+    stream_low_stock(spark, batches, read_table(spark, data_dir, "products"), run, warehouse, now)
     base_max = read_table(spark, data_dir, "alerts").agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
     return warehouse.read(spark, "alerts").crossJoin(base_max).where(F.col("id") > F.col("m")).drop("m")
 

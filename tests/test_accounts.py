@@ -71,7 +71,7 @@ def test_sync_and_roles_match_python(spark, sf001):
         if row.username and row.password and isinstance(row.username, str) and isinstance(row.password, str):
             role = row.role if isinstance(row.role, str) else "user"
             want[row.username] = (hashlib.sha256(row.password.encode()).hexdigest(), role)
-    got = {r.username: (r.password, r.role) for r in accounts.upsert_registry(docs, feed).collect()}
+    got = {r.username: (r.password, r.role) for r in accounts.upsert_accounts(docs, feed).collect()}
     assert got == want
 
     table_roles = dict(zip(users.toPandas().username, users.toPandas().role))

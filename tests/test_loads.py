@@ -85,7 +85,7 @@ def test_rounds_equal_a_sequential_loop(spark, feed_keys, stored_keys):
     stored = spark.createDataFrame([(s, b) for _, s, b in stored_rows] or [], "sku string, barcode string")
     got = {
         r.seq: r.reject_reason
-        for r in ingest.reject_duplicates(stored, feed, ["sku", "barcode"], ["duplicate_sku", "duplicate_barcode"]).collect()
+        for r in ingest.reject_duplicate_keys(stored, feed, ["sku", "barcode"], ["duplicate_sku", "duplicate_barcode"]).collect()
     }
     want = sequential(
         [[s for _, s, _ in stored_rows] or [], [b for _, _, b in stored_rows]],
@@ -103,7 +103,7 @@ def test_single_key_first_row_wins_and_nulls_never_collide(spark):
     )
     got = {
         r.seq: r.reject_reason
-        for r in ingest.reject_duplicates(stored, feed, ["batch_number"], ["duplicate_batch_number"]).collect()
+        for r in ingest.reject_duplicate_keys(stored, feed, ["batch_number"], ["duplicate_batch_number"]).collect()
     }
     assert got == {1: None, 2: "duplicate_batch_number", 3: "duplicate_batch_number", 4: None, 5: None, 6: None}
 
@@ -200,7 +200,7 @@ def test_supplier_rules_let_nulls_pass(spark):
     df = spark.createDataFrame(rows, "seq bigint, name string, lead_time_days bigint, credit_limit string").selectExpr(
         "seq", "name", "lead_time_days", "cast(credit_limit as decimal(18,4)) credit_limit"
     )
-    got = {r.seq: r.reason for r in ingest.validate(df, "seq", ingest.supplier_rules()).collect()}
+    got = {r.seq: r.reason for r in ingest.validate_rows(df, "seq", ingest.supplier_rules()).collect()}
     assert got == {1: "missing_name", 2: "negative_lead_time", 3: "negative_credit_limit", 4: None, 5: None}
 
 
@@ -237,7 +237,7 @@ def test_first_wins_with_one_key_holding_a_third_of_the_feed(spark):
     stored = spark.createDataFrame(stored_rows, "sku string, barcode string")
     got = {
         r.seq: r.reject_reason
-        for r in ingest.reject_duplicates(stored, feed, ["sku", "barcode"], ["duplicate_sku", "duplicate_barcode"]).collect()
+        for r in ingest.reject_duplicate_keys(stored, feed, ["sku", "barcode"], ["duplicate_sku", "duplicate_barcode"]).collect()
     }
     want = sequential(
         [[s for s, _ in stored_rows], [b for _, b in stored_rows]], rows, ["duplicate_sku", "duplicate_barcode"]

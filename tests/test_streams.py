@@ -11,7 +11,7 @@ from stockwise.sources import Warehouse, read_feed, read_table
 from stockwise.plans.intake_jobs import load_batch_feed, load_product_feed
 from stockwise.streaming.common import read_stream
 from stockwise.streaming.intake import stream_load
-from stockwise.streaming.monitor import keep_suggestions, kpi_figures, monitor_low_stock
+from stockwise.streaming.monitor import keep_suggestions, kpi_figures, stream_low_stock
 
 
 def split_into_files(df, folder, parts, order=None):
@@ -37,7 +37,7 @@ def test_monitor_and_figures_equal_batch_answers_in_any_split(spark, tables, scr
     d, products, batches = tables
     src = split_into_files(batches, f"{scratch}/landing", 4)
     stream = read_stream(spark, f"{src}/part=*", "inventory_batches", max_files_per_trigger=1)
-    view = monitor_low_stock(spark, stream, products, f"{scratch}/monitor")
+    view = stream_low_stock(spark, stream, products, f"{scratch}/monitor")
     low_stream = {r.product_id for r in view.where("is_low").collect()}
     low_batch = {r.product_id for r in stock.low_stock_products(products, batches).collect()}
     assert low_stream == low_batch
@@ -64,10 +64,10 @@ def test_monitor_restart_does_not_double_count(spark, tables, scratch):
     ranked.where("__half = 0").drop("__half").coalesce(1).write.parquet(f"{landing}/part=001")
     out = f"{scratch}/monitor"
     stream = read_stream(spark, f"{landing}/part=*", "inventory_batches")
-    monitor_low_stock(spark, stream, products, out)
+    stream_low_stock(spark, stream, products, out)
     ranked.where("__half = 1").drop("__half").coalesce(1).write.parquet(f"{landing}/part=002")
     stream = read_stream(spark, f"{landing}/part=*", "inventory_batches")
-    view = monitor_low_stock(spark, stream, products, out)
+    view = stream_low_stock(spark, stream, products, out)
     on_hand = {(r.product_id, r.stock) for r in stock.stock_on_hand(products, batches).collect()}
     assert {(r.product_id, r.stock) for r in view.collect()} == on_hand
 
@@ -109,7 +109,7 @@ def test_alert_emission_alerts_each_low_product_and_numbers_densely(spark, table
     src = split_into_files(batches, f"{scratch}/landing", 3)
     warehouse = Warehouse(f"{scratch}/wh", base=d)
     stream = read_stream(spark, f"{src}/part=*", "inventory_batches", max_files_per_trigger=1)
-    view = monitor_low_stock(spark, stream, products, f"{scratch}/monitor", warehouse, DEFAULT_NOW)
+    view = stream_low_stock(spark, stream, products, f"{scratch}/monitor", warehouse, DEFAULT_NOW)
     stored = read_table(spark, d, "alerts")
     start = stored.agg(F.max("id")).first()[0]
     new = warehouse.read(spark, "alerts").where(F.col("id") > start).collect()
@@ -156,7 +156,7 @@ def test_alert_emission_matches_a_trigger_by_trigger_simulation(spark, tables, s
     src = split_into_files(batches, f"{scratch}/landing", 3)
     warehouse = Warehouse(f"{scratch}/wh", base=d)
     stream = read_stream(spark, f"{src}/part=*", "inventory_batches", max_files_per_trigger=1)
-    monitor_low_stock(spark, stream, products, f"{scratch}/monitor", warehouse, DEFAULT_NOW)
+    stream_low_stock(spark, stream, products, f"{scratch}/monitor", warehouse, DEFAULT_NOW)
     start = read_table(spark, d, "alerts").agg(F.max("id")).first()[0]
     got = sorted((r.product_id, r.message) for r in warehouse.read(spark, "alerts").where(F.col("id") > start).collect())
 
