@@ -78,14 +78,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 ATTEMPT = "attempt"
 
 
+# Attempts already seen finished. Attempts are written once and never
+# removed, so a finished attempt stays finished and need not be checked
+# again; long-running streams would otherwise re-check every earlier load
+# on every trigger.
+_FINISHED: set[str] = set()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` finished: Spark's output committer
     publishes a job's files and then its ``_SUCCESS`` marker."""
+    if path in _FINISHED:
+        return True
     try:
         spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-        return True
     except AnalysisException:
         return False
+    _FINISHED.add(path)
+    return True
 
 
 def complete_attempts(spark: SparkSession, root: str) -> dict[str, str]:
