@@ -165,13 +165,14 @@ def _decide(
     )
 
 
-def _number(decided: DataFrame, stored: DataFrame) -> DataFrame:
-    """``(seq, id)`` for accepted rows: largest stored id plus rank by seq."""
+def _number(decided: DataFrame, stored: DataFrame, start: int | None = None) -> DataFrame:
+    """``(seq, id)`` for accepted rows: ``start`` (by default the largest
+    stored id plus one) plus their rank by seq."""
     accepted = decided.where(F.col("reject_reason").isNull()).select("seq")
-    return assign_ids(accepted, ["seq"], start_after_max(stored))
+    return assign_ids(accepted, ["seq"], start_after_max(stored) if start is None else start)
 
 
-def product_outcome(existing: DataFrame, feed: DataFrame) -> DataFrame:
+def product_outcome(existing: DataFrame, feed: DataFrame, start: int | None = None) -> DataFrame:
     """``(seq, id, sku, barcode, reject_reason)`` per product feed row:
     form rules, then SKU and barcode first-wins, ids after the stored ones."""
     decided = _decide(
@@ -181,7 +182,7 @@ def product_outcome(existing: DataFrame, feed: DataFrame) -> DataFrame:
         ["duplicate_sku", "duplicate_barcode"],
         existing.select("sku", "barcode"),
     )
-    ids = _number(decided, existing)
+    ids = _number(decided, existing, start)
     return (
         feed.select("seq", "sku", "barcode")
         .join(decided, "seq")
@@ -207,7 +208,7 @@ def load_products(existing: DataFrame, feed: DataFrame, now: dt.datetime) -> tup
     return outcome, accepted_products(feed, outcome, now)
 
 
-def batch_outcome(existing: DataFrame, feed: DataFrame) -> DataFrame:
+def batch_outcome(existing: DataFrame, feed: DataFrame, start: int | None = None) -> DataFrame:
     """``(seq, id, batch_number, expiry_date, reject_reason)`` per batch
     feed row: receipt rules, then batch number first-wins; the parsed
     expiry date is kept for accepted rows only."""
@@ -215,7 +216,7 @@ def batch_outcome(existing: DataFrame, feed: DataFrame) -> DataFrame:
         feed, batch_rules(), ["batch_number"], ["duplicate_batch_number"],
         existing.select("batch_number"),
     )
-    ids = _number(decided, existing)
+    ids = _number(decided, existing, start)
     return (
         feed.select("seq", "batch_number", strict_date("expiry_date").alias("expiry_date"))
         .join(decided, "seq")
@@ -257,11 +258,11 @@ def load_batches(existing: DataFrame, feed: DataFrame, now: dt.datetime) -> tupl
     return outcome, accepted_batches(feed, outcome, now)
 
 
-def supplier_outcome(existing: DataFrame, feed: DataFrame) -> DataFrame:
+def supplier_outcome(existing: DataFrame, feed: DataFrame, start: int | None = None) -> DataFrame:
     """``(seq, id, name, reject_reason)`` per supplier feed row; repeated
     names are allowed."""
     decided = feed.select("seq", supplier_rules().alias("reject_reason"))
-    ids = _number(decided, existing)
+    ids = _number(decided, existing, start)
     return (
         feed.select("seq", "name")
         .join(decided, "seq")
@@ -281,7 +282,9 @@ def load_suppliers(existing: DataFrame, feed: DataFrame) -> tuple[DataFrame, Dat
     return outcome, accepted_suppliers(feed, outcome)
 
 
-def account_outcome(existing: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
+def account_outcome(
+    existing: DataFrame, feed: DataFrame, now: dt.datetime, start: int | None = None
+) -> DataFrame:
     """``(seq, id, username, password, role, created_at, reject_reason)``
     per sign-up row: rules, then username first-wins. Accepted rows carry
     the SHA-256 digest of the secret and ``created_at`` (``now`` when
@@ -290,7 +293,7 @@ def account_outcome(existing: DataFrame, feed: DataFrame, now: dt.datetime) -> D
     decided = _decide(
         feed, account_rules(), ["username"], ["duplicate_username"], existing.select("username")
     )
-    ids = _number(decided, existing)
+    ids = _number(decided, existing, start)
     accepted_row = F.col("reject_reason").isNull()
     return (
         feed.join(decided, "seq")

@@ -96,14 +96,14 @@ def build_po_lines(requests: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def order_outcome(requests: DataFrame, orders: DataFrame) -> DataFrame:
+def order_outcome(requests: DataFrame, orders: DataFrame, start: int | None = None) -> DataFrame:
     """One row per request ``(seq, id, po_number, supplier_id, order_date,
     total_amount, status, priority, reject_reason)``: the order-form rules,
     then ids after the largest stored order id in seq order. All but seq,
     supplier_id and reject_reason are NULL when rejected."""
     checked = requests.withColumn("reject_reason", order_rules())
     accepted = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    numbered = assign_ids(accepted, ["seq"], start_after_max(orders))
+    numbered = assign_ids(accepted, ["seq"], start_after_max(orders) if start is None else start)
     headers = _headers(numbered).drop("supplier_id")
     return (
         checked.select("seq", "supplier_id", "reject_reason")
@@ -134,13 +134,16 @@ def order_headers(requests: DataFrame, outcome: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(requests: DataFrame, outcome: DataFrame, items: DataFrame) -> DataFrame:
+def order_lines(
+    requests: DataFrame, outcome: DataFrame, items: DataFrame, start: int | None = None
+) -> DataFrame:
     """Lines of accepted orders shaped as ``purchase_order_items``, ids
     after the largest stored line id in (seq, position) order."""
     headers = outcome.where(F.col("id").isNotNull()).select("seq", "id")
     accepted = requests.join(headers.select("seq"), "seq", "left_semi")
     raw = build_po_lines(accepted, headers)
-    return assign_ids(raw, ["seq", "position"], start_after_max(items)).select(
+    first = start_after_max(items) if start is None else start
+    return assign_ids(raw, ["seq", "position"], first).select(
         "id",
         "po_id",
         "product_id",

@@ -26,20 +26,20 @@ def _warehouse(spark: SparkSession, data_dir: str, label: str) -> tuple[str, War
 
 def load_product_feed(
     spark: SparkSession, feed: DataFrame, warehouse: Warehouse, load_id: str, result_dir: str,
-    now: dt.datetime = DEFAULT_NOW,
+    now: dt.datetime = DEFAULT_NOW, start: int | None = None,
 ) -> DataFrame:
     existing = warehouse.read(spark, "products", exclude_load=load_id)
-    outcome = save_result(ingest.product_outcome(existing, feed), result_dir)
+    outcome = save_result(ingest.product_outcome(existing, feed, start), result_dir)
     warehouse.append(ingest.accepted_products(feed, outcome, now), "products", load_id)
     return outcome
 
 
 def load_batch_feed(
     spark: SparkSession, feed: DataFrame, warehouse: Warehouse, load_id: str, result_dir: str,
-    now: dt.datetime = DEFAULT_NOW,
+    now: dt.datetime = DEFAULT_NOW, start: int | None = None,
 ) -> DataFrame:
     existing = warehouse.read(spark, "inventory_batches", exclude_load=load_id)
-    outcome = save_result(ingest.batch_outcome(existing, feed), result_dir)
+    outcome = save_result(ingest.batch_outcome(existing, feed, start), result_dir)
     warehouse.append(ingest.accepted_batches(feed, outcome, now), "inventory_batches", load_id)
     return outcome
 
@@ -55,10 +55,10 @@ def load_supplier_feed(
 
 def load_account_feed(
     spark: SparkSession, feed: DataFrame, warehouse: Warehouse, load_id: str, result_dir: str,
-    now: dt.datetime = DEFAULT_NOW,
+    now: dt.datetime = DEFAULT_NOW, start: int | None = None,
 ) -> DataFrame:
     existing = warehouse.read(spark, "users", exclude_load=load_id)
-    outcome = save_result(ingest.account_outcome(existing, feed, now), result_dir)
+    outcome = save_result(ingest.account_outcome(existing, feed, now, start), result_dir)
     warehouse.append(ingest.accepted_accounts(outcome), "users", load_id)
     return outcome
 

@@ -48,19 +48,23 @@ def create_orders(
     warehouse: Warehouse,
     load_id: str,
     result_dir: str,
+    starts: tuple[int, int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Create orders from requests and write them; returns the stored
     ``(outcome, lines)``.
 
-    Ids come from the tables as they were before this load, so a rerun of
-    the same load recomputes the same orders and replaces its own earlier
-    attempt. Lines are written before headers, so a visible header always
+    Ids come from the tables as they were before this load (or from
+    ``starts``, the first order and line ids), so a rerun of the same load
+    recomputes the same orders and finds them already written. Lines are written before headers, so a visible header always
     has all its lines.
     """
     orders = warehouse.read(spark, "purchase_orders", exclude_load=load_id)
     items = warehouse.read(spark, "purchase_order_items", exclude_load=load_id)
-    outcome = save_result(purchasing.order_outcome(requests, orders), f"{result_dir}/outcome")
-    lines = save_result(purchasing.order_lines(requests, outcome, items), f"{result_dir}/lines")
+    order_start, line_start = starts if starts is not None else (None, None)
+    outcome = save_result(purchasing.order_outcome(requests, orders, order_start), f"{result_dir}/outcome")
+    lines = save_result(
+        purchasing.order_lines(requests, outcome, items, line_start), f"{result_dir}/lines"
+    )
     warehouse.append(lines, "purchase_order_items", load_id)
     warehouse.append(purchasing.order_headers(requests, outcome), "purchase_orders", load_id)
     return outcome, lines

@@ -14,15 +14,17 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwise.plans.intake_jobs import load_account_feed, load_batch_feed, load_product_feed
 from stockwise.plans.purchasing_jobs import create_orders
 from stockwise.schemas import DEFAULT_NOW
 from stockwise.sources import Warehouse, new_run_dir, stream_source_path
-from stockwise.sources.store import complete_attempts
-from stockwise.streaming.common import batch_folder, read_stream, run_available
+from stockwise.operators.ids import start_after_max
+from stockwise.sources.store import complete_attempts, save_result
+from stockwise.streaming.common import batch_folder, read_batch, read_stream, run_available, write_batch
 
-Loader = Callable[[SparkSession, DataFrame, Warehouse, str, str], DataFrame]
+Loader = Callable[[SparkSession, DataFrame, Warehouse, str, str, tuple[int, ...]], list[DataFrame]]
 
 
 def stream_load(
@@ -32,17 +34,41 @@ def stream_load(
     loader: Loader,
     label: str,
     out_dir: str,
+    id_tables: tuple[str, ...],
     outcome_subdir: str | None = None,
 ) -> DataFrame:
     """Load a feed stream micro-batch by micro-batch; returns all outcomes.
 
-    The loader writes its outcome into the batch's result folder, or into
-    ``outcome_subdir`` below it when it also writes other results there.
+    ``id_tables`` are the stored tables whose numbering the loader
+    continues; the loader returns, in the same order, the DataFrames holding
+    the ids it assigned. The stored maximum ids are read once, when the
+    stream first starts, and kept; every trigger then takes its first ids
+    from the previous trigger's record instead of rescanning the stored id
+    columns. The loader writes its outcome into the batch's result folder,
+    or into ``outcome_subdir`` below it when it also writes other results.
     """
     results_dir = f"{out_dir}/results"
+    next_dir = f"{out_dir}/next_ids"
+    names = [f"n{i}" for i in range(len(id_tables))]
+    schema = ", ".join(f"{n} bigint" for n in names)
+    firsts = save_result(
+        _first_ids(spark, warehouse, id_tables, names), f"{out_dir}/first_ids"
+    ).first()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loader(spark, batch, warehouse, f"{label}-{batch_id}", batch_folder(results_dir, batch_id))
+        before = read_batch(spark, next_dir, schema, batch_id - 1)
+        starts = tuple(int(v) for v in (before.first() if before is not None else firsts))
+        assigned = loader(
+            spark, batch, warehouse, f"{label}-{batch_id}", batch_folder(results_dir, batch_id), starts
+        )
+        nexts = [
+            df.agg(F.greatest(F.coalesce(F.max("id") + 1, F.lit(start)), F.lit(start)).alias(n))
+            for df, start, n in zip(assigned, starts, names)
+        ]
+        record = nexts[0]
+        for other in nexts[1:]:
+            record = record.crossJoin(other)
+        write_batch(record, next_dir, batch_id)
 
     run_available(feed_stream, handle, f"{out_dir}/checkpoint")
     paths = sorted(
@@ -55,6 +81,18 @@ def stream_load(
     return spark.read.parquet(*paths)
 
 
+def _first_ids(
+    spark: SparkSession, warehouse: Warehouse, tables: tuple[str, ...], names: list[str]
+) -> DataFrame:
+    parts = [
+        start_after_max(warehouse.read(spark, table)).toDF(name) for table, name in zip(tables, names)
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.crossJoin(part)
+    return out
+
+
 def _setup(spark: SparkSession, data_dir: str, label: str) -> tuple[str, Warehouse]:
     run = new_run_dir(spark, label)
     return run, Warehouse(root=f"{run}/warehouse", base=data_dir)
@@ -65,8 +103,8 @@ def batch_intake_stream(spark: SparkSession, data_dir: str, now: dt.datetime = D
     feed = read_stream(spark, stream_source_path(data_dir, "batch_feed"), "batch_feed")
     out = stream_load(
         spark, feed, warehouse,
-        lambda s, b, w, load, result: load_batch_feed(s, b, w, load, result, now),
-        "batch-stream", run,
+        lambda s, b, w, load, result, starts: [load_batch_feed(s, b, w, load, result, now, starts[0])],
+        "batch-stream", run, ("inventory_batches",),
     )
     return out.select("seq", "id", "batch_number", "expiry_date", "reject_reason")
 
@@ -76,8 +114,8 @@ def product_intake_stream(spark: SparkSession, data_dir: str, now: dt.datetime =
     feed = read_stream(spark, stream_source_path(data_dir, "product_feed"), "product_feed")
     out = stream_load(
         spark, feed, warehouse,
-        lambda s, b, w, load, result: load_product_feed(s, b, w, load, result, now),
-        "product-stream", run,
+        lambda s, b, w, load, result, starts: [load_product_feed(s, b, w, load, result, now, starts[0])],
+        "product-stream", run, ("products",),
     )
     return out.select("seq", "id", "sku", "barcode", "reject_reason")
 
@@ -87,8 +125,8 @@ def account_load_stream(spark: SparkSession, data_dir: str, now: dt.datetime = D
     feed = read_stream(spark, stream_source_path(data_dir, "account_feed"), "account_feed")
     out = stream_load(
         spark, feed, warehouse,
-        lambda s, b, w, load, result: load_account_feed(s, b, w, load, result, now),
-        "account-stream", run,
+        lambda s, b, w, load, result, starts: [load_account_feed(s, b, w, load, result, now, starts[0])],
+        "account-stream", run, ("users",),
     )
     return out.select("seq", "id", "username", "password", "role", "created_at", "reject_reason")
 
@@ -98,8 +136,8 @@ def order_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_stream(spark, stream_source_path(data_dir, "order_requests"), "order_requests")
     out = stream_load(
         spark, feed, warehouse,
-        lambda s, b, w, load, result: create_orders(s, b, w, load, result)[0],
-        "order-stream", run, outcome_subdir="outcome",
+        lambda s, b, w, load, result, starts: list(create_orders(s, b, w, load, result, starts)),
+        "order-stream", run, ("purchase_orders", "purchase_order_items"), outcome_subdir="outcome",
     )
     return out.select(
         "seq", "id", "po_number", "supplier_id", "order_date", "total_amount", "status", "priority",

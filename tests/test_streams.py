@@ -80,8 +80,8 @@ def test_batch_intake_stream_equals_bulk_load(spark, tables, scratch, parts):
     stream = read_stream(spark, f"{src}/part=*", "batch_feed", max_files_per_trigger=1)
     got = stream_load(
         spark, stream, Warehouse(f"{scratch}/wh", base=d),
-        lambda s, b, w, load, res: load_batch_feed(s, b, w, load, res, DEFAULT_NOW),
-        "batch", f"{scratch}/run",
+        lambda s, b, w, load, res, starts: [load_batch_feed(s, b, w, load, res, DEFAULT_NOW, starts[0])],
+        "batch", f"{scratch}/run", ("inventory_batches",),
     )
     want = ingest.batch_outcome(batches, feed)
     assert _as_set(got.select(*want.columns)) == _as_set(want)
@@ -97,8 +97,8 @@ def test_product_intake_stream_equals_bulk_load(spark, tables, scratch):
     stream = read_stream(spark, f"{src}/part=*", "product_feed", max_files_per_trigger=1)
     got = stream_load(
         spark, stream, Warehouse(f"{scratch}/wh", base=d),
-        lambda s, b, w, load, res: load_product_feed(s, b, w, load, res, DEFAULT_NOW),
-        "product", f"{scratch}/run",
+        lambda s, b, w, load, res, starts: [load_product_feed(s, b, w, load, res, DEFAULT_NOW, starts[0])],
+        "product", f"{scratch}/run", ("products",),
     )
     want = ingest.product_outcome(products, feed)
     assert _as_set(got.select(*want.columns)) == _as_set(want)
@@ -138,8 +138,8 @@ def test_intake_stream_restart_appends_nothing_twice(spark, tables, scratch):
         stream = read_stream(spark, f"{landing}/part=*", "batch_feed")
         return stream_load(
             spark, stream, wh,
-            lambda s, b, w, load, res: load_batch_feed(s, b, w, load, res, DEFAULT_NOW),
-            "batch", f"{scratch}/run",
+            lambda s, b, w, load, res, starts: [load_batch_feed(s, b, w, load, res, DEFAULT_NOW, starts[0])],
+            "batch", f"{scratch}/run", ("inventory_batches",),
         )
 
     run()
