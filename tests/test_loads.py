@@ -120,6 +120,7 @@ def test_batch_load_rules_dates_and_ids(spark):
     stored = spark.createDataFrame(
         [(10, 1, "S1", 5, 5, None, None, None, None, None, None, "active", None)], schema_of("inventory_batches")
     )
+    # made-up receipt rows for this test, several with deliberately malformed dates
     feed = _batch_feed(spark, [
         (1, "N1", 5, "2026-01-31", None, "1.00"),
         (2, None, 5, None, None, "1.00"),
@@ -156,6 +157,7 @@ def test_batch_load_rules_dates_and_ids(spark):
 
 
 def test_conform_flags_the_first_failing_date_column(spark):
+    # made-up receipt rows with deliberately malformed date text
     feed = _batch_feed(spark, [(1, "A", 1, "x", "y", "1"), (2, "B", 1, None, "2025-13-01", "1"), (3, "C", 1, "2025-01-02", None, "1")])
     got = {r.seq: (r.expiry_date, r.cast_error, r.status) for r in ingest.conform_batch_feed(feed).collect()}
     assert got == {
@@ -212,6 +214,7 @@ def test_ids_are_dense_and_follow_seq_whatever_the_partitioning(spark, parts):
 
 
 def test_conform_table_casts_defaults_and_flags(spark):
+    # made-up raw rows, one with text that does not cast, for this test
     raw = spark.createDataFrame(
         [(1, "7", "B1", "2026-01-01", None), (2, "x", "B2", "2026-02-30", "closed")],
         "seq bigint, product_id string, batch_number string, expiry_date string, status string",
