@@ -1,4 +1,5 @@
-"""Continuous stock figures while batches arrive.
+"""Continuous low-stock monitoring, suggestions and alerts while batches
+arrive (the live dashboard figures are in ``stockwise.streaming.figures``).
 
 Running stock per product is Spark's own stateful aggregation (one state
 row per product, no watermark: receipts dated long ago still count fully),
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.functions import is_active
-from stockwise.operators import reorder, stock
+from stockwise.operators import reorder
 from stockwise.operators.alerts import expiry_alerts, stamp_alerts
-from stockwise.schemas import DEFAULT_AS_OF, DEFAULT_NOW, EXPIRY_WINDOW_DAYS
+from stockwise.schemas import DEFAULT_AS_OF, DEFAULT_NOW
 from stockwise.sources import Warehouse, new_run_dir, read_table, stream_source_path
 from stockwise.streaming.common import (
     last_snapshot,
@@ -29,7 +30,6 @@ from stockwise.streaming.common import (
 )
 
 MONITOR_DDL = "product_id bigint, stock bigint, reorder_level bigint, is_low boolean"
-FIGURES_DDL = "product_id bigint, value decimal(38,4), stock bigint, active_batches bigint, expiring bigint"
 
 
 def running_stock(batch_stream: DataFrame) -> DataFrame:
@@ -112,47 +112,6 @@ def _emit_becoming_low(
     warehouse.append(stamp_alerts(existing, rows, now, ["product_id"]), "alerts", load_id)
 
 
-def kpi_figures(
-    spark: SparkSession,
-    batch_stream: DataFrame,
-    products: DataFrame,
-    out_dir: str,
-    as_of: dt.date = DEFAULT_AS_OF,
-    days: int = EXPIRY_WINDOW_DAYS,
-) -> DataFrame:
-    """Keep the dashboard figures current; returns the final one-row view.
-
-    Per-product partial figures (value, stock, active and expiring counts)
-    are stateful aggregates; every trigger stores the changed products and
-    a one-row report of the figures as of that trigger.
-    """
-    figures_dir = f"{out_dir}/product_figures"
-    reports_dir = f"{out_dir}/reports"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = roll_snapshot(spark, figures_dir, FIGURES_DDL, "product_id", batch_id, batch)
-        write_batch(_kpis_from_figures(current, products), reports_dir, batch_id)
-
-    per_product = stock.per_product_figures(batch_stream, as_of, days)
-    run_available(per_product, handle, f"{out_dir}/checkpoint", "update")
-    final = last_snapshot(spark, figures_dir, FIGURES_DDL)
-    if final is None:
-        final = spark.createDataFrame([], FIGURES_DDL)
-    return _kpis_from_figures(final, products)
-
-
-def _kpis_from_figures(figures: DataFrame, products: DataFrame) -> DataFrame:
-    catalog = products.select(F.col("id").alias("pid"), "reorder_level")
-    joined = figures.join(catalog, figures["product_id"].eqNullSafe(catalog["pid"]), "full_outer")
-    low = F.col("pid").isNotNull() & (F.col("active_batches") > 0) & (F.col("stock") <= F.col("reorder_level"))
-    return joined.agg(
-        F.bround(F.coalesce(F.sum("value"), F.lit(0)), 2).cast("decimal(18,2)").alias("total_value"),
-        F.count("pid").alias("product_count"),
-        F.count_if(F.coalesce(low, F.lit(False))).alias("low_stock"),
-        F.coalesce(F.sum("expiring"), F.lit(0)).cast("bigint").alias("expiring"),
-    )
-
-
 def keep_suggestions(
     spark: SparkSession,
     batch_stream: DataFrame,
@@ -209,12 +168,6 @@ def alert_emission_stream(spark: SparkSession, data_dir: str, now: dt.datetime =
     return warehouse.read(spark, "alerts").crossJoin(base_max).where(F.col("id") > F.col("m")).drop("m")
 
 
-def kpi_stream(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    run = new_run_dir(spark, "kpi-stream")
-    batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
-    return kpi_figures(spark, batches, read_table(spark, data_dir, "products"), run, as_of)
-
-
 def reorder_suggestions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "reorder-stream")
     batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")

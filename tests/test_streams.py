@@ -11,7 +11,8 @@ from stockwise.sources import Warehouse, read_feed, read_table
 from stockwise.plans.intake_jobs import load_batch_feed, load_product_feed
 from stockwise.streaming.common import read_stream
 from stockwise.streaming.intake import stream_load
-from stockwise.streaming.monitor import keep_suggestions, kpi_figures, stream_low_stock
+from stockwise.streaming.figures import live_figures
+from stockwise.streaming.monitor import keep_suggestions, stream_low_stock
 
 
 def split_into_files(df, folder, parts, order=None):
@@ -45,7 +46,7 @@ def test_monitor_and_figures_equal_batch_answers_in_any_split(spark, tables, scr
     assert {(r.product_id, r.stock) for r in view.collect()} == on_hand
 
     stream = read_stream(spark, f"{src}/part=*", "inventory_batches", max_files_per_trigger=1)
-    figures = kpi_figures(spark, stream, products, f"{scratch}/figures", DEFAULT_AS_OF)
+    figures = live_figures(spark, stream, products, f"{scratch}/figures", DEFAULT_AS_OF)
     assert figures.collect() == stock.inventory_kpis(products, batches, DEFAULT_AS_OF).collect()
 
 
@@ -198,3 +199,15 @@ def test_expiry_alert_stream_alerts_each_expiring_batch_once(spark, tables, scra
     assert sorted(r.id for r in new) == list(range(start + 1, start + 1 + len(new)))
     want = _as_set(alerts.expiry_alerts(products, batches, DEFAULT_AS_OF).select("batch_id", "message"))
     assert {(r.batch_id, r.message) for r in new} == want and len(new) == len(want)
+
+
+def test_live_figures_restart_does_not_double_count(spark, tables, scratch):
+    d, products, batches = tables
+    landing = f"{scratch}/landing"
+    halves = batches.withColumn("__half", (F.col("id") % 2).cast("int"))
+    halves.where("__half = 0").drop("__half").coalesce(1).write.parquet(f"{landing}/part=001")
+    out = f"{scratch}/figures"
+    live_figures(spark, read_stream(spark, f"{landing}/part=*", "inventory_batches"), products, out)
+    halves.where("__half = 1").drop("__half").coalesce(1).write.parquet(f"{landing}/part=002")
+    got = live_figures(spark, read_stream(spark, f"{landing}/part=*", "inventory_batches"), products, out)
+    assert got.collect() == stock.inventory_kpis(products, batches, DEFAULT_AS_OF).collect()
