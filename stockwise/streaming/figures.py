@@ -36,6 +36,9 @@ FIGURES_DDL = "value decimal(38,4), low_stock bigint, expiring bigint"
 
 
 def _changes(cutoff: dt.date):
+    """The per-product state function, built here so that Spark ships it
+    to Python workers by value (they need not import this package)."""
+
     def update(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:

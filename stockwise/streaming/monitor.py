@@ -11,18 +11,24 @@ row per product.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockwise.functions import is_active
 from stockwise.operators import reorder
 from stockwise.operators.alerts import expiry_alerts, stamp_alerts
-from stockwise.schemas import DEFAULT_AS_OF, DEFAULT_NOW
+from stockwise.schemas import ACTIVE_STATUS, DEFAULT_AS_OF, DEFAULT_NOW
 from stockwise.sources import Warehouse, new_run_dir, read_table, stream_source_path
 from stockwise.streaming.common import (
     last_snapshot,
+    latest_per_key,
     read_batch,
+    read_batches,
     read_stream,
     roll_snapshot,
     run_available,
@@ -57,59 +63,94 @@ def stream_low_stock(
     batch_stream: DataFrame,
     products: DataFrame,
     out_dir: str,
-    emit_alerts_to: Warehouse | None = None,
-    now: dt.datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Run the monitor over everything available; returns the final view
     ``(product_id, stock, reorder_level, is_low)``.
 
-    Each trigger stores its changed rows under ``updates`` and the whole
-    current view under ``view``. With ``emit_alerts_to``, it also appends
-    one ``LOW_STOCK`` alert per product that became low in that trigger
-    (it was not low, or not known, before).
+    Each trigger stores only its changed rows under ``updates``; the view
+    is the latest row per product, assembled once when asked for.
     """
     updates_dir = f"{out_dir}/updates"
-    view_dir = f"{out_dir}/view"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_low(batch, products)
-        write_batch(flagged, updates_dir, batch_id)
-        if emit_alerts_to is not None:
-            before = read_batch(spark, view_dir, MONITOR_DDL, batch_id - 1)
-            _emit_becoming_low(spark, flagged, before, products, emit_alerts_to, batch_id, now)
-        roll_snapshot(spark, view_dir, MONITOR_DDL, "product_id", batch_id, flagged)
+        write_batch(flag_low(batch, products), updates_dir, batch_id)
 
     run_available(running_stock(batch_stream), handle, f"{out_dir}/checkpoint", "update")
-    view = last_snapshot(spark, view_dir, MONITOR_DDL)
-    return view if view is not None else spark.createDataFrame([], MONITOR_DDL)
-
-
-def _emit_becoming_low(
+    history = read_batches(spark, updates_dir, MONITOR_DDL)
+    if history is None:
+        return spark.createDataFrame([], MONITOR_DDL)
+    return latest_per_key(history, "product_id")
+
+
+LOW_STATE_DDL = "stock bigint, has_stock boolean, active bigint, low boolean"
+BECAME_LOW_DDL = "product_id bigint, name string, stock bigint, reorder_level bigint"
+
+
+def _became_low():
+    """The per-product state function, built here so that Spark ships it
+    to Python workers by value (they need not import this package)."""
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Add the trigger's active stock to the product's running state and
+        emit one row when the product turns low (it was not low before)."""
+        stock_sum, has_stock, active, low = state.get if state.exists else (0, False, 0, False)
+        name, level = None, None
+        for pdf in batches:
+            if len(pdf):
+                name = pdf["name"].iloc[0]
+                lvl = pdf["reorder_level"].iloc[0]
+                level = None if pd.isna(lvl) else int(lvl)
+            act = pdf[pdf["status"] == ACTIVE_STATUS]
+            active += len(act)
+            q = act["quantity_remaining"].dropna()
+            if len(q):
+                stock_sum += int(q.sum())
+                has_stock = True
+        now_low = bool(active > 0 and has_stock and level is not None and stock_sum <= level)
+        state.update((stock_sum, has_stock, active, now_low))
+        if now_low and not low:
+            yield pd.DataFrame(
+                {"product_id": [key[0]], "name": [name], "stock": [stock_sum], "reorder_level": [level]}
+            )
+
+    return update
+
+
+def emit_low_stock_alerts(
     spark: SparkSession,
-    flagged: DataFrame,
-    before: DataFrame | None,
+    batch_stream: DataFrame,
     products: DataFrame,
     warehouse: Warehouse,
-    batch_id: int,
-    now: dt.datetime,
+    out_dir: str,
+    now: dt.datetime = DEFAULT_NOW,
 ) -> None:
-    low_now = flagged.where("is_low")
-    if before is not None:
-        was_low = before.where("is_low").select("product_id")
-        low_now = low_now.join(was_low, "product_id", "left_anti")
-    names = products.select(F.col("id").alias("product_id"), "name")
-    rows = low_now.join(names, "product_id").select(
-        F.lit("LOW_STOCK").alias("alert_type"),
-        "product_id",
-        F.lit(None).cast("bigint").alias("batch_id"),
-        F.format_string(
-            "%s is low on stock (%d remaining, reorder at %d)", "name", "stock", "reorder_level"
-        ).alias("message"),
-        F.lit("medium").alias("severity"),
+    """Append one ``LOW_STOCK`` alert each time a catalog product becomes
+    low while batches arrive. A grouped stateful operator keeps each
+    product's running stock and flag, so a trigger only handles the
+    products it touches; orphan batches never alert."""
+    catalog = products.select(F.col("id").alias("product_id"), "name", "reorder_level")
+    rows = batch_stream.select("product_id", "status", "quantity_remaining").join(
+        catalog, "product_id", "inner"
+    )
+    turned = rows.groupBy("product_id").applyInPandasWithState(
+        _became_low(), BECAME_LOW_DDL, LOW_STATE_DDL, "update", GroupStateTimeout.NoTimeout
     )
-    load_id = f"low-stock-stream-{batch_id}"
-    existing = warehouse.read(spark, "alerts", exclude_load=load_id)
-    warehouse.append(stamp_alerts(existing, rows, now, ["product_id"]), "alerts", load_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        alerts_rows = batch.select(
+            F.lit("LOW_STOCK").alias("alert_type"),
+            "product_id",
+            F.lit(None).cast("bigint").alias("batch_id"),
+            F.format_string(
+                "%s is low on stock (%d remaining, reorder at %d)", "name", "stock", "reorder_level"
+            ).alias("message"),
+            F.lit("medium").alias("severity"),
+        )
+        load_id = f"low-stock-stream-{batch_id}"
+        existing = warehouse.read(spark, "alerts", exclude_load=load_id)
+        warehouse.append(stamp_alerts(existing, alerts_rows, now, ["product_id"]), "alerts", load_id)
+
+    run_available(turned, handle, f"{out_dir}/checkpoint", "update")
 
 
 def keep_suggestions(
@@ -163,7 +204,7 @@ def alert_emission_stream(spark: SparkSession, data_dir: str, now: dt.datetime =
     run = new_run_dir(spark, "alert-emission")
     warehouse = Warehouse(root=f"{run}/warehouse", base=data_dir)
     batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
-    stream_low_stock(spark, batches, read_table(spark, data_dir, "products"), run, warehouse, now)
+    emit_low_stock_alerts(spark, batches, read_table(spark, data_dir, "products"), warehouse, run, now)
     base_max = read_table(spark, data_dir, "alerts").agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
     return warehouse.read(spark, "alerts").crossJoin(base_max).where(F.col("id") > F.col("m")).drop("m")
 

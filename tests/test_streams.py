@@ -12,7 +12,7 @@ from stockwise.plans.intake_jobs import load_batch_feed, load_product_feed
 from stockwise.streaming.common import read_stream
 from stockwise.streaming.intake import stream_load
 from stockwise.streaming.figures import live_figures
-from stockwise.streaming.monitor import keep_suggestions, stream_low_stock
+from stockwise.streaming.monitor import emit_low_stock_alerts, keep_suggestions, stream_low_stock
 
 
 def split_into_files(df, folder, parts, order=None):
@@ -110,12 +110,12 @@ def test_alert_emission_alerts_each_low_product_and_numbers_densely(spark, table
     src = split_into_files(batches, f"{scratch}/landing", 3)
     warehouse = Warehouse(f"{scratch}/wh", base=d)
     stream = read_stream(spark, f"{src}/part=*", "inventory_batches", max_files_per_trigger=1)
-    view = stream_low_stock(spark, stream, products, f"{scratch}/monitor", warehouse, DEFAULT_NOW)
+    emit_low_stock_alerts(spark, stream, products, warehouse, f"{scratch}/monitor", DEFAULT_NOW)
     stored = read_table(spark, d, "alerts")
     start = stored.agg(F.max("id")).first()[0]
     new = warehouse.read(spark, "alerts").where(F.col("id") > start).collect()
     assert sorted(r.id for r in new) == list(range(start + 1, start + 1 + len(new)))
-    low_at_end = {r.product_id for r in view.where("is_low").collect()}
+    low_at_end = {r.product_id for r in stock.low_stock_products(products, batches).collect()}
     alerted = {r.product_id for r in new}
     assert low_at_end <= alerted
     assert all(r.alert_type == "LOW_STOCK" and r.batch_id is None and not r.is_read for r in new)
@@ -157,7 +157,7 @@ def test_alert_emission_matches_a_trigger_by_trigger_simulation(spark, tables, s
     src = split_into_files(batches, f"{scratch}/landing", 3)
     warehouse = Warehouse(f"{scratch}/wh", base=d)
     stream = read_stream(spark, f"{src}/part=*", "inventory_batches", max_files_per_trigger=1)
-    stream_low_stock(spark, stream, products, f"{scratch}/monitor", warehouse, DEFAULT_NOW)
+    emit_low_stock_alerts(spark, stream, products, warehouse, f"{scratch}/monitor", DEFAULT_NOW)
     start = read_table(spark, d, "alerts").agg(F.max("id")).first()[0]
     got = sorted((r.product_id, r.message) for r in warehouse.read(spark, "alerts").where(F.col("id") > start).collect())
 
