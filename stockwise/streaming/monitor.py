@@ -11,6 +11,7 @@ row per product.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,15 +23,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from stockwise.functions import is_active
 from stockwise.operators import reorder
 from stockwise.operators.alerts import expiry_alerts, stamp_alerts
-from stockwise.schemas import ACTIVE_STATUS, DEFAULT_AS_OF, DEFAULT_NOW
+from stockwise.schemas import ACTIVE_STATUS, DEFAULT_AS_OF, DEFAULT_NOW, RECENT_RECEIPTS, REORDER_MONTHS
 from stockwise.sources import Warehouse, new_run_dir, read_table, stream_source_path
 from stockwise.streaming.common import (
-    last_snapshot,
     latest_per_key,
-    read_batch,
     read_batches,
     read_stream,
-    roll_snapshot,
     run_available,
     write_batch,
 )
@@ -153,40 +151,75 @@ def emit_low_stock_alerts(
     run_available(turned, handle, f"{out_dir}/checkpoint", "update")
 
 
+SUGGESTION_STATE_DDL = "recent string"
+SUGGESTION_DDL = "product_id bigint, suggested_quantity bigint"
+
+
+def _suggest(months: int, n: int):
+    """The per-product state function (recent receipts in, suggestion out),
+    built here so that Spark ships it to Python workers by value."""
+
+    def order(receipt):
+        received, batch_id, _ = receipt
+        return (received is not None, received or "", batch_id)
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        recent = [tuple(r) for r in json.loads(state.get[0])] if state.exists else []
+        for pdf in batches:
+            for received, batch_id, qty in zip(pdf["received_date"], pdf["id"], pdf["quantity_received"]):
+                when = None if pd.isna(received) else pd.Timestamp(received).isoformat()
+                recent.append((when, int(batch_id), None if pd.isna(qty) else int(qty)))
+        recent = sorted(recent, key=order, reverse=True)[:n]
+        state.update((json.dumps(recent),))
+        per_month: dict[str, int] = {}
+        for received, _, qty in recent:
+            if received is not None:
+                per_month[received[:7]] = per_month.get(received[:7], 0) + (qty or 0)
+        if per_month:
+            suggested = int(sum(per_month.values()) / len(per_month) * months)
+        else:
+            suggested = 0
+        yield pd.DataFrame({"product_id": [key[0]], "suggested_quantity": [suggested]})
+
+    return update
+
+
 def keep_suggestions(
     spark: SparkSession,
     batch_stream: DataFrame,
     products: DataFrame,
     out_dir: str,
+    months: int = REORDER_MONTHS,
+    n: int = RECENT_RECEIPTS,
 ) -> DataFrame:
     """Keep reorder suggestions current; returns the final suggestions.
 
-    The state is each product's twelve most recent receipts (bounded per
-    product), stored per trigger. A trigger merges its new receipts with
-    the stored recent receipts of the products it touches, keeps the top
-    twelve again, and re-suggests only those products.
+    A grouped stateful operator keeps each product's ``n`` most recent
+    receipts (bounded state per product); a trigger merges its new receipts
+    into the products it touches and emits their new suggestions only. A
+    late receipt older than a product's ``n`` latest changes nothing.
     """
-    state_dir = f"{out_dir}/recent"
-    recent_ddl = "id bigint, product_id bigint, received_date timestamp_ntz, quantity_received bigint"
+    updates_dir = f"{out_dir}/suggestions"
+    receipts = batch_stream.where(F.col("product_id").isNotNull()).select(
+        "product_id", "id", "received_date", "quantity_received"
+    )
+    suggestions = receipts.groupBy("product_id").applyInPandasWithState(
+        _suggest(months, n), SUGGESTION_DDL, SUGGESTION_STATE_DDL, "update", GroupStateTimeout.NoTimeout
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("product_id").isNotNull()).select(
-            "id", "product_id", "received_date", "quantity_received"
-        )
-        before = read_batch(spark, state_dir, recent_ddl, batch_id - 1)
-        if before is not None:
-            touched = fresh.select("product_id").distinct()
-            fresh = fresh.unionByName(before.join(touched, "product_id", "left_semi"))
-        top = reorder.recent_receipts(fresh).select(
-            F.col("batch_id").alias("id"), "product_id", "received_date", "quantity_received"
-        )
-        roll_snapshot(spark, state_dir, recent_ddl, "product_id", batch_id, top)
+        write_batch(batch, updates_dir, batch_id)
 
-    run_available(batch_stream, handle, f"{out_dir}/checkpoint")
-    recent = last_snapshot(spark, state_dir, recent_ddl)
-    if recent is None:
-        recent = spark.createDataFrame([], recent_ddl)
-    return reorder.reorder_suggestions(products, recent)
+    run_available(suggestions, handle, f"{out_dir}/checkpoint", "update")
+    history = read_batches(spark, updates_dir, SUGGESTION_DDL)
+    if history is None:
+        history = spark.createDataFrame([], f"{SUGGESTION_DDL}, batch_id bigint")
+    latest = latest_per_key(history, "product_id")
+    ids = products.select(F.col("id").alias("product_id"))
+    return ids.join(latest, "product_id", "left").select(
+        "product_id",
+        F.coalesce(F.col("suggested_quantity"), F.lit(0)).cast("bigint").alias("suggested_quantity"),
+    )
 
 
 # ------------------------------------------------------------------ jobs
