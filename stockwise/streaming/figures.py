@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from stockwise.schemas import ACTIVE_STATUS, DEFAULT_AS_OF, EXPIRY_WINDOW_DAYS
 from stockwise.sources import new_run_dir, read_table, stream_source_path
 from stockwise.sources.store import save_result
-from stockwise.streaming.common import read_batch, read_stream, run_available, write_batch
+from stockwise.streaming.common import last_snapshot, read_batch, read_stream, run_available, write_batch
 
 STATE_DDL = (
     "value decimal(38,4), has_value boolean, stock bigint, has_stock boolean, "
@@ -130,8 +130,6 @@ def live_figures(
         write_batch(record, figures_dir, batch_id)
 
     run_available(changes, handle, f"{out_dir}/checkpoint", "update")
-    from stockwise.streaming.common import last_snapshot
-
     final = last_snapshot(spark, figures_dir, FIGURES_DDL)
     if final is None:
         final = spark.createDataFrame([(Decimal(0), 0, 0)], FIGURES_DDL)
