@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stockwise.schemas import ACTIVE_STATUS, DEFAULT_AS_OF, EXPIRY_WINDOW_DAYS
+from stockwise.functions import is_active
+from stockwise.operators.stock import is_expiring
+from stockwise.schemas import DEFAULT_AS_OF, EXPIRY_WINDOW_DAYS
 from stockwise.sources import new_run_dir, read_table, stream_source_path
 from stockwise.sources.store import save_result
 from stockwise.streaming.common import last_snapshot, read_batch, read_stream, run_available, write_batch
@@ -35,13 +37,15 @@ CHANGE_DDL = "product_id bigint, d_value decimal(38,4), d_expiring bigint, d_low
 FIGURES_DDL = "value decimal(38,4), low_stock bigint, expiring bigint"
 
 
-def _changes(cutoff: dt.date):
+def _changes():
     """The per-product state function, built here so that Spark ships it
-    to Python workers by value (they need not import this package)."""
+    to Python workers by value (they need not import this package).
 
-    def update(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
+    Rows arrive with their value, active and expiring flags already
+    computed by Spark, so the function only sums columns.
+    """
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             value, has_value, stock, has_stock, active, expiring, low = state.get
             value = Decimal(value)
@@ -52,22 +56,22 @@ def _changes(cutoff: dt.date):
         level, in_catalog = None, False
         d_value, d_expiring = Decimal(0), 0
         for pdf in batches:
-            if len(pdf):
-                in_catalog = bool(pdf["in_catalog"].iloc[0])
-                lvl = pdf["reorder_level"].iloc[0]
-                level = None if pd.isna(lvl) else int(lvl)
-            act = pdf[pdf["status"] == ACTIVE_STATUS]
+            if not len(pdf):
+                continue
+            in_catalog = bool(pdf["in_catalog"].iloc[0])
+            lvl = pdf["reorder_level"].iloc[0]
+            level = None if pd.isna(lvl) else int(lvl)
+            act = pdf[pdf["active"]]
             active += len(act)
-            for q, c, e in zip(act["quantity_remaining"], act["cost_per_unit"], act["expiry_date"]):
-                q_ok = q is not None and not pd.isna(q)
-                if q_ok:
-                    stock += int(q)
-                    has_stock = True
-                if q_ok and c is not None and not pd.isna(c):
-                    d_value += Decimal(int(q)) * Decimal(c)
-                    has_value = True
-                if q_ok and int(q) > 0 and e is not None and not pd.isna(e) and e <= cutoff:
-                    d_expiring += 1
+            q = act["quantity_remaining"].dropna()
+            if len(q):
+                stock += int(q.sum())
+                has_stock = True
+            values = act["row_value"].dropna()
+            if len(values):
+                d_value += sum(values, Decimal(0))
+                has_value = True
+            d_expiring += int(act["expiring"].sum())
         value += d_value
         expiring += d_expiring
         now_low = bool(
@@ -105,13 +109,18 @@ def live_figures(
         F.col("id").alias("product_id"), "reorder_level", F.lit(True).alias("in_catalog")
     )
     rows = (
-        batch_stream.select("product_id", "status", "quantity_remaining", "cost_per_unit", "expiry_date")
+        batch_stream.select(
+            "product_id",
+            "quantity_remaining",
+            is_active().alias("active"),
+            (F.col("quantity_remaining") * F.col("cost_per_unit")).cast("decimal(38,4)").alias("row_value"),
+            is_expiring(as_of, days).alias("expiring"),
+        )
         .join(catalog, "product_id", "left")
         .withColumn("in_catalog", F.coalesce(F.col("in_catalog"), F.lit(False)))
     )
-    cutoff = as_of + dt.timedelta(days=days)
     changes = rows.groupBy("product_id").applyInPandasWithState(
-        _changes(cutoff), CHANGE_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout
+        _changes(), CHANGE_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

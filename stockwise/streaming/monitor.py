@@ -166,6 +166,12 @@ def _suggest(months: int, n: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         recent = [tuple(r) for r in json.loads(state.get[0])] if state.exists else []
         for pdf in batches:
+            if len(pdf) > 4 * n:
+                # A busy product: keep only this chunk's n most recent rows,
+                # found with pandas, before merging with the stored ones.
+                pdf = pdf.assign(dated=pdf["received_date"].notna()).sort_values(
+                    ["dated", "received_date", "id"], ascending=False, na_position="last"
+                ).head(n)
             for received, batch_id, qty in zip(pdf["received_date"], pdf["id"], pdf["quantity_received"]):
                 when = None if pd.isna(received) else pd.Timestamp(received).isoformat()
                 recent.append((when, int(batch_id), None if pd.isna(qty) else int(qty)))
