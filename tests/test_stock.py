@@ -141,3 +141,25 @@ def test_expiry_cutoff_is_inclusive(spark):
             fx._batch(2, 1, 5, 5, "2025-07-16", "1", "2025-01-01", "active")]
     got = stock.expiring_batches(fx.batches(spark, rows), dt.date(2025, 6, 15)).collect()
     assert [r.id for r in got] == [1]
+
+
+def test_location_spellings_fold_together(spark):
+    from stockwise.operators.stock import location_key
+
+    df = spark.createDataFrame(
+        [("Shelf A1",), ("shelf a1",), ("Shelf A1 ",), (" Shelf  A1",), ("",), (None,), ("Cold Room 2",)],
+        "location string",
+    )
+    got = [r[0] for r in df.select(location_key("location")).collect()]
+    assert got == ["shelf a1"] * 4 + ["unassigned", "unassigned", "cold room 2"]
+
+
+def test_stock_by_location_sums_active_batches_per_place(spark):
+    rows = [
+        fx._batch(1, 1, 5, 5, None, "1.00", "2025-01-01", "active"),
+        fx._batch(2, 1, 5, 3, None, "2.00", "2025-01-02", "active"),
+        fx._batch(3, 1, 5, 7, None, "1.00", "2025-01-03", "closed"),
+    ]
+    located = [r[:10] + (loc,) + r[11:] for r, loc in zip(rows, ["Shelf A1", "shelf a1 ", "Shelf A1"])]
+    got = [tuple(r) for r in stock.stock_by_location(fx.products(spark), fx.batches(spark, located)).collect()]
+    assert got == [(1, "Gloves", "shelf a1", 2, 8, D("11.00"))]
