@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockwise.schemas import schema_of
 from stockwise.sources.tables import table_path

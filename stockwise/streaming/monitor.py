@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockwise.functions import is_active
-from stockwise.operators import reorder
 from stockwise.operators.alerts import expiry_alerts, stamp_alerts
 from stockwise.schemas import ACTIVE_STATUS, DEFAULT_AS_OF, DEFAULT_NOW, RECENT_RECEIPTS, REORDER_MONTHS
 from stockwise.sources import Warehouse, new_run_dir, read_table, stream_source_path
