@@ -211,3 +211,19 @@ def test_live_figures_restart_does_not_double_count(spark, tables, scratch):
     halves.where("__half = 1").drop("__half").coalesce(1).write.parquet(f"{landing}/part=002")
     got = live_figures(spark, read_stream(spark, f"{landing}/part=*", "inventory_batches"), products, out)
     assert got.collect() == stock.inventory_kpis(products, batches, DEFAULT_AS_OF).collect()
+
+
+def test_late_old_receipt_changes_no_suggestion(spark, scratch):
+    from tests import fixtures as fx
+    from stockwise.schemas import schema_of
+
+    days = ["2025-01-20"] + [f"2025-02-0{d}" for d in range(1, 6)] + [f"2025-05-0{d}" for d in range(1, 7)]
+    recent = [fx._batch(i + 2, 7, 10, 0, None, "1", d, "closed") for i, d in enumerate(days)]
+    late = [fx._batch(1, 7, 1000, 0, None, "1", "2025-01-05", "closed")]
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(recent, schema_of("inventory_batches")).coalesce(1).write.parquet(f"{landing}/part=001")
+    spark.createDataFrame(late, schema_of("inventory_batches")).coalesce(1).write.parquet(f"{landing}/part=002")
+    products = spark.createDataFrame([fx._product(7, "X", "X", 0)], schema_of("products"))
+    stream = read_stream(spark, f"{landing}/part=*", "inventory_batches", max_files_per_trigger=1)
+    got = keep_suggestions(spark, stream, products, f"{scratch}/suggest").collect()
+    assert [(r.product_id, r.suggested_quantity) for r in got] == [(7, 80)]
