@@ -63,3 +63,12 @@ def test_sampled_figures_stay_within_the_stated_error(spark, data_root):
     assert approx.product_count == exact.product_count
     assert approx.low_stock == exact.low_stock
     assert abs(approx.expiring - exact.expiring) <= max(2, 0.02 * exact.expiring)
+
+
+def test_approximate_figures_on_empty_tables(spark):
+    from stockwise.schemas import schema_of
+
+    empty_p = spark.createDataFrame([], schema_of("products"))
+    empty_b = spark.createDataFrame([], schema_of("inventory_batches"))
+    row = forecast.approx_inventory_kpis(empty_p, empty_b, DEFAULT_AS_OF).collect()[0]
+    assert (row.total_value, row.product_count, row.low_stock, row.expiring) == (0.0, 0, 0, 0)
