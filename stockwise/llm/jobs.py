@@ -9,13 +9,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwise.llm import toxicity
 from stockwise.llm.language import identify_languages
 from stockwise.llm.mixing import mix_sources
 from stockwise.llm.packing import pack_documents
 from stockwise.llm.quality import describe_documents
 from stockwise.llm.records import token_record_index
 from stockwise.llm.simhash import group_near_duplicates
+from stockwise.llm.substring import repeated_passages
 from stockwise.sources.tables import table_path
 
 
@@ -23,18 +26,19 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's pieces lie in sequences of 2048 tokens."""
-    return pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document written as a binary record of token ids and read back."""
-    return token_record_index(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return token_record_index(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +59,16 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, with a quarter held out from training."""
     return identify_languages(_table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is of low quality and, given that, toxic."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    categories = ["low_quality", "toxic"]
+    return toxicity.predict(docs, toxicity.train(docs, labels, categories))
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words each document loses to passages that earlier documents have."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
