@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.llm import toxicity
+from stockwise.llm.html_text import extract_text
 from stockwise.llm.language import identify_languages
 from stockwise.llm.mixing import mix_sources
 from stockwise.llm.packing import pack_documents
@@ -72,3 +73,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words each document loses to passages that earlier documents have."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, data_dir, "pages"))

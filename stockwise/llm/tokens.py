@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words remembered per worker process, and the longest word remembered.
-CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 300_000
 CACHE_CHARS = 64
 #: Characters of text encoded at a time.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 _CUT = "\x01"
 #: A Latin letter or digit before ASCII punctuation, where a token always ends.
