@@ -130,11 +130,9 @@ def made_up_page(random: Random) -> tuple[str, list[bool]]:
             text = random.choice(_PHRASES[kind]) if random.random() < 0.5 else prose(4, 60) if long else prose(1, 4)
             if kind in ("nav", "aside", "footer") and random.random() < (0.9 if kind == "nav" else 0.4):
                 text = f'<a href="/{word()}">{text}</a>'
-            wrap = "li" if kind == "nav" else random.choice(["p", "div", "span", "p", "h3"])
+            wrap = "li" if kind == "nav" else random.choice(["p", "div", "p", "h3"])
             inner.append(f"<{wrap}>{text}</{wrap}>")
             truth.append(False)
-        if all(x.startswith("<span>") for x in inner) or any(x.startswith("<span>") for x in inner):
-            inner = [x.replace("<span>", "<p>").replace("</span>", "</p>") for x in inner]
         return f"<{tag}{' ' + attribute(_OTHER[kind]) if named else ''}>{''.join(inner)}</{tag}>"
 
     def article() -> str:
@@ -151,10 +149,18 @@ def made_up_page(random: Random) -> tuple[str, list[bool]]:
                 text += f' <a href="/{word()}">{word()}</a>'
             inner.append(f"<{kind}>{text}</{kind}>")
             truth.append(True)
+            if random.random() < 0.05:  # verses, refrains and other runs of short lines
+                lines = [prose(1, 4)] * random.randint(3, 25)
+                inner += [f"<p>{line}</p>" for line in lines]
+                truth.extend([True] * len(lines))
             if random.random() < 0.04:
                 inner.append(other(random.choice(["div", "aside"])))
+        if random.random() < 0.1:
+            return "".join(inner)
         return f"<{tag}{' ' + attribute(_ARTICLE) if named else ''}>{''.join(inner)}</{tag}>"
 
+    if random.random() < 0.08:  # no frame, or hardly any markup at all
+        return (article(), truth) if random.random() < 0.5 else (prose(2, 60), [True])
     before = random.sample(["header", "nav", "div", "aside", "form"], random.randint(0, 4))
     after = random.sample(["footer", "aside", "section", "div", "form", "nav"], random.randint(0, 5))
     page = "".join([*map(other, before), article(), *map(other, after)])

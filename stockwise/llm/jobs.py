@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.llm import toxicity
+from stockwise.llm.embedding_dedup import link_vectors
 from stockwise.llm.html_text import extract_text
 from stockwise.llm.language import identify_languages
 from stockwise.llm.mixing import mix_sources
@@ -78,3 +79,8 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.95 or more."""
+    return link_vectors(_table(spark, data_dir, "embeddings"))
