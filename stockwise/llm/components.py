@@ -41,7 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = cut_lineage(downward.unionByName(known.select("u", F.col("m").alias("v"))).distinct())
         before, mark = mark, _mark(links)
         if mark == before:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            centres = links.select(F.col("v").alias("u"), "v").distinct()
+            return links.unionByName(centres).select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
 def _mark(links: DataFrame) -> tuple:

@@ -34,6 +34,8 @@ from stockwise.sources.store import cut_lineage
 TRAINING_ROWS = 10_000
 #: Words per category with a weight of their own.
 WORDS = 1_000
+#: Standard deviations by which a word's texts differ from chance, at least.
+CERTAINTY = 4.0
 FOLDS = 5
 _NOT_LETTERS = r"[^\pL\pM]+"
 
@@ -120,7 +122,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int =
         share = (sizes[category] or 0) / max(sizes["n"], 1)
         if 0 < share < 1:
             away = (F.col(category) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-            top = counted.orderBy(F.abs(away).desc(), "word").select("word").limit(WORDS)
+            telling = counted.withColumn("away", F.abs(away)).where(F.col("away") >= CERTAINTY)
+            top = telling.orderBy(F.desc("away"), "word").select("word").limit(WORDS)
             chosen.update(r["word"] for r in top.collect())
     vocabulary = {w: k for k, w in enumerate(sorted(chosen))}
     if not vocabulary:
