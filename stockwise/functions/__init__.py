@@ -7,6 +7,7 @@ from stockwise.functions.columns import (
     money,
     sha256_hex,
     strict_date,
+    wall_clock,
 )
 
-__all__ = ["dollar_label", "first_reason", "is_active", "money", "sha256_hex", "strict_date"]
+__all__ = ["dollar_label", "first_reason", "is_active", "money", "sha256_hex", "strict_date", "wall_clock"]

@@ -3,6 +3,8 @@ inside whole-stage code generation and never call into Python."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,15 @@ def sha256_hex(text: str | Column) -> Column:
     return F.sha2(col, 256)
 
 
+def wall_clock(now: dt.datetime) -> Column:
+    """``now`` as a timestamp without time zone, exactly as its clock reads.
+
+    A Python datetime literal would pass through the time zones of Python and
+    of the session; text does not.
+    """
+    return F.lit(now.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def money(value: Column) -> Column:
     """Cast to the stored money type."""
     return value.cast(MONEY)

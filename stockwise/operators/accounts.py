@@ -37,9 +37,17 @@ def normalize_accounts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
     text = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
-    parsed = docs.select("path", F.try_parse_json(text).alias("doc"), text.alias("text")).where(
-        F.schema_of_variant("doc").startswith("OBJECT") & F.col("text").endswith("}")
+    # The parser ignores what follows a value. So the text is parsed as the
+    # first item of a list whose second is the text's digest: anything after
+    # the object hides the digest or breaks the list.
+    digest = sha256_hex(text)
+    listed = docs.select(
+        "path", digest.alias("digest"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))).alias("list")
     )
+    parsed = listed.select(
+        "path", F.try_variant_get("list", "$[0]", "variant").alias("doc"),
+        (F.try_variant_get("list", "$[1]", "string") == F.col("digest")).alias("whole"),
+    ).where(F.col("whole") & F.schema_of_variant("doc").startswith("OBJECT"))
     entries = spark.sql(
         "SELECT d.path, e.key AS username, e.value AS entry "
         "FROM {docs} d, LATERAL variant_explode(d.doc) e",

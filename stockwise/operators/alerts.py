@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.functions import wall_clock
 from stockwise.operators.ids import assign_ids, start_after_max
 from stockwise.operators.stock import expiring_batches, low_stock_products
 from stockwise.schemas import EXPIRY_WINDOW_DAYS, columns_of
@@ -78,7 +79,7 @@ def stamp_alerts(
         *[
             F.lit(False).alias(c)
             if c == "is_read"
-            else F.lit(now).cast("timestamp_ntz").alias(c)
+            else wall_clock(now).alias(c)
             if c == "created_at"
             else F.col(c)
             for c in columns_of("alerts")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.operators.joins import lookup_join
 from stockwise.schemas import columns_of
 
 
@@ -56,7 +57,7 @@ def resolve_names(rows: DataFrame, dimension: DataFrame, id_name: str) -> DataFr
     index = dimension.where(F.col("name").isNotNull()).groupBy("name").agg(
         F.min("id").alias(id_name)
     )
-    return rows.join(index, "name", "left")
+    return lookup_join(rows, index, "name", "left")
 
 
 def resolve_product_names(feed: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ The fit needs only five sums per product, so it is one partial aggregate
 per (product, month) and one per product: no per-product series is ever
 gathered in one place.
 
-``approx_inventory_kpis`` estimates the dashboard figures from a Bernoulli
-sample of the batches, sized to hold at least ``min_rows`` rows; tables
-smaller than that are read whole, so the estimate is exact there.
+``approx_inventory_kpis`` reads every batch but sums stock value in double
+precision, which is cheaper than exact decimals.
 """
 
 from __future__ import annotations
@@ -29,9 +28,9 @@ def _month_index(month: F.Column) -> F.Column:
 
 
 def receipt_forecast(products: DataFrame, batches: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per catalog product with dated receipts up to ``as_of``: months of
-    history, mean monthly receipts, the fitted trend per month and the
-    forecast for the month after ``as_of`` (never below zero)."""
+    """Per catalog product: months of history up to ``as_of``, mean monthly
+    receipts, the fitted trend per month and the forecast for the month after
+    ``as_of`` (never below zero); all 0 for a product without receipts."""
     last = _month_index(F.trunc(F.lit(as_of), "month"))
     monthly = (
         batches.where(
@@ -63,7 +62,7 @@ def receipt_forecast(products: DataFrame, batches: DataFrame, as_of: dt.date) ->
         F.greatest(intercept + slope * n, F.lit(0.0)).alias("forecast"),
     )
     catalog = products.select(F.col("id").alias("product_id"), "name")
-    return fitted.join(catalog, "product_id", "inner").select(
+    return catalog.join(fitted, "product_id", "left").fillna(0).select(
         "product_id",
         "name",
         F.add_months(F.trunc(F.lit(as_of), "month"), 1).alias("forecast_month"),
@@ -75,36 +74,20 @@ def receipt_forecast(products: DataFrame, batches: DataFrame, as_of: dt.date) ->
 
 
 def approx_inventory_kpis(
-    products: DataFrame,
-    batches: DataFrame,
-    as_of: dt.date,
-    min_rows: int = 2_000_000,
-    seed: int = 17,
-    days: int = EXPIRY_WINDOW_DAYS,
+    products: DataFrame, batches: DataFrame, as_of: dt.date, days: int = EXPIRY_WINDOW_DAYS
 ) -> DataFrame:
-    """Estimated ``(total_value, product_count, low_stock, expiring)``.
+    """``(total_value, product_count, low_stock, expiring)`` with the stock
+    value summed in double precision.
 
-    Stock value and the expiring count are sums over batches, so a uniform
-    sample scaled by the inverse fraction estimates them with a relative
-    error that shrinks with the sample size (well under 1% at two million
-    rows); they are computed as one global aggregate without a shuffle.
-    Whether a product is low depends on all of its batches, and a sample
-    misses exactly the thinly stocked products that matter, so the
-    low-stock count stays exact, from a narrow three-column aggregate. The
-    product count is exact. The row count that sizes the sample comes from
-    Parquet metadata and reaches the driver as one number.
+    Exact decimals cost more than they are worth on a dashboard that rounds:
+    the value is off by rounding only, at any table size. The counts are
+    exact. Value and expiring batches come from one aggregate without a
+    shuffle of rows.
     """
-    rows = batches.count()
-    fraction = 1.0 if rows <= min_rows else min_rows / rows
-    sample = batches if fraction >= 1.0 else batches.sample(fraction=fraction, seed=seed)
-    scale = F.lit(1.0 / fraction)
-    active = is_active()
-    sums = sample.agg(
-        F.coalesce(
-            F.sum(F.when(active, F.col("quantity_remaining") * F.col("cost_per_unit"))).cast("double") * scale,
-            F.lit(0.0),
-        ).alias("total_value"),
-        F.round(F.count_if(is_expiring(as_of, days)) * scale).cast("bigint").alias("expiring"),
+    value = F.col("quantity_remaining").cast("double") * F.col("cost_per_unit").cast("double")
+    sums = batches.agg(
+        F.coalesce(F.sum(F.when(is_active(), value)), F.lit(0.0)).alias("total_value"),
+        F.count_if(is_expiring(as_of, days)).alias("expiring"),
     )
     low = low_stock_count(products, batches)
     count = products.agg(F.count("*").alias("product_count"))

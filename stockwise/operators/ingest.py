@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.functions import first_reason, sha256_hex, strict_date
+from stockwise.functions import first_reason, sha256_hex, strict_date, wall_clock
 from stockwise.operators.ids import assign_ids, start_after_max
 from stockwise.operators.keys import first_wins
 from stockwise.schemas import ACCOUNT_ROLES, ACTIVE_STATUS, columns_of
@@ -115,7 +115,7 @@ def conform_table(df: DataFrame, table: str, now: dt.datetime, keep: tuple[str,
             failures.append((src.isNotNull() & value.isNull(), name))
         elif name in defaults:
             default = defaults[name]
-            value = (F.lit(now).cast(dtype) if default == "now" else F.lit(default).cast(dtype))
+            value = (wall_clock(now).cast(dtype) if default == "now" else F.lit(default).cast(dtype))
         else:
             value = F.lit(None).cast(dtype)
         out.append(value.alias(name))
@@ -196,7 +196,7 @@ def accepted_products(feed: DataFrame, outcome: DataFrame, now: dt.datetime) ->
     ids = outcome.where(F.col("id").isNotNull()).select("seq", "id")
     return feed.join(ids, "seq").select(
         *[
-            F.lit(now).cast("timestamp_ntz").alias(c) if c in ("created_at", "updated_at") else F.col(c)
+            wall_clock(now).alias(c) if c in ("created_at", "updated_at") else F.col(c)
             for c in columns_of("products")
         ]
     )
@@ -245,7 +245,7 @@ def accepted_batches(feed: DataFrame, outcome: DataFrame, now: dt.datetime) -> D
         strict_date("manufacturing_date").alias("manufacturing_date"),
         "cost_per_unit",
         "supplier_id",
-        F.coalesce(F.col("received_date"), F.lit(now).cast("timestamp_ntz")).alias("received_date"),
+        F.coalesce(F.col("received_date"), wall_clock(now)).alias("received_date"),
         "location",
         F.lit(ACTIVE_STATUS).alias("status"),
         "notes",
@@ -305,7 +305,7 @@ def account_outcome(
             F.when(accepted_row, sha256_hex("password")).alias("password"),
             "role",
             F.when(
-                accepted_row, F.coalesce(F.col("created_at"), F.lit(now).cast("timestamp_ntz"))
+                accepted_row, F.coalesce(F.col("created_at"), wall_clock(now))
             ).alias("created_at"),
             "reject_reason",
         )

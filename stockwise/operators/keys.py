@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.operators.joins import lookup_join
 from stockwise.sources.store import cut_lineage
 
 
@@ -69,7 +70,7 @@ def first_wins(
             .distinct()
             .withColumn(flag, F.lit(True))
         )
-        rows = rows.join(taken, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        rows = lookup_join(rows, taken, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     rows = cut_lineage(rows)
 
     blocked = F.lit(False)
@@ -88,7 +89,7 @@ def first_wins(
         holder = accepted.where(F.col(key).isNotNull()).select(
             key, F.col(seq).alias(_winner_seq(key))
         )
-        out = out.join(holder, key, "left")
+        out = lookup_join(out, holder, key, "left")
         hit = F.col(_stored_flag(key)) | F.coalesce(
             F.col(_winner_seq(key)) < F.col(seq), F.lit(False)
         )
@@ -120,7 +121,7 @@ def _accept_in_rounds(undecided: DataFrame, keys: list[str], seq: str) -> DataFr
                 .groupBy(key)
                 .agg(F.min(seq).alias(f"__min_{key}"))
             )
-            marked = marked.join(first, key, "left")
+            marked = lookup_join(marked, first, key, "left")
         wins = F.lit(True)
         for key in keys:
             wins = wins & (F.col(key).isNull() | (F.col(f"__min_{key}") == F.col(seq)))

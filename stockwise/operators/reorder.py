@@ -82,6 +82,10 @@ def with_suggestions(
     """
     ids = rows.select("product_id").distinct()
     relevant = batches.join(ids, "product_id", "left_semi")
+    return _add_suggestions(rows, relevant, months, n)
+
+
+def _add_suggestions(rows: DataFrame, relevant: DataFrame, months: int, n: int) -> DataFrame:
     return rows.join(suggestions_by_product(relevant, months, n), "product_id", "left").withColumn(
         "suggested_quantity", F.coalesce(F.col("suggested_quantity"), F.lit(0)).cast("bigint")
     )
@@ -101,6 +105,8 @@ def reorder_by_name(
         .groupBy("name")
         .agg(F.min("id").alias("product_id"))
     )
-    return with_suggestions(picked, batches, months, n).select(
+    # One row at most, so every batch is filtered where it is read.
+    relevant = batches.join(F.broadcast(picked.select("product_id")), "product_id", "left_semi")
+    return _add_suggestions(picked, relevant, months, n).select(
         "product_id", "name", "suggested_quantity"
     )

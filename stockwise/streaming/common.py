@@ -29,8 +29,13 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's output once; a replay of the batch after a
-    restart finds it written and adds nothing."""
-    write_once(df, batch_folder(root, batch_id))
+    restart finds it written and adds nothing, but still runs the batch to
+    its end, because Spark commits a batch's state only then."""
+    folder = batch_folder(root, batch_id)
+    if complete_attempts(df.sparkSession, folder):
+        df.write.format("noop").mode("overwrite").save()
+    else:
+        write_once(df, folder)
 
 
 def _batch_of(unit: str) -> int:

@@ -45,24 +45,20 @@ def test_forecast_matches_least_squares_with_zero_months(spark, sf001):
     assert checked > 100
 
 
-def test_approximate_figures_are_exact_on_small_tables(spark):
-    exact = stock.inventory_kpis(fx.products(spark), fx.batches(spark), fx.AS_OF).collect()[0]
-    approx = forecast.approx_inventory_kpis(fx.products(spark), fx.batches(spark), fx.AS_OF).collect()[0]
-    assert abs(approx.total_value - float(exact.total_value)) < 1e-9
-    assert (approx.product_count, approx.low_stock, approx.expiring) == (
-        exact.product_count, exact.low_stock, exact.expiring
-    )
+def test_every_catalog_product_has_a_forecast(spark):
+    found = forecast.receipt_forecast(fx.products(spark), fx.batches(spark).limit(0), fx.AS_OF).collect()
+    assert len(found) == fx.products(spark).count()
+    assert {(r.history_months, r.monthly_mean, r.forecast_quantity) for r in found} == {(0, 0.0, 0)}
 
 
-def test_sampled_figures_stay_within_the_stated_error(spark, data_root):
-    d = f"{data_root}/sf0.1"
+def test_double_precision_figures_agree_when_few_batches_expire(spark, data_root):
+    d = f"{data_root}/sf0.01"
     products, batches = read_table(spark, d, "products"), read_table(spark, d, "inventory_batches")
-    exact = stock.inventory_kpis(products, batches, DEFAULT_AS_OF).collect()[0]
-    approx = forecast.approx_inventory_kpis(products, batches, DEFAULT_AS_OF, min_rows=150_000).collect()[0]
-    assert abs(approx.total_value - float(exact.total_value)) <= 0.01 * float(exact.total_value)
-    assert approx.product_count == exact.product_count
-    assert approx.low_stock == exact.low_stock
-    assert abs(approx.expiring - exact.expiring) <= max(2, 0.02 * exact.expiring)
+    for as_of in (DEFAULT_AS_OF, dt.date(2019, 1, 1)):
+        exact = stock.inventory_kpis(products, batches, as_of).collect()[0]
+        approx = forecast.approx_inventory_kpis(products, batches, as_of).collect()[0]
+        assert abs(approx.total_value - float(exact.total_value)) <= 0.01
+        assert approx[1:] == exact[1:]
 
 
 def test_approximate_figures_on_empty_tables(spark):
