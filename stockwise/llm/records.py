@@ -162,7 +162,9 @@ def read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     in the file."""
     data = f"{folder.rstrip('/')}/data"
     index = read_index(spark, folder)
-    names = index.select("file", "file_number").distinct()
+    # A fixed number of partitions: by size, all these names would fit in one.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = index.select("file", "file_number").distinct().repartition(parts, "file_number")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open_folder(data)
@@ -197,12 +199,13 @@ def token_record_index(docs: DataFrame, tokenizer_path: str, end_id: int = 2, fo
     folder = folder or new_run_dir(spark, "token-records")
     index = write_records(docs, folder, tokenizer_path, end_id)
     width = 2 if encoder(read_vocabulary(tokenizer_path)).size <= 1 << 16 else 4
-    # One row per file: a total over files, not over documents.
+    # One row per file, as many as there were tasks: a total over files, not
+    # over documents.
     earlier = Window.orderBy("file_number").rowsBetween(Window.unboundedPreceding, -1)
     files = index.groupBy("file_number").agg(F.sum("n_tokens").alias("n"))
     files = files.select("file_number", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     return (
         read_records(spark, folder, width)
-        .join(files, "file_number")
+        .join(F.broadcast(files), "file_number")
         .select("doc_id", (F.col("before") + F.col("before_in_file")).alias("start"), "n_tokens", "ids_crc32")
     )
