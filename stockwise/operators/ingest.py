@@ -92,6 +92,35 @@ COLUMN_DEFAULTS = {
 }
 
 
+# What a feed's rows carry where the feed omits the column; other omitted
+# columns are NULL.
+FEED_DEFAULTS = {
+    "account_feed": {"role": "user"},
+    "batch_feed": {"cost_per_unit": 0, "location": ""},
+    "product_feed": {
+        "description": "",
+        "category": "",
+        "unit_price": 0,
+        "cost_price": 0,
+        "reorder_level": 0,
+        "reorder_quantity": 0,
+        "max_stock_level": 0,
+    },
+}
+
+
+def complete_feed(feed: DataFrame, name: str) -> DataFrame:
+    """``feed`` with the columns that it omits, at their defaults. Columns it
+    has stay as they are, NULLs included."""
+    defaults, present = FEED_DEFAULTS.get(name, {}), set(feed.columns)
+    omitted = {
+        column: F.lit(defaults.get(column)).cast(dtype)
+        for column, dtype in _ddl_parts(name)
+        if column not in present
+    }
+    return feed.withColumns(omitted) if omitted else feed
+
+
 def conform_table(df: DataFrame, table: str, now: dt.datetime, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Cast a raw feed to a stored table's schema.
 
@@ -175,6 +204,7 @@ def _number(decided: DataFrame, stored: DataFrame, start: int | None = None) ->
 def product_outcome(existing: DataFrame, feed: DataFrame, start: int | None = None) -> DataFrame:
     """``(seq, id, sku, barcode, reject_reason)`` per product feed row:
     form rules, then SKU and barcode first-wins, ids after the stored ones."""
+    feed = complete_feed(feed, "product_feed")
     decided = _decide(
         feed,
         product_rules(),
@@ -194,7 +224,7 @@ def product_outcome(existing: DataFrame, feed: DataFrame, start: int | None = No
 def accepted_products(feed: DataFrame, outcome: DataFrame, now: dt.datetime) -> DataFrame:
     """Accepted feed rows shaped as stored products, stamped ``now``."""
     ids = outcome.where(F.col("id").isNotNull()).select("seq", "id")
-    return feed.join(ids, "seq").select(
+    return complete_feed(feed, "product_feed").join(ids, "seq").select(
         *[
             wall_clock(now).alias(c) if c in ("created_at", "updated_at") else F.col(c)
             for c in columns_of("products")
@@ -212,6 +242,7 @@ def batch_outcome(existing: DataFrame, feed: DataFrame, start: int | None = None
     """``(seq, id, batch_number, expiry_date, reject_reason)`` per batch
     feed row: receipt rules, then batch number first-wins; the parsed
     expiry date is kept for accepted rows only."""
+    feed = complete_feed(feed, "batch_feed")
     decided = _decide(
         feed, batch_rules(), ["batch_number"], ["duplicate_batch_number"],
         existing.select("batch_number"),
@@ -235,7 +266,7 @@ def accepted_batches(feed: DataFrame, outcome: DataFrame, now: dt.datetime) -> D
     """Accepted receipts as stored batches: remaining = received, status
     ``active``, a missing received date set to ``now``."""
     ids = outcome.where(F.col("id").isNotNull()).select("seq", "id")
-    return feed.join(ids, "seq").select(
+    return complete_feed(feed, "batch_feed").join(ids, "seq").select(
         "id",
         "product_id",
         "batch_number",
@@ -290,6 +321,7 @@ def account_outcome(
     the SHA-256 digest of the secret and ``created_at`` (``now`` when
     missing); id, password and created_at are NULL when rejected, so the
     plain secret never leaves this function."""
+    feed = complete_feed(feed, "account_feed")
     decided = _decide(
         feed, account_rules(), ["username"], ["duplicate_username"], existing.select("username")
     )

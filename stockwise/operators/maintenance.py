@@ -7,6 +7,8 @@ driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def purge_tables(
-    spark: SparkSession, warehouse: Warehouse, scope: str, purge_id: str = "purge"
+    spark: SparkSession, warehouse: Warehouse, scope: str, purge_id: str | None = None
 ) -> DataFrame:
     """Empty the tables of a scope: ``alerts`` (the alert log) or
     ``business`` (the six business tables; accounts and stock movements
@@ -43,8 +45,10 @@ def purge_tables(
     seven stored tables.
 
     Emptying starts a new generation of each table, so no stored file is
-    deleted; repeating the same ``purge_id`` after a failure is harmless.
+    deleted. Each purge has an id of its own; to repeat one after a failure,
+    without emptying what has arrived since, give it the same ``purge_id``.
     """
+    purge_id = purge_id or f"purge-{uuid.uuid4().hex}"
     targets = PURGE_SCOPES[scope]
     before = {
         r["table_name"]: r["row_count"]
@@ -65,12 +69,12 @@ def purge_tables(
 
 
 def snapshot_tables(
-    spark: SparkSession, source_dir: str, dest_dir: str, tables: tuple[str, ...] = STORED_TABLES
+    spark: SparkSession, source: str | Warehouse, dest_dir: str, tables: tuple[str, ...] = STORED_TABLES
 ) -> DataFrame:
     """Copy every table into ``dest_dir`` (which must be new) and return
     ``(table_name, row_count)`` counted from the copy."""
     for table in tables:
-        read_table(spark, source_dir, table).write.mode("errorifexists").parquet(
+        read_table(spark, source, table).write.mode("errorifexists").parquet(
             table_path(dest_dir, table)
         )
     return table_counts({t: read_table(spark, dest_dir, t) for t in tables})

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.functions import first_reason
+from stockwise.operators.catalog import resolve_names
 from stockwise.operators.ids import assign_ids, start_after_max
 from stockwise.schemas import MAX_ORDER_ITEMS, MIN_ORDER_ITEMS, MIN_UNIT_PRICE, MONEY
 
@@ -39,6 +40,38 @@ def validate_order_requests(requests: DataFrame) -> DataFrame:
     return requests.select("seq", order_rules().alias("reason"))
 
 
+def resolve_order_names(requests: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
+    """Requests that name their supplier (``supplier_name``) and products
+    (``product_name`` in ``items``), with the ids that order creation takes.
+
+    A name stands for the lowest id carrying exactly that name. An unknown
+    supplier becomes NULL, which orders allow; an unknown product becomes
+    NULL too, and the order rules then reject the request.
+    """
+    headers = resolve_names(
+        requests.select("seq", "requested_at", "items", F.col("supplier_name").alias("name")),
+        suppliers,
+        "supplier_id",
+    )
+    named = requests.select("seq", F.posexplode("items").alias("position", "item")).select(
+        "seq", "position", F.col("item.product_name").alias("name"), "item.quantity", "item.unit_price"
+    )
+    item = F.struct("product_id", F.col("quantity").cast("bigint").alias("quantity"), F.col("unit_price").cast(MONEY).alias("unit_price"))
+    lists = (
+        resolve_names(named, products, "product_id")
+        .groupBy("seq")
+        .agg(F.sort_array(F.collect_list(F.struct("position", item.alias("item")))).alias("placed"))
+        .select("seq", F.col("placed.item").alias("resolved"))
+    )
+    none = F.array().cast(f"array<struct<product_id:bigint,quantity:bigint,unit_price:{MONEY}>>")
+    return headers.join(lists, "seq", "left").select(
+        "seq",
+        "supplier_id",
+        "requested_at",
+        F.when(F.col("items").isNotNull(), F.coalesce("resolved", none)).alias("items"),
+    )
+
+
 def order_total(items: str | Column = "items") -> Column:
     """Exact sum of quantity * unit_price over items; NULL factors add
     nothing, and an empty or NULL list gives 0."""

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.operators import alerts
 from stockwise.schemas import DEFAULT_AS_OF, DEFAULT_NOW
-from stockwise.sources import Warehouse, new_run_dir, read_table
+from stockwise.sources import Warehouse, open_run, read_table
 from stockwise.sources.store import save_result
 
 
-def low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_stock_alerts(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return alerts.low_stock_alerts(
-        read_table(spark, data_dir, "products"), read_table(spark, data_dir, "inventory_batches")
+        read_table(spark, source, "products"), read_table(spark, source, "inventory_batches")
     )
 
 
-def expiry_alerts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def expiry_alerts(spark: SparkSession, source: str | Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return alerts.expiry_alerts(
-        read_table(spark, data_dir, "products"),
-        read_table(spark, data_dir, "inventory_batches"),
+        read_table(spark, source, "products"),
+        read_table(spark, source, "inventory_batches"),
         as_of,
     )
 
@@ -43,33 +43,33 @@ def run_low_stock_check(
     return stored
 
 
-def low_stock_alert_run(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    run = new_run_dir(spark, "low-stock-alert-run")
-    warehouse = Warehouse(root=f"{run}/warehouse", base=data_dir)
+def low_stock_alert_run(
+    spark: SparkSession, source: str | Warehouse, now: dt.datetime = DEFAULT_NOW, run_dir: str | None = None
+) -> DataFrame:
+    run = open_run(spark, source, "low-stock-check", run_dir)
     return run_low_stock_check(
         spark,
-        read_table(spark, data_dir, "products"),
-        read_table(spark, data_dir, "inventory_batches"),
-        warehouse,
-        "low-stock-check",
-        f"{run}/new_alerts",
+        read_table(spark, source, "products"),
+        read_table(spark, source, "inventory_batches"),
+        run.warehouse,
+        run.load_id,
+        f"{run.folder}/new_alerts",
         now,
     )
 
 
 def expiry_alert_run(
     spark: SparkSession,
-    data_dir: str,
+    source: str | Warehouse,
     as_of: dt.date = DEFAULT_AS_OF,
     now: dt.datetime = DEFAULT_NOW,
+    run_dir: str | None = None,
 ) -> DataFrame:
-    run = new_run_dir(spark, "expiry-alert-run")
-    warehouse = Warehouse(root=f"{run}/warehouse", base=data_dir)
-    load_id = "expiry-check"
-    existing = warehouse.read(spark, "alerts", exclude_load=load_id)
+    run = open_run(spark, source, "expiry-check", run_dir)
+    existing = run.warehouse.read(spark, "alerts", exclude_load=run.load_id)
     rows = alerts.expiry_alerts(
-        read_table(spark, data_dir, "products"), read_table(spark, data_dir, "inventory_batches"), as_of
+        read_table(spark, source, "products"), read_table(spark, source, "inventory_batches"), as_of
     )
-    stored = save_result(alerts.stamp_alerts(existing, rows, now, ["batch_id"]), f"{run}/new_alerts")
-    warehouse.append(stored, "alerts", load_id)
+    stored = save_result(alerts.stamp_alerts(existing, rows, now, ["batch_id"]), f"{run.folder}/new_alerts")
+    run.warehouse.append(stored, "alerts", run.load_id)
     return stored

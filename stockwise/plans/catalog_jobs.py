@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.operators import catalog
-from stockwise.sources import read_feed, read_table
+from stockwise.sources import Warehouse, read_feed, read_table
 
 
-def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.product_catalog(read_table(spark, data_dir, "products"))
+def product_catalog(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return catalog.product_catalog(read_table(spark, source, "products"))
 
 
-def supplier_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.supplier_directory(read_table(spark, data_dir, "suppliers"))
+def supplier_directory(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return catalog.supplier_directory(read_table(spark, source, "suppliers"))
 
 
-def supplier_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.supplier_keys(read_table(spark, data_dir, "suppliers"))
+def supplier_keys(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return catalog.supplier_keys(read_table(spark, source, "suppliers"))
 
 
-def product_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.product_name_index(read_table(spark, data_dir, "products"))
+def product_name_index(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return catalog.product_name_index(read_table(spark, source, "products"))
 
 
-def supplier_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.supplier_name_index(read_table(spark, data_dir, "suppliers"))
+def supplier_name_index(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return catalog.supplier_name_index(read_table(spark, source, "suppliers"))
 
 
-def resolve_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_product_names(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return catalog.resolve_product_names(
-        read_feed(spark, data_dir, "product_feed"), read_table(spark, data_dir, "products")
+        read_feed(spark, source, "product_feed"), read_table(spark, source, "products")
     )

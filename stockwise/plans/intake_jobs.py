@@ -15,15 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.operators import ingest
 from stockwise.schemas import DEFAULT_NOW
-from stockwise.sources import Warehouse, new_run_dir, read_feed, read_table
+from stockwise.sources import Warehouse, open_run, read_feed, read_table
 from stockwise.sources.store import save_result
 
 
-def _warehouse(spark: SparkSession, data_dir: str, label: str) -> tuple[str, Warehouse]:
-    run = new_run_dir(spark, label)
-    return run, Warehouse(root=f"{run}/warehouse", base=data_dir)
-
-
 def load_product_feed(
     spark: SparkSession, feed: DataFrame, warehouse: Warehouse, load_id: str, result_dir: str,
     now: dt.datetime = DEFAULT_NOW, start: int | None = None,
@@ -63,76 +58,82 @@ def load_account_feed(
     return outcome
 
 
-def product_intake(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    run, wh = _warehouse(spark, data_dir, "product-intake")
-    feed = read_feed(spark, data_dir, "product_feed")
-    return load_product_feed(spark, feed, wh, "product_feed", f"{run}/outcome", now)
+def product_intake(
+    spark: SparkSession, source: str | Warehouse, now: dt.datetime = DEFAULT_NOW, run_dir: str | None = None
+) -> DataFrame:
+    run = open_run(spark, source, "product-intake", run_dir)
+    feed = read_feed(spark, source, "product_feed")
+    return load_product_feed(spark, feed, run.warehouse, run.load_id, f"{run.folder}/outcome", now)
 
 
-def batch_intake(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    run, wh = _warehouse(spark, data_dir, "batch-intake")
-    feed = read_feed(spark, data_dir, "batch_feed")
-    return load_batch_feed(spark, feed, wh, "batch_feed", f"{run}/outcome", now)
+def batch_intake(
+    spark: SparkSession, source: str | Warehouse, now: dt.datetime = DEFAULT_NOW, run_dir: str | None = None
+) -> DataFrame:
+    run = open_run(spark, source, "batch-intake", run_dir)
+    feed = read_feed(spark, source, "batch_feed")
+    return load_batch_feed(spark, feed, run.warehouse, run.load_id, f"{run.folder}/outcome", now)
 
 
-def account_load(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    run, wh = _warehouse(spark, data_dir, "account-load")
-    feed = read_feed(spark, data_dir, "account_feed")
-    return load_account_feed(spark, feed, wh, "account_feed", f"{run}/outcome", now)
+def account_load(
+    spark: SparkSession, source: str | Warehouse, now: dt.datetime = DEFAULT_NOW, run_dir: str | None = None
+) -> DataFrame:
+    run = open_run(spark, source, "account-load", run_dir)
+    feed = read_feed(spark, source, "account_feed")
+    return load_account_feed(spark, feed, run.warehouse, run.load_id, f"{run.folder}/outcome", now)
 
 
-def conform_batch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.conform_batch_feed(read_feed(spark, data_dir, "batch_feed"))
+def conform_batch_feed(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return ingest.conform_batch_feed(read_feed(spark, source, "batch_feed"))
 
 
-def validate_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.validate_rows(read_feed(spark, data_dir, "product_feed"), "seq", ingest.product_rules())
+def validate_product_feed(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return ingest.validate_rows(read_feed(spark, source, "product_feed"), "seq", ingest.product_rules())
 
 
-def validate_batch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.validate_rows(read_feed(spark, data_dir, "batch_feed"), "seq", ingest.batch_rules())
+def validate_batch_feed(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return ingest.validate_rows(read_feed(spark, source, "batch_feed"), "seq", ingest.batch_rules())
 
 
-def validate_account_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.validate_rows(read_feed(spark, data_dir, "account_feed"), "seq", ingest.account_rules())
+def validate_account_feed(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return ingest.validate_rows(read_feed(spark, source, "account_feed"), "seq", ingest.account_rules())
 
 
-def validate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    suppliers = read_table(spark, data_dir, "suppliers")
+def validate_suppliers(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    suppliers = read_table(spark, source, "suppliers")
     return suppliers.select("id", "name", ingest.supplier_rules().alias("reason"))
 
 
-def reject_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_duplicate_products(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return ingest.reject_duplicate_keys(
-        read_table(spark, data_dir, "products"),
-        read_feed(spark, data_dir, "product_feed"),
+        read_table(spark, source, "products"),
+        read_feed(spark, source, "product_feed"),
         ["sku", "barcode"],
         ["duplicate_sku", "duplicate_barcode"],
     )
 
 
-def reject_duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_duplicate_batches(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return ingest.reject_duplicate_keys(
-        read_table(spark, data_dir, "inventory_batches"),
-        read_feed(spark, data_dir, "batch_feed"),
+        read_table(spark, source, "inventory_batches"),
+        read_feed(spark, source, "batch_feed"),
         ["batch_number"],
         ["duplicate_batch_number"],
     )
 
 
-def reject_duplicate_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_duplicate_usernames(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return ingest.reject_duplicate_keys(
-        read_table(spark, data_dir, "users"),
-        read_feed(spark, data_dir, "account_feed"),
+        read_table(spark, source, "users"),
+        read_feed(spark, source, "account_feed"),
         ["username"],
         ["duplicate_username"],
     )
 
 
-def assign_batch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_batch_ids(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Dense ids in seq order for every batch feed row, after the stored ones."""
     from stockwise.operators.ids import assign_ids, start_after_max
 
-    feed = read_feed(spark, data_dir, "batch_feed").select("seq")
-    stored = read_table(spark, data_dir, "inventory_batches")
+    feed = read_feed(spark, source, "batch_feed").select("seq")
+    stored = read_table(spark, source, "inventory_batches")
     return assign_ids(feed, ["seq"], start_after_max(stored)).select("seq", "id")

@@ -5,40 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.operators import purchasing
-from stockwise.sources import Warehouse, new_run_dir, read_feed, read_table
+from stockwise.sources import Warehouse, open_run, read_feed, read_table
 from stockwise.sources.store import save_result
 
 
-def validate_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return purchasing.validate_order_requests(read_feed(spark, data_dir, "order_requests"))
+def validate_order_requests(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return purchasing.validate_order_requests(read_feed(spark, source, "order_requests"))
 
 
-def po_headers(spark: SparkSession, data_dir: str, start_id: int = 1) -> DataFrame:
-    return purchasing.build_po_headers(read_feed(spark, data_dir, "order_requests"), start_id)
+def po_headers(spark: SparkSession, source: str | Warehouse, start_id: int = 1) -> DataFrame:
+    return purchasing.build_po_headers(read_feed(spark, source, "order_requests"), start_id)
 
 
-def po_lines(spark: SparkSession, data_dir: str, start_id: int = 1) -> DataFrame:
-    requests = read_feed(spark, data_dir, "order_requests")
+def po_lines(spark: SparkSession, source: str | Warehouse, start_id: int = 1) -> DataFrame:
+    requests = read_feed(spark, source, "order_requests")
     headers = purchasing.build_po_headers(requests, start_id)
     return purchasing.build_po_lines(requests, headers).drop("seq")
 
 
-def po_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def po_listing(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return purchasing.po_listing(
-        read_table(spark, data_dir, "purchase_orders"), read_table(spark, data_dir, "suppliers")
+        read_table(spark, source, "purchase_orders"), read_table(spark, source, "suppliers")
     )
 
 
-def orders_unknown_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_unknown_supplier(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return purchasing.orders_unknown_supplier(
-        read_table(spark, data_dir, "purchase_orders"), read_table(spark, data_dir, "suppliers")
+        read_table(spark, source, "purchase_orders"), read_table(spark, source, "suppliers")
     )
 
 
-def po_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def po_total_audit(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return purchasing.po_total_audit(
-        read_table(spark, data_dir, "purchase_orders"),
-        read_table(spark, data_dir, "purchase_order_items"),
+        read_table(spark, source, "purchase_orders"),
+        read_table(spark, source, "purchase_order_items"),
     )
 
 
@@ -70,25 +70,32 @@ def create_orders(
     return outcome, lines
 
 
-def purchase_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "purchase-order-intake")
-    warehouse = Warehouse(root=f"{run}/warehouse", base=data_dir)
-    requests = read_feed(spark, data_dir, "order_requests")
-    outcome, _ = create_orders(spark, requests, warehouse, "order_requests", f"{run}/result")
-    return outcome
+def _create_requested(
+    spark: SparkSession, source: str | Warehouse, run_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    run = open_run(spark, source, "purchase-orders", run_dir)
+    requests = read_feed(spark, source, "order_requests")
+    return create_orders(spark, requests, run.warehouse, run.load_id, f"{run.folder}/result")
+
+
+def purchase_order_intake(
+    spark: SparkSession, source: str | Warehouse, run_dir: str | None = None
+) -> DataFrame:
+    """Create the requested orders; returns what became of each request."""
+    return _create_requested(spark, source, run_dir)[0]
 
 
-def purchase_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "purchase-order-lines")
-    warehouse = Warehouse(root=f"{run}/warehouse", base=data_dir)
-    requests = read_feed(spark, data_dir, "order_requests")
-    _, lines = create_orders(spark, requests, warehouse, "order_requests", f"{run}/result")
-    return lines.select(
+def purchase_order_lines(
+    spark: SparkSession, source: str | Warehouse, run_dir: str | None = None
+) -> DataFrame:
+    """Create the requested orders; returns their lines. With the ``run_dir``
+    of an earlier intake, the lines of the orders that it created."""
+    return _create_requested(spark, source, run_dir)[1].select(
         "id", "po_id", "product_id", "quantity_ordered", "quantity_received", "unit_price", "total_price"
     )
 
 
-def supplier_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_order_summary(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return purchasing.supplier_order_summary(
-        read_table(spark, data_dir, "purchase_orders"), read_table(spark, data_dir, "suppliers")
+        read_table(spark, source, "purchase_orders"), read_table(spark, source, "suppliers")
     )

@@ -10,19 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.operators import maintenance
-from stockwise.sources import Warehouse, new_run_dir
+from stockwise.sources import Warehouse, new_run_dir, open_run
 
 
-def database_backup(spark: SparkSession, data_dir: str, dest_dir: str | None = None) -> DataFrame:
+def database_backup(spark: SparkSession, source: str | Warehouse, dest_dir: str | None = None) -> DataFrame:
     dest = dest_dir or f"{new_run_dir(spark, 'backup')}/tables"
-    return maintenance.snapshot_tables(spark, data_dir, dest)
+    return maintenance.snapshot_tables(spark, source, dest)
 
 
-def clear_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse(root=f"{new_run_dir(spark, 'clear-alerts')}/warehouse", base=data_dir)
-    return maintenance.purge_tables(spark, warehouse, "alerts")
+def clear_alerts(spark: SparkSession, source: str | Warehouse, run_dir: str | None = None) -> DataFrame:
+    run = open_run(spark, source, "clear-alerts", run_dir)
+    return maintenance.purge_tables(spark, run.warehouse, "alerts", run.load_id)
 
 
-def delete_business_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse(root=f"{new_run_dir(spark, 'delete-business-data')}/warehouse", base=data_dir)
-    return maintenance.purge_tables(spark, warehouse, "business")
+def delete_business_data(spark: SparkSession, source: str | Warehouse, run_dir: str | None = None) -> DataFrame:
+    run = open_run(spark, source, "delete-business-data", run_dir)
+    return maintenance.purge_tables(spark, run.warehouse, "business", run.load_id)

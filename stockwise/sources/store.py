@@ -12,6 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -171,6 +173,16 @@ class Warehouse:
     def loads_path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def read_loads(self, spark: SparkSession, table: str, prefix: str) -> DataFrame:
+        """The rows that loads whose id starts with ``prefix`` appended to
+        the table's current generation."""
+        loads = self._loads(spark, table)
+        gen = max((g for g, _ in loads), default=0)
+        paths = sorted(p for (g, load), p in loads.items() if g == gen and load.startswith(prefix))
+        if not paths:
+            return spark.createDataFrame([], schema_of(table))
+        return spark.read.schema(schema_of(table)).parquet(*paths)
+
     def _loads(self, spark: SparkSession, table: str) -> dict[tuple[int, str], str]:
         out = {}
         for unit, attempt in complete_attempts(spark, self.loads_path(table)).items():
@@ -219,14 +231,39 @@ class Warehouse:
     def empty(self, spark: SparkSession, table: str, purge_id: str) -> None:
         """Empty a table by starting a new generation with no rows.
 
-        ``purge_id`` names the purge, so that repeating the same purge after
-        a failure does not start yet another generation.
+        ``purge_id`` names one purge: repeating it after a failure empties
+        nothing that has arrived since, so another purge needs another id.
         """
         from stockwise.schemas import columns_of
 
         loads = self._loads(spark, table)
         gen = max((g for g, _ in loads), default=0)
-        if (gen, purge_id) in loads and gen > 0:
+        if any(load == purge_id for _, load in loads):
             return
         path = f"{self.loads_path(table)}/generation={gen + 1}/{LOAD_COLUMN}={purge_id}"
         write_once(spark.createDataFrame([], schema_of(table)).select(*columns_of(table)), path)
+
+
+class Run(NamedTuple):
+    """One run of a writing job: its folder, the id of what it appends, and
+    the warehouse it appends to."""
+
+    folder: str
+    load_id: str
+    warehouse: Warehouse
+
+
+def open_run(
+    spark: SparkSession, source: str | Warehouse, label: str, run_dir: str | None = None
+) -> Run:
+    """Start a run of the job ``label``, or resume the one in ``run_dir``.
+
+    Given a ``Warehouse``, the job writes where other jobs read. Given a data
+    folder, which is never changed, it extends that folder in a warehouse of
+    its own. Every run appends under an id of its own; a run started again
+    with the same ``run_dir`` keeps its id, so nothing is appended twice.
+    """
+    folder = (run_dir or new_run_dir(spark, label)).rstrip("/")
+    load_id = f"{label}-{sha256(folder.encode()).hexdigest()[:16]}"
+    warehouse = Warehouse(f"{folder}/warehouse", source) if isinstance(source, str) else source
+    return Run(folder, load_id, warehouse)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from stockwise.functions import is_active
 from stockwise.operators.stock import is_expiring
 from stockwise.schemas import DEFAULT_AS_OF, EXPIRY_WINDOW_DAYS
-from stockwise.sources import new_run_dir, read_table, stream_source_path
+from stockwise.sources import Warehouse, open_run, read_table, stream_source_path
 from stockwise.sources.store import save_result
 from stockwise.streaming.common import last_snapshot, read_batch, read_stream, run_available, write_batch
 
@@ -150,7 +150,9 @@ def live_figures(
     )
 
 
-def kpi_stream(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    run = new_run_dir(spark, "kpi-stream")
-    batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
-    return live_figures(spark, batches, read_table(spark, data_dir, "products"), run, as_of)
+def kpi_stream(
+    spark: SparkSession, source: str | Warehouse, as_of: dt.date = DEFAULT_AS_OF, run_dir: str | None = None
+) -> DataFrame:
+    run = open_run(spark, source, "kpi-stream", run_dir).folder
+    batches = read_stream(spark, stream_source_path(source, "inventory_batches"), "inventory_batches")
+    return live_figures(spark, batches, read_table(spark, source, "products"), run, as_of)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from stockwise.plans.intake_jobs import load_account_feed, load_batch_feed, load_product_feed
 from stockwise.plans.purchasing_jobs import create_orders
 from stockwise.schemas import DEFAULT_NOW
-from stockwise.sources import Warehouse, new_run_dir, stream_source_path
+from stockwise.sources import Warehouse, open_run, stream_source_path
 from stockwise.operators.ids import start_after_max
-from stockwise.sources.store import complete_attempts, save_result
+from stockwise.sources.store import complete_attempts
 from stockwise.streaming.common import batch_folder, read_batch, read_stream, run_available, write_batch
 
 Loader = Callable[[SparkSession, DataFrame, Warehouse, str, str, tuple[int, ...]], list[DataFrame]]
@@ -41,23 +41,22 @@ def stream_load(
 
     ``id_tables`` are the stored tables whose numbering the loader
     continues; the loader returns, in the same order, the DataFrames holding
-    the ids it assigned. The stored maximum ids are read once, when the
-    stream first starts, and kept; every trigger then takes its first ids
-    from the previous trigger's record instead of rescanning the stored id
-    columns. The loader writes its outcome into the batch's result folder,
+    the ids it assigned. The stored maximum ids are read when the stream
+    starts or restarts, as other jobs may have written meanwhile; every
+    trigger then takes its first ids from the previous trigger's record
+    instead of rescanning the stored id columns. The loader writes its outcome into the batch's result folder,
     or into ``outcome_subdir`` below it when it also writes other results.
     """
     results_dir = f"{out_dir}/results"
     next_dir = f"{out_dir}/next_ids"
     names = [f"n{i}" for i in range(len(id_tables))]
     schema = ", ".join(f"{n} bigint" for n in names)
-    firsts = save_result(
-        _first_ids(spark, warehouse, id_tables, names), f"{out_dir}/first_ids"
-    ).first()
+    firsts = _first_ids(spark, warehouse, id_tables, names).first()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = read_batch(spark, next_dir, schema, batch_id - 1)
-        starts = tuple(int(v) for v in (before.first() if before is not None else firsts))
+        known = before.first() if before is not None else firsts
+        starts = tuple(max(pair) for pair in zip(known, firsts))
         assigned = loader(
             spark, batch, warehouse, f"{label}-{batch_id}", batch_folder(results_dir, batch_id), starts
         )
@@ -93,51 +92,54 @@ def _first_ids(
     return out
 
 
-def _setup(spark: SparkSession, data_dir: str, label: str) -> tuple[str, Warehouse]:
-    run = new_run_dir(spark, label)
-    return run, Warehouse(root=f"{run}/warehouse", base=data_dir)
-
-
-def batch_intake_stream(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    run, warehouse = _setup(spark, data_dir, "batch-intake-stream")
-    feed = read_stream(spark, stream_source_path(data_dir, "batch_feed"), "batch_feed")
+def batch_intake_stream(
+    spark: SparkSession, source: str | Warehouse, now: dt.datetime = DEFAULT_NOW, run_dir: str | None = None
+) -> DataFrame:
+    run, load_id, warehouse = open_run(spark, source, "batch-intake-stream", run_dir)
+    feed = read_stream(spark, stream_source_path(source, "batch_feed"), "batch_feed")
     out = stream_load(
         spark, feed, warehouse,
         lambda s, b, w, load, result, starts: [load_batch_feed(s, b, w, load, result, now, starts[0])],
-        "batch-stream", run, ("inventory_batches",),
+        load_id, run, ("inventory_batches",),
     )
     return out.select("seq", "id", "batch_number", "expiry_date", "reject_reason")
 
 
-def product_intake_stream(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    run, warehouse = _setup(spark, data_dir, "product-intake-stream")
-    feed = read_stream(spark, stream_source_path(data_dir, "product_feed"), "product_feed")
+def product_intake_stream(
+    spark: SparkSession, source: str | Warehouse, now: dt.datetime = DEFAULT_NOW, run_dir: str | None = None
+) -> DataFrame:
+    run, load_id, warehouse = open_run(spark, source, "product-intake-stream", run_dir)
+    feed = read_stream(spark, stream_source_path(source, "product_feed"), "product_feed")
     out = stream_load(
         spark, feed, warehouse,
         lambda s, b, w, load, result, starts: [load_product_feed(s, b, w, load, result, now, starts[0])],
-        "product-stream", run, ("products",),
+        load_id, run, ("products",),
     )
     return out.select("seq", "id", "sku", "barcode", "reject_reason")
 
 
-def account_load_stream(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    run, warehouse = _setup(spark, data_dir, "account-load-stream")
-    feed = read_stream(spark, stream_source_path(data_dir, "account_feed"), "account_feed")
+def account_load_stream(
+    spark: SparkSession, source: str | Warehouse, now: dt.datetime = DEFAULT_NOW, run_dir: str | None = None
+) -> DataFrame:
+    run, load_id, warehouse = open_run(spark, source, "account-load-stream", run_dir)
+    feed = read_stream(spark, stream_source_path(source, "account_feed"), "account_feed")
     out = stream_load(
         spark, feed, warehouse,
         lambda s, b, w, load, result, starts: [load_account_feed(s, b, w, load, result, now, starts[0])],
-        "account-stream", run, ("users",),
+        load_id, run, ("users",),
     )
     return out.select("seq", "id", "username", "password", "role", "created_at", "reject_reason")
 
 
-def order_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    run, warehouse = _setup(spark, data_dir, "order-intake-stream")
-    feed = read_stream(spark, stream_source_path(data_dir, "order_requests"), "order_requests")
+def order_intake_stream(
+    spark: SparkSession, source: str | Warehouse, run_dir: str | None = None
+) -> DataFrame:
+    run, load_id, warehouse = open_run(spark, source, "order-intake-stream", run_dir)
+    feed = read_stream(spark, stream_source_path(source, "order_requests"), "order_requests")
     out = stream_load(
         spark, feed, warehouse,
         lambda s, b, w, load, result, starts: list(create_orders(s, b, w, load, result, starts)),
-        "order-stream", run, ("purchase_orders", "purchase_order_items"), outcome_subdir="outcome",
+        load_id, run, ("purchase_orders", "purchase_order_items"), outcome_subdir="outcome",
     )
     return out.select(
         "seq", "id", "po_number", "supplier_id", "order_date", "total_amount", "status", "priority",

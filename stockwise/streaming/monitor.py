@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from stockwise.functions import is_active
 from stockwise.operators.alerts import expiry_alerts, stamp_alerts
 from stockwise.schemas import ACTIVE_STATUS, DEFAULT_AS_OF, DEFAULT_NOW, RECENT_RECEIPTS, REORDER_MONTHS
-from stockwise.sources import Warehouse, new_run_dir, read_table, stream_source_path
+from stockwise.sources import Warehouse, open_run, read_table, stream_source_path
 from stockwise.streaming.common import (
     latest_per_key,
     read_batches,
@@ -120,6 +120,7 @@ def emit_low_stock_alerts(
     warehouse: Warehouse,
     out_dir: str,
     now: dt.datetime = DEFAULT_NOW,
+    label: str = "low-stock-stream",
 ) -> None:
     """Append one ``LOW_STOCK`` alert each time a catalog product becomes
     low while batches arrive. A grouped stateful operator keeps each
@@ -143,7 +144,7 @@ def emit_low_stock_alerts(
             ).alias("message"),
             F.lit("medium").alias("severity"),
         )
-        load_id = f"low-stock-stream-{batch_id}"
+        load_id = f"{label}-{batch_id}"
         existing = warehouse.read(spark, "alerts", exclude_load=load_id)
         warehouse.append(stamp_alerts(existing, alerts_rows, now, ["product_id"]), "alerts", load_id)
 
@@ -230,27 +231,31 @@ def keep_suggestions(
 # ------------------------------------------------------------------ jobs
 
 
-def low_stock_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "low-stock-monitor")
-    batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
-    return stream_low_stock(spark, batches, read_table(spark, data_dir, "products"), run)
+def low_stock_monitor_stream(
+    spark: SparkSession, source: str | Warehouse, run_dir: str | None = None
+) -> DataFrame:
+    run = open_run(spark, source, "low-stock-monitor", run_dir).folder
+    batches = read_stream(spark, stream_source_path(source, "inventory_batches"), "inventory_batches")
+    return stream_low_stock(spark, batches, read_table(spark, source, "products"), run)
 
 
-def alert_emission_stream(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def alert_emission_stream(
+    spark: SparkSession, source: str | Warehouse, now: dt.datetime = DEFAULT_NOW, run_dir: str | None = None
+) -> DataFrame:
     """Alerts appended while batches stream in, one per product each time
     it becomes low."""
-    run = new_run_dir(spark, "alert-emission")
-    warehouse = Warehouse(root=f"{run}/warehouse", base=data_dir)
-    batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
-    emit_low_stock_alerts(spark, batches, read_table(spark, data_dir, "products"), warehouse, run, now)
-    base_max = read_table(spark, data_dir, "alerts").agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-    return warehouse.read(spark, "alerts").crossJoin(base_max).where(F.col("id") > F.col("m")).drop("m")
+    run, load_id, warehouse = open_run(spark, source, "alert-emission", run_dir)
+    batches = read_stream(spark, stream_source_path(source, "inventory_batches"), "inventory_batches")
+    emit_low_stock_alerts(spark, batches, read_table(spark, source, "products"), warehouse, run, now, load_id)
+    return warehouse.read_loads(spark, "alerts", load_id)
 
 
-def reorder_suggestions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "reorder-stream")
-    batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
-    return keep_suggestions(spark, batches, read_table(spark, data_dir, "products"), run)
+def reorder_suggestions_stream(
+    spark: SparkSession, source: str | Warehouse, run_dir: str | None = None
+) -> DataFrame:
+    run = open_run(spark, source, "reorder-stream", run_dir).folder
+    batches = read_stream(spark, stream_source_path(source, "inventory_batches"), "inventory_batches")
+    return keep_suggestions(spark, batches, read_table(spark, source, "products"), run)
 
 
 def emit_expiry_alerts(
@@ -261,6 +266,7 @@ def emit_expiry_alerts(
     out_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     now: dt.datetime = DEFAULT_NOW,
+    label: str = "expiry-stream",
 ) -> None:
     """Append one ``EXPIRY`` alert per arriving batch that is expiring as of
     ``as_of``. Whether a batch expires depends on that batch alone, so the
@@ -268,7 +274,7 @@ def emit_expiry_alerts(
     largest stored alert id, in batch id order."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"expiry-stream-{batch_id}"
+        load_id = f"{label}-{batch_id}"
         existing = warehouse.read(spark, "alerts", exclude_load=load_id)
         rows = expiry_alerts(products, batch, as_of)
         warehouse.append(stamp_alerts(existing, rows, now, ["batch_id"]), "alerts", load_id)
@@ -278,14 +284,13 @@ def emit_expiry_alerts(
 
 def expiry_alert_stream(
     spark: SparkSession,
-    data_dir: str,
+    source: str | Warehouse,
     as_of: dt.date = DEFAULT_AS_OF,
     now: dt.datetime = DEFAULT_NOW,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Expiry alerts appended while batches stream in; returns the new alerts."""
-    run = new_run_dir(spark, "expiry-alert-stream")
-    warehouse = Warehouse(root=f"{run}/warehouse", base=data_dir)
-    batches = read_stream(spark, stream_source_path(data_dir, "inventory_batches"), "inventory_batches")
-    emit_expiry_alerts(spark, batches, read_table(spark, data_dir, "products"), warehouse, run, as_of, now)
-    base_max = read_table(spark, data_dir, "alerts").agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-    return warehouse.read(spark, "alerts").crossJoin(base_max).where(F.col("id") > F.col("m")).drop("m")
+    run, load_id, warehouse = open_run(spark, source, "expiry-alert-stream", run_dir)
+    batches = read_stream(spark, stream_source_path(source, "inventory_batches"), "inventory_batches")
+    emit_expiry_alerts(spark, batches, read_table(spark, source, "products"), warehouse, run, as_of, now, load_id)
+    return warehouse.read_loads(spark, "alerts", load_id)
