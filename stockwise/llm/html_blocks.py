@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|iframe|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # A drawing closed by its own tag holds nothing; the names of others end there (<title-bar> is no title).
+    r"""|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    r"|<(script|style|noscript|template|title|svg|iframe|textarea|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][\w:-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"|</?[a-z][^>]*>|<[!?][^>]*>",
     re.I | re.S,

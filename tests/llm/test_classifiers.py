@@ -112,6 +112,19 @@ def test_slopes_of_the_block_labeller():
         assert abs((above - below) / 2e-2 - slope[at]) < 1e-3
 
 
+def test_only_whole_element_names_hide_text():
+    """Pages made up for the test."""
+    names = ["svg-icon", "title-bar", "select-box", "style-guide", "template:part", "script.x"]
+    for name in names:
+        for page in (f"<p>Before</p><{name} a='1'>inside</{name}><p>After</p>", f"<p>Before</p><{name}/>inside<p>After</p>"):
+            assert [b.text for b in blocks(page)] == ["Before", "inside", "After"], page
+    for drawing in ("<svg/>", "<svg />", "<svg class='a > b' width=\"5\"/>", "<SVG\nid=x />", "<svg><path d='M0'/>no</svg>", "<svg a='/'>no</svg>"):
+        page = f"<p>Before {drawing}it</p><p>After</p><svg><g/>no</svg><p>End</p>"
+        assert [b.text for b in blocks(page)] == ["Before it", "After", "End"], page
+    hidden = "<script/>no</script><title>no</title><select\nid=a>no</select><style>no</style>"
+    assert [b.text for b in blocks(f"<p>Before</p>{hidden}<p>After</p>")] == ["Before", "After"]
+
+
 def test_page_texts(spark):
     """Pages made up for the test."""
     model = train()
