@@ -4,9 +4,11 @@ Method: equal vectors are merged, the others divided into shards, and each
 shard gets a hierarchical navigable small-world graph. Every vector searches
 every shard (each pair of shards meets once). A search whose whole beam is
 similar may have missed more, so such vectors are compared with the full
-shard; an audit compares random and linked vectors with the full shard too,
-and the beam is doubled until enough links are found. Candidates are verified
-by their cosine in double precision and joined into connected components.
+shard. How wide the beam must be is measured: slightly changed copies of a
+graph's own vectors have to find their originals, and linked vectors their
+links, which a comparison with the full shard tells; the beam is doubled until
+enough do. Candidates are verified by their cosine in double precision and
+joined into connected components.
 
 Shards have a bounded size, so a task's memory does not grow with the data.
 
@@ -37,9 +39,11 @@ SIMILARITY = 0.95
 SHARD_SIZE = 50_000
 SHARDS = 8
 BEAM = 16
-#: The share of links that the audit asks for, and vectors audited per search.
+#: The share of links that the audits ask for, linked vectors audited per pair
+#: of shards, and changed copies per graph.
 RECALL = 0.98
 AUDITED = 64
+COPIES = 512
 _BLOCK = 512
 #: How far a cosine of single-precision unit vectors may be off.
 _SLACK = 1e-4
@@ -50,12 +54,18 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
-def _index_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    vectors = _unit(np.stack(rows["vector"].to_numpy()).astype(np.float64))
-    graph = GraphIndex(vectors)
-    graph.vectors = None  # stored once, in double precision
-    nodes = pickle.dumps((rows["first"].to_numpy(), rows["copies"].to_numpy(), vectors))
-    return pd.DataFrame({"size": [rows["size"].iloc[0]], "shard": [rows["shard"].iloc[0]], "nodes": [nodes], "graph": [pickle.dumps(graph)]})
+def _index_shards(similarity: float):
+    def index(rows: pd.DataFrame) -> pd.DataFrame:
+        vectors = _unit(np.stack(rows["vector"].to_numpy()).astype(np.float64))
+        graph = GraphIndex(vectors)
+        beam = _beam_for_copies(vectors, graph, similarity)
+        graph.vectors = None  # stored once, in double precision
+        nodes = pickle.dumps((rows["first"].to_numpy(), rows["copies"].to_numpy(), vectors))
+        return pd.DataFrame(
+            {"size": [rows["size"].iloc[0]], "shard": [rows["shard"].iloc[0]], "nodes": [nodes], "graph": [pickle.dumps((graph, beam))]}
+        )
+
+    return index
 
 
 def _scan(queries: np.ndarray, vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +73,10 @@ def _scan(queries: np.ndarray, vectors: np.ndarray, least: float) -> tuple[np.nd
 
 
 def _links(queries: np.ndarray, graph: GraphIndex, beam: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a query and a vector of the graph that look similar."""
+    """Pairs of a query and a vector of the graph that look similar. A beam as
+    wide as the shard means comparing with all of it."""
+    if beam >= len(graph.vectors):
+        return _scan(queries, graph.vectors, least)
     found, score = graph.search(queries, beam)
     near = (score >= least) & (found >= 0)
     full = near.all(axis=1)
@@ -73,17 +86,42 @@ def _links(queries: np.ndarray, graph: GraphIndex, beam: int, least: float) -> t
     return np.concatenate([a, rest[more]]), np.concatenate([found[a, k], other])
 
 
-def _beam(queries: np.ndarray, graph: GraphIndex, least: float) -> int:
-    """The narrowest beam (doubling from ``BEAM``) that passes the audit; one
-    as wide as the shard means comparing with all of it."""
+def _changed(vectors: np.ndarray, similarity: float, draw: np.random.Generator) -> np.ndarray:
+    """A copy of each unit vector, turned in a random direction until it is
+    only just similar."""
+    cosine = min(1.0, similarity + 1e-3)
+    aside = draw.standard_normal(vectors.shape)
+    aside -= np.einsum("ij,ij->i", aside, vectors)[:, None] * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)  # one dimension has no aside
+    return _unit(cosine * vectors + np.sqrt(1 - cosine**2) * aside)
+
+
+def _beam_for_copies(vectors: np.ndarray, graph: GraphIndex, similarity: float) -> int:
+    """The narrowest beam (doubling from ``BEAM``) with which enough changed
+    copies of the graph's vectors find their originals."""
     draw = np.random.default_rng(7)
-    audited = queries[draw.permutation(len(queries))[: 8 * AUDITED]]
-    a, b = _scan(audited, graph.vectors, least)
-    linked = np.unique(a)[:AUDITED]
-    truth = np.isin(a, linked).sum()
+    originals = draw.permutation(len(vectors))[:COPIES]
+    copies = _changed(vectors[originals], similarity, draw).astype(np.float32)
     beam = BEAM
+    while beam < len(vectors):
+        a, b = _links(copies, graph, beam, similarity - _SLACK)
+        if (originals[a] == b).sum() >= RECALL * len(originals):
+            break
+        beam *= 2
+    return beam
+
+
+def _beam_for_links(queries: np.ndarray, graph: GraphIndex, beam: int, least: float, within: bool) -> int:
+    """The narrowest beam (doubling from ``beam``) with which linked vectors
+    among ``queries`` find enough of their links. ``within`` a shard, a
+    vector's match with itself is none."""
+    drawn = np.random.default_rng(7).permutation(len(queries))[: 8 * AUDITED]
+    links = lambda of, a, b: of[a[of[a] != b]] if within else of[a]
+    ends = links(drawn, *_scan(queries[drawn], graph.vectors, least))
+    linked = np.unique(ends)[:AUDITED]
+    truth = np.isin(ends, linked).sum()
     while truth and beam < len(graph.vectors):
-        if len(_links(audited[linked], graph, beam, least)[0]) >= RECALL * truth:
+        if len(links(linked, *_links(queries[linked], graph, beam, least))) >= RECALL * truth:
             break
         beam *= 2
     return beam
@@ -115,14 +153,14 @@ def _search_shards(similarity: float):
             for row in batch.itertuples():
                 ids, copies, queries = pickle.loads(row.nodes)
                 other_ids, other_copies, vectors = pickle.loads(row.other_nodes)
-                graph = pickle.loads(row.graph)
+                graph, beam = pickle.loads(row.graph)
                 graph.vectors = vectors.astype(np.float32)
                 single = queries.astype(np.float32)
-                beam = _beam(single, graph, least)
+                within = row.shard == row.other
+                beam = _beam_for_links(single, graph, beam, least, within)
                 for at in range(0, len(ids), _BLOCK):
                     a, b = _links(single[at : at + _BLOCK], graph, beam, least)
                     a = a + at
-                    within = row.shard == row.other
                     if within:
                         a, b = a[a != b], b[a != b]
                     cosine = np.empty(len(a))
@@ -150,7 +188,7 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shards = max(SHARDS, ceil(classes.count() / SHARD_SIZE))
     sharded = classes.withColumn("shard", F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int"))
     graphs = cut_lineage(
-        sharded.groupBy("size", "shard").applyInPandas(_index_shard, "size int, shard int, nodes binary, graph binary")
+        sharded.groupBy("size", "shard").applyInPandas(_index_shards(similarity), "size int, shard int, nodes binary, graph binary")
     )
     # Each pair of shards once: shard by shard, not vector by vector.
     queries = graphs.select("size", "shard", "nodes", F.explode(F.sequence("shard", F.lit(shards - 1))).alias("other"))
