@@ -65,18 +65,19 @@ def _fingerprint(text: bytes | None, shingle: int) -> int:
     return int(np.packbits(over_half, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits in a long) of every document."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``ids`` (as longs) and ``fingerprint`` (64 bits in a long) of every document."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_fingerprint(t.as_py(), shingle) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fingerprint"]
+                [*(batch.column(i) for i in ids), pa.array(found, pa.int64())], [*ids, "fingerprint"]
             )
 
     text = F.col("text").cast("string").cast("binary").alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(digest, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{i} long" for i in [*ids, "fingerprint"])
+    return docs.select(*(F.col(i).cast("long") for i in ids), text).mapInArrow(digest, schema)
 
 
 def _bits_of(sample: np.ndarray) -> np.ndarray:
@@ -228,9 +229,16 @@ def group_near_duplicates(
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the
-    smallest id stays, with all its columns. Of rows with equal ids and of
-    rows without an id all stay."""
-    groups = group_near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == F.col("__copy"), "left_anti")
+    """``docs`` without near-duplicates: of each group exactly one row stays,
+    with all its columns. It is the one with the smallest id; rows without an
+    id come last, and of equal ids the first row stays."""
+    # Stored, so that a row has the same number whenever it is read.
+    rows = cut_lineage(docs.withColumn("__row", F.monotonically_increasing_id()))
+    prints = fingerprints(rows, ids=("doc_id", "__row"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    classes = cut_lineage(prints.groupBy("fingerprint").agg(F.min(rank).alias("best")))
+    links = link_fingerprints(classes.select(F.col("fingerprint").alias("first"), "fingerprint"))
+    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
+    group = F.coalesce("component", "fingerprint").alias("group")
+    best = classes.join(groups, "fingerprint", "left").groupBy(group).agg(F.min("best").alias("best"))
+    return rows.join(best.select("best.__row"), "__row", "left_semi").drop("__row")

@@ -3,14 +3,15 @@
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
-from stockwise.llm import simhash
+from stockwise.llm import embedding_dedup, simhash
 from stockwise.llm.components import connected_components
 from stockwise.llm.embedding_dedup import link_vectors
 from stockwise.llm.substring import remove_repeated_passages, repeated_passages
-from tests.llm.cases import SCHEMA, rows
+from tests.llm.cases import SCHEMA, passage, rows
 
 
 def roots(nodes, linked):
@@ -50,7 +51,19 @@ def test_simhash_groups(spark, monkeypatch, busy):
     assert found == {i: (f"{p:016x}", expected[i]) for i, p in prints.items()}
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(expected.values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Rows made up for the test: delivered twice, without an id, or both."""
+    named, unnamed, alone = passage(21, 60), passage(22, 60), passage(23, 60)
+    data = [(None, named, "a"), (7, named, "b"), (7, named, "b"), (3, named, "c"), (3, named, "d"), (9, alone, "e")]
+    data += [(None, unnamed, "f"), (None, unnamed, "f"), (None, None, "g"), (None, "", "g")]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string").coalesce(1)
+    kept = simhash.keep_one_of_each_group(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(3, named, "c"), (9, alone, "e"), (None, unnamed, "f"), (None, None, "g")], key=str
+    )
 
 
 def test_layouts_miss_no_pair():
@@ -87,6 +100,33 @@ def test_repeated_passages(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+class NarrowGraph:
+    """Finds only what equals the query, unless the beam is wide."""
+
+    def __init__(self, vectors):
+        self.vectors = np.asarray(vectors, np.float32)
+
+    def search(self, queries, beam):
+        score = queries @ self.vectors.T
+        score[score < (0.999 if beam < 64 else -1)] = -2
+        best = np.argsort(-score, axis=1)[:, :beam]
+        score = np.take_along_axis(score, best, 1)
+        return np.where(score > -2, best, -1), score
+
+
+@pytest.mark.parametrize("pairs", [1, 60])
+def test_sparse_links_widen_the_beam(monkeypatch, pairs):
+    monkeypatch.setattr(embedding_dedup, "GraphIndex", NarrowGraph)
+    draw = np.random.default_rng(6)
+    vectors = draw.standard_normal((900, 64))
+    vectors[:pairs] = vectors[900 - pairs :] + 0.1 * draw.standard_normal((pairs, 64))
+    rows = pd.DataFrame({"first": range(900), "copies": 1, "vector": list(vectors), "size": 64, "shard": 0})
+    shard = embedding_dedup._index_shards(0.95)(rows)
+    meeting = shard.assign(other=0, other_nodes=shard["nodes"])
+    found = pd.concat(embedding_dedup._search_shards(0.95)(iter([meeting])))
+    assert set(found["first"]) == {*range(pairs), *range(900 - pairs, 900)}
+
+
 def test_linked_vectors(spark):
     draw = np.random.default_rng(5)
     centre = draw.standard_normal(16)
