@@ -3,11 +3,11 @@
 A word goes if it lies in a window of ``WINDOW`` words whose exact sequence
 also starts in a document with a smaller id.
 
-Method: relative Lempel-Ziv parsing against an index of reference blocks.
+Method: matching blocks, then windows, against an index of reference blocks.
 Texts are cut into blocks at content-defined anchors (the smallest hash among
 a window's ten-word sequences), so equal passages are cut alike wherever they
-stand. A document is parsed greedily into factors, each a whole block that an
-earlier document has; every window inside such a factor is a repeat. Where a
+stand. A block that an earlier document has as a whole is a factor, and every
+window inside it is a repeat; factors are not extended any further. Where a
 repeated passage starts or ends, the block around its anchor differs between
 documents: only at those factor boundaries are single windows compared. An
 anchor that just one document has ends the search for its block at once.
