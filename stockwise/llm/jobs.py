@@ -17,7 +17,9 @@ from stockwise.llm.html_text import extract_text
 from stockwise.llm.language import identify_languages
 from stockwise.llm.mixing import mix_sources
 from stockwise.llm.packing import pack_documents
+from stockwise.llm.phrases import mine_phrases
 from stockwise.llm.quality import describe_documents
+from stockwise.llm.quality_model import rate_documents
 from stockwise.llm.records import token_record_index
 from stockwise.llm.simhash import group_near_duplicates
 from stockwise.llm.substring import repeated_passages
@@ -84,3 +86,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and component at a cosine of 0.95 or more."""
     return link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality, with a fifth held out from training."""
+    return rate_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ["n_chars"])
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases that occur together more than their parts do."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
