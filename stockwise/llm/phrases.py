@@ -45,7 +45,7 @@ PART_PERCENT = 80
 UNKNOWN = "und"
 
 #: Bytes of text in a shard and, about, in the shards' share of a range.
-_SHARD = 12_000_000
+_SHARD = 6_000_000
 #: Texts that the ranges are chosen on, and word sequences taken from a shard of them.
 _SAMPLE_ROWS, _SAMPLE_PATHS = 2_000, 2_000
 _BREAK = "\n"
@@ -64,7 +64,7 @@ def _sequences(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]
     langs = batch.column("lang").dictionary_encode()
     every = pa.concat_arrays([words.dictionary, langs.dictionary, pa.array(["", _BREAK])]).dictionary_encode()
     order = pc.sort_indices(every.dictionary).to_numpy()
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order))
     code = rank[every.indices.to_numpy()]
     alphabet, empty, stop = every.dictionary.take(pa.array(order)), code[-2], code[-1]
@@ -73,7 +73,7 @@ def _sequences(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]
     piece = np.cumsum((word == stop) | (np.diff(row, prepend=0) != 0))
     real = (word != stop) & (word != empty)
     word, row, piece = word[real], row[real], piece[real]
-    paths = np.full((len(word), DEPTH), empty)
+    paths = np.full((len(word), DEPTH), empty, np.int32)
     paths[:, 0] = code[len(words.dictionary) + langs.indices.to_numpy()][row]
     for k in range(DEPTH - 1):
         ahead = piece[k:] == piece[: len(piece) - k]

@@ -22,7 +22,7 @@ def sum_equal(paths: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     pairs = [paths[:, k].astype(np.int64) << 32 | paths[:, k + 1] for k in range(1, DEPTH, 2)]
     order = np.lexsort((*reversed(pairs), paths[:, 0]))
     paths, weights = paths[order], weights[order]
-    first = np.flatnonzero(np.append(True, (np.diff(paths, axis=0) != 0).any(axis=1))[: len(paths)])
+    *_, first = beginnings(paths)
     return paths[first], np.add.reduceat(weights, first) if len(first) else weights
 
 
@@ -31,7 +31,7 @@ def beginnings(paths: np.ndarray) -> Iterable[np.ndarray]:
     that length starts."""
     new = np.arange(len(paths)) == 0
     for column in paths.T:
-        new = new | np.append(True, np.diff(column) != 0)[: len(new)]
+        new[1:] |= column[1:] != column[:-1]
         yield np.flatnonzero(new)
 
 

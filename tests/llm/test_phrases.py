@@ -50,7 +50,7 @@ def made_up(seed, n):
     return ["".join(draw.choice(words) + draw.choice(joints) for _ in range(draw.randint(0, 80))) for _ in range(n)]
 
 
-@pytest.mark.parametrize("shard", [12_000_000, 2_000])
+@pytest.mark.parametrize("shard", [6_000_000, 2_000])
 def test_phrases_match_a_direct_count(spark, monkeypatch, shard):
     """Small shards make many ranges, whose bounds fall inside phrases."""
     monkeypatch.setattr(phrases, "_SHARD", shard)
