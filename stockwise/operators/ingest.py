@@ -177,7 +177,7 @@ def conform_batch_feed(feed: DataFrame, now: dt.datetime | None = None) -> DataF
 # -------------------------------------------------------------- the loads
 
 
-def _decide(
+def decide_rows(
     feed: DataFrame,
     rules: Column,
     keys: list[str],
@@ -194,7 +194,7 @@ def _decide(
     )
 
 
-def _number(decided: DataFrame, stored: DataFrame, start: int | None = None) -> DataFrame:
+def number_accepted(decided: DataFrame, stored: DataFrame, start: int | None = None) -> DataFrame:
     """``(seq, id)`` for accepted rows: ``start`` (by default the largest
     stored id plus one) plus their rank by seq."""
     accepted = decided.where(F.col("reject_reason").isNull()).select("seq")
@@ -205,14 +205,14 @@ def product_outcome(existing: DataFrame, feed: DataFrame, start: int | None = No
     """``(seq, id, sku, barcode, reject_reason)`` per product feed row:
     form rules, then SKU and barcode first-wins, ids after the stored ones."""
     feed = complete_feed(feed, "product_feed")
-    decided = _decide(
+    decided = decide_rows(
         feed,
         product_rules(),
         ["sku", "barcode"],
         ["duplicate_sku", "duplicate_barcode"],
         existing.select("sku", "barcode"),
     )
-    ids = _number(decided, existing, start)
+    ids = number_accepted(decided, existing, start)
     return (
         feed.select("seq", "sku", "barcode")
         .join(decided, "seq")
@@ -243,11 +243,11 @@ def batch_outcome(existing: DataFrame, feed: DataFrame, start: int | None = None
     feed row: receipt rules, then batch number first-wins; the parsed
     expiry date is kept for accepted rows only."""
     feed = complete_feed(feed, "batch_feed")
-    decided = _decide(
+    decided = decide_rows(
         feed, batch_rules(), ["batch_number"], ["duplicate_batch_number"],
         existing.select("batch_number"),
     )
-    ids = _number(decided, existing, start)
+    ids = number_accepted(decided, existing, start)
     return (
         feed.select("seq", "batch_number", strict_date("expiry_date").alias("expiry_date"))
         .join(decided, "seq")
@@ -293,7 +293,7 @@ def supplier_outcome(existing: DataFrame, feed: DataFrame, start: int | None = N
     """``(seq, id, name, reject_reason)`` per supplier feed row; repeated
     names are allowed."""
     decided = feed.select("seq", supplier_rules().alias("reject_reason"))
-    ids = _number(decided, existing, start)
+    ids = number_accepted(decided, existing, start)
     return (
         feed.select("seq", "name")
         .join(decided, "seq")
@@ -322,10 +322,10 @@ def account_outcome(
     missing); id, password and created_at are NULL when rejected, so the
     plain secret never leaves this function."""
     feed = complete_feed(feed, "account_feed")
-    decided = _decide(
+    decided = decide_rows(
         feed, account_rules(), ["username"], ["duplicate_username"], existing.select("username")
     )
-    ids = _number(decided, existing, start)
+    ids = number_accepted(decided, existing, start)
     accepted_row = F.col("reject_reason").isNull()
     return (
         feed.join(decided, "seq")

@@ -86,9 +86,10 @@ def order_total(items: str | Column = "items") -> Column:
 
 
 def po_number(requested_at: Column, order_id: Column) -> Column:
-    return F.concat(
-        F.lit("PO-"), F.date_format(requested_at, "yyyyMMdd-HHmmss"), F.lit("-"), order_id.cast("string")
-    )
+    """The request time is written as its clock reads; ``date_format`` would
+    move it where the session's time zone skips an hour."""
+    clock = F.translate(F.substring(requested_at.cast("string"), 1, 19), " -:", "-")
+    return F.concat(F.lit("PO-"), clock, F.lit("-"), order_id.cast("string"))
 
 
 def _headers(numbered: DataFrame) -> DataFrame:
@@ -129,12 +130,20 @@ def build_po_lines(requests: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def order_outcome(requests: DataFrame, orders: DataFrame, start: int | None = None) -> DataFrame:
+def order_outcome(
+    requests: DataFrame, orders: DataFrame, start: int | None = None, known_supplier: bool = False
+) -> DataFrame:
     """One row per request ``(seq, id, po_number, supplier_id, order_date,
     total_amount, status, priority, reject_reason)``: the order-form rules,
     then ids after the largest stored order id in seq order. All but seq,
-    supplier_id and reject_reason are NULL when rejected."""
-    checked = requests.withColumn("reject_reason", order_rules())
+    supplier_id and reject_reason are NULL when rejected.
+
+    ``known_supplier`` also rejects requests without a supplier id.
+    """
+    rules = order_rules()
+    if known_supplier:
+        rules = F.coalesce(rules, first_reason((F.col("supplier_id").isNull(), "unknown_supplier")))
+    checked = requests.withColumn("reject_reason", rules)
     accepted = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
     numbered = assign_ids(accepted, ["seq"], start_after_max(orders) if start is None else start)
     headers = _headers(numbered).drop("supplier_id")
@@ -235,6 +244,36 @@ def po_total_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
     ).where(F.col("total_amount").isNull() | (F.col("total_amount") != F.col("lines_total")))
 
 
+def supplier_delivery_performance(orders: DataFrame, items: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier with a delivered order (one that has an ``actual_delivery``):
+    how many were delivered and how many of them late, the mean days from order
+    to delivery beside the promised ones, and the units ordered and received.
+
+    Lines are summed per order first, so an order counts once however many it
+    has, and a supplier of very many orders is summed before any shuffle by
+    supplier. Orders of unknown suppliers are left out.
+    """
+    lines = items.groupBy(F.col("po_id").alias("id")).agg(
+        F.sum("quantity_ordered").alias("ordered"), F.sum("quantity_received").alias("received")
+    )
+    delivered = orders.where("actual_delivery IS NOT NULL AND supplier_id IS NOT NULL").select(
+        "id", "supplier_id", "order_date", "expected_delivery", "actual_delivery"
+    )
+    total = lambda units: F.coalesce(F.sum(units), F.lit(0)).cast("bigint")
+    per_supplier = delivered.join(lines, "id", "left").groupBy("supplier_id").agg(
+        F.count("*").alias("delivered_orders"),
+        F.count_if(F.col("actual_delivery") > F.col("expected_delivery")).alias("late_orders"),
+        F.avg(F.datediff("actual_delivery", "order_date")).alias("mean_lead_days"),
+        total("ordered").alias("units_ordered"),
+        total("received").alias("units_received"),
+    )
+    directory = suppliers.select(F.col("id").alias("supplier_id"), "name", F.col("lead_time_days").alias("promised_lead_days"))
+    return per_supplier.join(directory, "supplier_id").select(
+        "supplier_id", "name", "delivered_orders", "late_orders", "mean_lead_days", "promised_lead_days",
+        "units_ordered", "units_received",
+    )
+
+
 OPEN_STATUSES = ("pending", "approved", "shipped")
 
 

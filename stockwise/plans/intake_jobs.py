@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwise.operators import ingest
+from stockwise.operators import deliveries, ingest
 from stockwise.schemas import DEFAULT_NOW
 from stockwise.sources import Warehouse, open_run, read_feed, read_table
 from stockwise.sources.store import save_result
@@ -82,6 +82,28 @@ def account_load(
     return load_account_feed(spark, feed, run.warehouse, run.load_id, f"{run.folder}/outcome", now)
 
 
+def book_delivery_notes(
+    spark: SparkSession,
+    notes: DataFrame,
+    source: str | Warehouse,
+    now: dt.datetime = DEFAULT_NOW,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Book delivery note lines into stock, creating the products that no SKU
+    resolves to; returns what became of each line.
+
+    Products are appended before batches, so a visible batch has its product.
+    """
+    run = open_run(spark, source, "delivery-notes", run_dir)
+    products, batches = (
+        run.warehouse.read(spark, table, exclude_load=run.load_id) for table in ("products", "inventory_batches")
+    )
+    outcome = save_result(deliveries.delivery_note_outcome(products, batches, notes), f"{run.folder}/outcome")
+    run.warehouse.append(deliveries.noted_products(notes, outcome, now), "products", run.load_id)
+    run.warehouse.append(deliveries.noted_batches(notes, outcome, now), "inventory_batches", run.load_id)
+    return outcome
+
+
 def conform_batch_feed(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     return ingest.conform_batch_feed(read_feed(spark, source, "batch_feed"))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.operators import forecast, reorder, stock
+from stockwise.operators import expiry_loss, forecast, reorder, stock
 from stockwise.plans.alert_jobs import run_low_stock_check
 from stockwise.schemas import DEFAULT_AS_OF, DEFAULT_NOW
 from stockwise.sources import Warehouse, open_run, read_table
@@ -42,6 +42,12 @@ def receipt_forecast(spark: SparkSession, source: str | Warehouse, as_of: dt.dat
     )
 
 
+def expiry_loss_forecast(spark: SparkSession, source: str | Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return expiry_loss.expiry_loss_forecast(
+        read_table(spark, source, "products"), read_table(spark, source, "inventory_batches"), as_of
+    )
+
+
 def approx_inventory_kpis(spark: SparkSession, source: str | Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return forecast.approx_inventory_kpis(
         read_table(spark, source, "products"), read_table(spark, source, "inventory_batches"), as_of
