@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwise.llm.tokens import encoder, read_vocabulary, slices
+from stockwise.llm.tokens import encoder, read_vocabulary, returning_memory, slices
 from stockwise.sources.store import cut_lineage
 
 CAPACITY = 2048
@@ -131,6 +131,7 @@ def token_pieces(
     """Every document's ids with ``end_id`` after them, cut into pieces: one
     row per piece, numbered (``nth``) among its task's pieces of that length."""
 
+    @returning_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
         task = TaskContext.get().partitionId()

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwise.llm.tokens import slices
+from stockwise.llm.tokens import returning_memory, slices
 from stockwise.llm.transducers import DEPTH, Transducer, beginnings, sum_equal
 from stockwise.operators.joins import lookup_join
 from stockwise.sources.store import cut_lineage
@@ -98,6 +98,7 @@ def _choose_ranges(rows: DataFrame) -> list[tuple[str, ...]]:
     total = rows.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
     ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total["bytes"] or 0) // _SHARD)
 
+    @returning_memory
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", _SHARD)):
             alphabet, paths, _ = _sequences(batch)
@@ -119,6 +120,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     rows = docs.select(lang, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     bounds = _choose_ranges(rows)
 
+    @returning_memory
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", _SHARD)):
             alphabet, paths, counts = _sequences(batch)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwise.llm.crc32c import crc32c_words, masked
-from stockwise.llm.tokens import encoder, read_vocabulary, slices
+from stockwise.llm.tokens import encoder, read_vocabulary, returning_memory, slices
 from stockwise.sources.store import new_run_dir
 
 _NO_ID = -(2**63)
@@ -76,6 +76,7 @@ def write_records(
     vocabulary = read_vocabulary(tokenizer_path)
     data = f"{folder.rstrip('/')}/data"
 
+    @returning_memory
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -166,6 +167,7 @@ def read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = index.select("file", "file_number").distinct().repartition(parts, "file_number")
 
+    @returning_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open_folder(data)
         for batch in batches:

@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.components import connected_components
+from stockwise.llm.tokens import returning_memory
 from stockwise.operators.joins import lookup_join
 from stockwise.sources.store import cut_lineage
 
@@ -68,6 +69,7 @@ def _fingerprint(text: bytes | None, shingle: int) -> int:
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``ids`` (as longs) and ``fingerprint`` (64 bits in a long) of every document."""
 
+    @returning_memory
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_fingerprint(t.as_py(), shingle) for t in batch.column("text")]

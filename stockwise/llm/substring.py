@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.llm.tokens import slices
+from stockwise.llm.tokens import returning_memory, slices
 from stockwise.operators.joins import lookup_join
 from stockwise.sources.store import cut_lineage
 
@@ -46,7 +46,9 @@ _BLOCK = "doc_id long, row int, anchor long, block long, start int, windows int"
 _WINDOW_ROW = "doc_id long, row int, anchor long, content long, start int"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_PLACE = np.uint64((1 << 24) - 1)
+#: Words of a text searched at a time; their places take the low bits of a hash.
+STRETCH = 1 << 24
+_PLACE = np.uint64(STRETCH - 1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -83,27 +85,35 @@ class _Windows:
         """Hashes of the word sequences from ``start`` up to ``end``."""
         return _mix((self._sums[end] - self._sums[start]) * self._back[start])
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where windows start, and where each one's anchor does."""
-        n = len(self.text)
-        if n < WINDOW:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        places = np.arange(n - ANCHOR + 1)
-        least = (self.of(places, places + ANCHOR) & ~_PLACE) | places.astype(np.uint64)
+    def _anchors(self, first: int, end: int) -> np.ndarray:
+        """Where the anchor of each window of the words from ``first`` up to ``end`` starts."""
+        places = np.arange(first, end - ANCHOR + 1)
+        least = (self.of(places, places + ANCHOR) & ~_PLACE) | (places - first).astype(np.uint64)
         wide, width = WINDOW - ANCHOR + 1, 1
         while 2 * width <= wide:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
         if width < wide:
             least = np.minimum(least[: width - wide], least[wide - width :])
+        return (least & _PLACE).astype(np.int64) + first
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where windows start, and where each one's anchor does."""
+        n = len(self.text)
+        if n < WINDOW:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Stretches overlap by a window less a word, so every window lies in one.
+        stretches = range(0, n - WINDOW + 1, STRETCH - WINDOW + 1)
+        found = np.concatenate([self._anchors(first, min(first + STRETCH, n)) for first in stretches])
         starts = np.flatnonzero(self.text[: n - WINDOW + 1] == self.text[WINDOW - 1 :])
-        return starts, (least[starts] & _PLACE).astype(np.int64)
+        return starts, found[starts]
 
 
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
+@returning_memory
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The blocks of every text: runs of windows with one anchor."""
     for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -130,6 +140,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@returning_memory
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of the blocks listed in ``open`` (start and number)."""
     for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -207,6 +218,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """What removal does to each document: ``n_words``, ``n_removed`` and the
     SHA-256 of the words kept, joined by single blanks (``kept_sha256``)."""
 
+    @returning_memory
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             total, removed, digests = [], [], []

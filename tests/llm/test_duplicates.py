@@ -4,10 +4,11 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 
-from stockwise.llm import embedding_dedup, simhash
+from stockwise.llm import embedding_dedup, simhash, substring
 from stockwise.llm.components import connected_components
 from stockwise.llm.embedding_dedup import link_vectors
 from stockwise.llm.substring import remove_repeated_passages, repeated_passages
@@ -100,6 +101,15 @@ def test_repeated_passages(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_long_texts_are_searched_in_stretches(monkeypatch):
+    windows = substring._Windows(pa.array([passage(41, 2_000), None, passage(42, 30), passage(43, 700)]))
+    starts, anchors = windows.anchors()
+    assert len(starts) == 2_000 + 700 - 2 * 49
+    for stretch in (50, 120, 2_691):
+        monkeypatch.setattr(substring, "STRETCH", stretch)
+        assert all(map(np.array_equal, windows.anchors(), (starts, anchors)))
+
+
 class NarrowGraph:
     """Finds only what equals the query, unless the beam is wide."""
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from stockwise.llm import tokens
 from stockwise.llm.crc32c import crc32c_words
 from stockwise.llm.packing import pack_documents, plan_packing
 from stockwise.llm.records import iter_records, read_index, token_record_index
@@ -21,17 +22,21 @@ WORD, BYTE = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("word_bpe_4
 
 def plain(path, texts):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("path", [WORD, BYTE])
-def test_ids_equal_those_of_whole_texts(path):
+def test_ids_equal_those_of_whole_texts(monkeypatch, path):
     draw = random.Random(1)
     pieces = ["a", "It's", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x01", "é", "́", "Σ", "12", "<|endoftext|>", ".", "中", "😀", "'s"]
     texts = [None, "", *("".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(3000))]
+    expected = plain(path, texts)
     ids, ends = encoder(read_vocabulary(path)).encode(pa.array(texts))
-    assert [x.tolist() for x in np.split(ids, ends[:-1])] == plain(path, texts)
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == expected
+    monkeypatch.setattr(tokens, "CACHE_ENTRIES", 50)  # words are forgotten between slices
+    for start in range(0, len(texts), 500):
+        ids, ends = encoder(read_vocabulary(path)).encode(pa.array(texts[start : start + 500], pa.string()))
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == expected[start : start + 500]
 
 
 def test_packing_plan_places_everything_without_gaps():
