@@ -147,7 +147,11 @@ def inventory_kpis(
     the catalog so that orphan batches still count in value and expiry and
     catalog products without batches still count as products.
     """
-    figures = per_product_figures(batches, as_of, days)
+    return summed_kpis(products, per_product_figures(batches, as_of, days))
+
+
+def summed_kpis(products: DataFrame, figures: DataFrame) -> DataFrame:
+    """The dashboard figures from those of each product id."""
     catalog = products.select(F.col("id").alias("pid"), "reorder_level")
     joined = figures.join(catalog, figures["product_id"] == catalog["pid"], "full_outer")
     low = (

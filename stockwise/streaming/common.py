@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.schemas import schema_of
-from stockwise.sources.store import ATTEMPT, complete_attempts, write_once
+from stockwise.sources.store import complete_attempts, write_once
 
 BATCH_COLUMN = "batch_id"
 
@@ -42,26 +43,6 @@ def _batch_of(unit: str) -> int:
     return int(unit.rsplit(f"{BATCH_COLUMN}=", 1)[1].split("/", 1)[0])
 
 
-def read_batches(
-    spark: SparkSession, root: str, schema: str, before: int | None = None
-) -> DataFrame | None:
-    """All micro-batch outputs under ``root`` (those before a batch id when
-    given), with their ``batch_id``; None when nothing was written yet."""
-    paths = [
-        path
-        for unit, path in complete_attempts(spark, root).items()
-        if before is None or _batch_of(unit) < before
-    ]
-    if not paths:
-        return None
-    return (
-        spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, {ATTEMPT} string")
-        .option("basePath", root)
-        .parquet(*sorted(paths))
-        .drop(ATTEMPT)
-    )
-
-
 def latest_per_key(history: DataFrame, key: str) -> DataFrame:
     """For each key, the row written by the highest batch id.
 
@@ -105,9 +86,46 @@ def read_batch(spark: SparkSession, root: str, schema: str, batch_id: int) -> Da
     return spark.read.schema(schema).parquet(next(iter(done.values())))
 
 
-def last_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
-    """The snapshot of the last micro-batch that ran, or None."""
-    batches = [_batch_of(unit) for unit in complete_attempts(spark, root)]
-    if not batches:
-        return None
-    return read_batch(spark, root, schema, max(batches))
+class ChangeLog(NamedTuple):
+    """A table that triggers keep current: each stores the rows it changes, and
+    every ``TOGETHER`` triggers the latest row of each key is stored once more
+    with all others. So reading the table never goes back over more triggers
+    than that, however long the stream has run.
+
+    Rows are stored once per trigger. A trigger that runs again after a restart
+    sees the table as it was before it, and changes nothing that it has stored.
+    """
+
+    root: str
+    schema: str
+    key: str
+
+    TOGETHER = 20
+
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Each key's latest row, by default after the last trigger, else before
+        trigger ``before``."""
+        if before is None:
+            done = [_batch_of(unit) for unit in complete_attempts(spark, f"{self.root}/changes")]
+            before = max(done, default=-1) + 1
+        return self._merge(spark, before // self.TOGETHER, before)
+
+    def _merge(self, spark: SparkSession, whole: int, before: int) -> DataFrame:
+        """The ``whole``-th full copy and the changes since, up to ``before``."""
+        parts = [(-1, read_batch(spark, f"{self.root}/whole", self.schema, whole))] if whole else []
+        changes = range(whole * self.TOGETHER, before)
+        parts += [(k, read_batch(spark, f"{self.root}/changes", self.schema, k)) for k in changes]
+        history = spark.createDataFrame([], f"{self.schema}, {BATCH_COLUMN} bigint")
+        for batch_id, rows in parts:
+            if rows is not None:
+                history = history.unionByName(rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")))
+        return latest_per_key(history, self.key)
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows that a trigger has changed; returns them as stored."""
+        spark, ended = rows.sparkSession, batch_id + 1
+        write_batch(rows, f"{self.root}/changes", batch_id)
+        if ended % self.TOGETHER == 0:
+            whole = ended // self.TOGETHER
+            write_once(self._merge(spark, whole - 1, ended), batch_folder(f"{self.root}/whole", whole))
+        return read_batch(spark, f"{self.root}/changes", self.schema, batch_id)

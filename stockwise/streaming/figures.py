@@ -1,93 +1,40 @@
 """Dashboard figures kept current with work proportional to each trigger.
 
-Spark's grouped stateful operator keeps, per product, the running active
-value, stock, active and expiring batch counts and whether the product is
-low. Each trigger emits only the change it causes per touched product:
-the added value, the added expiring batches and -1, 0 or +1 for low
-stock. The figures are then the previous trigger's figures plus the summed
-changes, so no trigger reads the whole catalog or a full snapshot.
-
-Value stays exact: costs arrive as decimals and are summed as Python
-decimals inside the state function.
+A trigger sums its arriving batches per product, as the batch figures do, and
+adds the sums to those stored for the products that it touches. Sums are made
+before any shuffle, so a product with a large share of the arriving batches is
+spread over all tasks. The figures themselves are summed over products when they
+are read. Everything is made of Spark's own functions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stockwise.functions import is_active
-from stockwise.operators.stock import is_expiring
+from stockwise.operators.stock import per_product_figures, summed_kpis
 from stockwise.schemas import DEFAULT_AS_OF, EXPIRY_WINDOW_DAYS
 from stockwise.sources import Warehouse, open_run, read_table, stream_source_path
-from stockwise.sources.store import save_result
-from stockwise.streaming.common import last_snapshot, read_batch, read_stream, run_available, write_batch
-
-STATE_DDL = (
-    "value decimal(38,4), has_value boolean, stock bigint, has_stock boolean, "
-    "active bigint, expiring bigint, low boolean"
-)
-CHANGE_DDL = "product_id bigint, d_value decimal(38,4), d_expiring bigint, d_low bigint"
-FIGURES_DDL = "value decimal(38,4), low_stock bigint, expiring bigint"
-
-
-def _changes():
-    """The per-product state function, built here so that Spark ships it
-    to Python workers by value (they need not import this package).
-
-    Rows arrive with their value, active and expiring flags already
-    computed by Spark, so the function only sums columns.
-    """
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            value, has_value, stock, has_stock, active, expiring, low = state.get
-            value = Decimal(value)
-        else:
-            value, has_value, stock, has_stock, active, expiring, low = (
-                Decimal(0), False, 0, False, 0, 0, False,
-            )
-        level, in_catalog = None, False
-        d_value, d_expiring = Decimal(0), 0
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            in_catalog = bool(pdf["in_catalog"].iloc[0])
-            lvl = pdf["reorder_level"].iloc[0]
-            level = None if pd.isna(lvl) else int(lvl)
-            act = pdf[pdf["active"]]
-            active += len(act)
-            q = act["quantity_remaining"].dropna()
-            if len(q):
-                stock += int(q.sum())
-                has_stock = True
-            values = act["row_value"].dropna()
-            if len(values):
-                d_value += sum(values, Decimal(0))
-                has_value = True
-            d_expiring += int(act["expiring"].sum())
-        value += d_value
-        expiring += d_expiring
-        now_low = bool(
-            in_catalog and active > 0 and has_stock and level is not None and stock <= level
-        )
-        state.update((value, has_value, stock, has_stock, active, expiring, now_low))
-        yield pd.DataFrame(
-            {
-                "product_id": [key[0]],
-                "d_value": [d_value],
-                "d_expiring": [d_expiring],
-                "d_low": [int(now_low) - int(low)],
-            }
-        )
-
-    return update
+from stockwise.streaming.common import ChangeLog, read_stream, run_available
+
+_TOTALS = ("value", "stock", "active_batches", "expiring")
+TOTALS_DDL = "product_id bigint, value decimal(38,4), stock bigint, active_batches bigint, expiring bigint"
+
+
+def _sum(a: Column, b: Column) -> Column:
+    """The sum of two totals; NULL only if both are, like a total of nothing."""
+    return F.coalesce(a + b, a, b)
+
+
+def add_to_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The new totals of the products that ``arrived`` has, each with the stock
+    and active batches that were stored before it (``old_stock``, ``old_active``)."""
+    old = stored.select("product_id", *[F.col(c).alias(f"old_{c}") for c in _TOTALS]).withColumnRenamed("product_id", "old_id")
+    both = arrived.join(old, F.col("product_id").eqNullSafe(F.col("old_id")), "left")
+    new = [_sum(F.col(c), F.col(f"old_{c}")).cast(arrived.schema[c].dataType).alias(c) for c in _TOTALS]
+    return both.select("product_id", *new, "old_stock", F.col("old_active_batches").alias("old_active"))
 
 
 def live_figures(
@@ -98,56 +45,21 @@ def live_figures(
     as_of: dt.date = DEFAULT_AS_OF,
     days: int = EXPIRY_WINDOW_DAYS,
 ) -> DataFrame:
-    """Run the live figures over everything available; returns the final
-    ``(total_value, product_count, low_stock, expiring)`` row. Each trigger
-    also stores its figures under ``figures`` by batch id."""
-    figures_dir = f"{out_dir}/figures"
-    product_count = int(
-        save_result(products.agg(F.count("*").alias("n")), f"{out_dir}/product_count").first()[0]
-    )
-    catalog = products.select(
-        F.col("id").alias("product_id"), "reorder_level", F.lit(True).alias("in_catalog")
-    )
-    rows = (
-        batch_stream.select(
-            "product_id",
-            "quantity_remaining",
-            is_active().alias("active"),
-            (F.col("quantity_remaining") * F.col("cost_per_unit")).cast("decimal(38,4)").alias("row_value"),
-            is_expiring(as_of, days).alias("expiring"),
-        )
-        .join(catalog, "product_id", "left")
-        .withColumn("in_catalog", F.coalesce(F.col("in_catalog"), F.lit(False)))
-    )
-    changes = rows.groupBy("product_id").applyInPandasWithState(
-        _changes(), CHANGE_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout
-    )
+    """Run the live figures over everything available; returns the current
+    ``(total_value, product_count, low_stock, expiring)`` row."""
+    totals = ChangeLog(f"{out_dir}/totals", TOTALS_DDL, "product_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = read_batch(spark, figures_dir, FIGURES_DDL, batch_id - 1)
-        start = before.first() if before is not None else (Decimal(0), 0, 0)
-        summed = batch.agg(
-            F.coalesce(F.sum("d_value"), F.lit(0)).alias("dv"),
-            F.coalesce(F.sum("d_low"), F.lit(0)).alias("dl"),
-            F.coalesce(F.sum("d_expiring"), F.lit(0)).alias("de"),
-        )
-        record = summed.select(
-            (F.lit(start[0]).cast("decimal(38,4)") + F.col("dv")).cast("decimal(38,4)").alias("value"),
-            (F.lit(start[1]) + F.col("dl")).cast("bigint").alias("low_stock"),
-            (F.lit(start[2]) + F.col("de")).cast("bigint").alias("expiring"),
-        )
-        write_batch(record, figures_dir, batch_id)
-
-    run_available(changes, handle, f"{out_dir}/checkpoint", "update")
-    final = last_snapshot(spark, figures_dir, FIGURES_DDL)
-    if final is None:
-        final = spark.createDataFrame([(Decimal(0), 0, 0)], FIGURES_DDL)
-    return final.select(
-        F.bround("value", 2).cast("decimal(18,2)").alias("total_value"),
-        F.lit(product_count).cast("bigint").alias("product_count"),
-        "low_stock",
-        "expiring",
-    )
+        arrived = per_product_figures(batch, as_of, days)
+        totals.write(add_to_totals(totals.latest(spark, batch_id), arrived).drop("old_stock", "old_active"), batch_id)
+
+    run_available(batch_stream, handle, f"{out_dir}/checkpoint")
+    return current_figures(spark, products, out_dir)
+
+
+def current_figures(spark: SparkSession, products: DataFrame, out_dir: str) -> DataFrame:
+    """The figures as of the last trigger of the stream that writes to ``out_dir``."""
+    return summed_kpis(products, ChangeLog(f"{out_dir}/totals", TOTALS_DDL, "product_id").latest(spark))
 
 
 def kpi_stream(

@@ -4,33 +4,28 @@ arrive (the live dashboard figures are in ``stockwise.streaming.figures``).
 Running stock per product is Spark's own stateful aggregation (one state
 row per product, no watermark: receipts dated long ago still count fully),
 emitted in update mode. Each trigger's changed rows are joined to the
-static catalog and stored per batch id; the current view is the latest
-row per product.
+static catalog and stored; the current view is the latest row per product.
+
+Alerts and suggestions keep what they know of each product in such a table
+too: a trigger merges its own sums, or its newest receipts, with the stored ones
+of the products that it touches. No Python runs in any of these streams.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockwise.functions import is_active
 from stockwise.operators.alerts import expiry_alerts, stamp_alerts
-from stockwise.schemas import ACTIVE_STATUS, DEFAULT_AS_OF, DEFAULT_NOW, RECENT_RECEIPTS, REORDER_MONTHS
+from stockwise.operators.reorder import recent_receipts, reorder_suggestions
+from stockwise.operators.stock import per_product_figures
+from stockwise.schemas import DEFAULT_AS_OF, DEFAULT_NOW, RECENT_RECEIPTS, REORDER_MONTHS
 from stockwise.sources import Warehouse, open_run, read_table, stream_source_path
-from stockwise.streaming.common import (
-    latest_per_key,
-    read_batches,
-    read_stream,
-    run_available,
-    write_batch,
-)
+from stockwise.streaming.common import ChangeLog, read_stream, run_available
+from stockwise.streaming.figures import TOTALS_DDL, add_to_totals
 
 MONITOR_DDL = "product_id bigint, stock bigint, reorder_level bigint, is_low boolean"
 
@@ -64,53 +59,19 @@ def stream_low_stock(
     """Run the monitor over everything available; returns the final view
     ``(product_id, stock, reorder_level, is_low)``.
 
-    Each trigger stores only its changed rows under ``updates``; the view
-    is the latest row per product, assembled once when asked for.
+    Each trigger stores only its changed rows; the view is the latest row per
+    product, assembled once when asked for.
     """
-    updates_dir = f"{out_dir}/updates"
+    view = ChangeLog(f"{out_dir}/view", MONITOR_DDL, "product_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(flag_low(batch, products), updates_dir, batch_id)
+        view.write(flag_low(batch, products), batch_id)
 
     run_available(running_stock(batch_stream), handle, f"{out_dir}/checkpoint", "update")
-    history = read_batches(spark, updates_dir, MONITOR_DDL)
-    if history is None:
-        return spark.createDataFrame([], MONITOR_DDL)
-    return latest_per_key(history, "product_id")
-
-
-LOW_STATE_DDL = "stock bigint, has_stock boolean, active bigint, low boolean"
-BECAME_LOW_DDL = "product_id bigint, name string, stock bigint, reorder_level bigint"
-
-
-def _became_low():
-    """The per-product state function, built here so that Spark ships it
-    to Python workers by value (they need not import this package)."""
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Add the trigger's active stock to the product's running state and
-        emit one row when the product turns low (it was not low before)."""
-        stock_sum, has_stock, active, low = state.get if state.exists else (0, False, 0, False)
-        name, level = None, None
-        for pdf in batches:
-            if len(pdf):
-                name = pdf["name"].iloc[0]
-                lvl = pdf["reorder_level"].iloc[0]
-                level = None if pd.isna(lvl) else int(lvl)
-            act = pdf[pdf["status"] == ACTIVE_STATUS]
-            active += len(act)
-            q = act["quantity_remaining"].dropna()
-            if len(q):
-                stock_sum += int(q.sum())
-                has_stock = True
-        now_low = bool(active > 0 and has_stock and level is not None and stock_sum <= level)
-        state.update((stock_sum, has_stock, active, now_low))
-        if now_low and not low:
-            yield pd.DataFrame(
-                {"product_id": [key[0]], "name": [name], "stock": [stock_sum], "reorder_level": [level]}
-            )
-
-    return update
+    return view.latest(spark)
+
+
+ALERT_DDL = f"{TOTALS_DDL}, name string, reorder_level bigint, turned boolean"
 
 
 def emit_low_stock_alerts(
@@ -123,19 +84,23 @@ def emit_low_stock_alerts(
     label: str = "low-stock-stream",
 ) -> None:
     """Append one ``LOW_STOCK`` alert each time a catalog product becomes
-    low while batches arrive. A grouped stateful operator keeps each
-    product's running stock and flag, so a trigger only handles the
-    products it touches; orphan batches never alert."""
+    low while batches arrive.
+
+    A trigger adds its active stock to the stored totals of the products that it
+    touches, and alerts where a product is low now and was not before; orphan
+    batches never alert.
+    """
+    totals = ChangeLog(f"{out_dir}/totals", ALERT_DDL, "product_id")
     catalog = products.select(F.col("id").alias("product_id"), "name", "reorder_level")
-    rows = batch_stream.select("product_id", "status", "quantity_remaining").join(
-        catalog, "product_id", "inner"
-    )
-    turned = rows.groupBy("product_id").applyInPandasWithState(
-        _became_low(), BECAME_LOW_DDL, LOW_STATE_DDL, "update", GroupStateTimeout.NoTimeout
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        alerts_rows = batch.select(
+        # Whether a batch is expiring plays no part here, so any date will do.
+        arrived = per_product_figures(batch.where("product_id IS NOT NULL"), DEFAULT_AS_OF)
+        merged = add_to_totals(totals.latest(spark, batch_id), arrived).join(catalog, "product_id")
+        low = lambda stock, active: F.coalesce((F.col(active) > 0) & (F.col(stock) <= F.col("reorder_level")), F.lit(False))
+        turned = low("stock", "active_batches") & ~low("old_stock", "old_active")
+        changed = totals.write(merged.withColumn("turned", turned).drop("old_stock", "old_active"), batch_id)
+        alerts_rows = changed.where("turned").select(
             F.lit("LOW_STOCK").alias("alert_type"),
             "product_id",
             F.lit(None).cast("bigint").alias("batch_id"),
@@ -148,46 +113,12 @@ def emit_low_stock_alerts(
         existing = warehouse.read(spark, "alerts", exclude_load=load_id)
         warehouse.append(stamp_alerts(existing, alerts_rows, now, ["product_id"]), "alerts", load_id)
 
-    run_available(turned, handle, f"{out_dir}/checkpoint", "update")
-
-
-SUGGESTION_STATE_DDL = "recent string"
-SUGGESTION_DDL = "product_id bigint, suggested_quantity bigint"
-
-
-def _suggest(months: int, n: int):
-    """The per-product state function (recent receipts in, suggestion out),
-    built here so that Spark ships it to Python workers by value."""
-
-    def order(receipt):
-        received, batch_id, _ = receipt
-        return (received is not None, received or "", batch_id)
+    run_available(batch_stream, handle, f"{out_dir}/checkpoint")
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        recent = [tuple(r) for r in json.loads(state.get[0])] if state.exists else []
-        for pdf in batches:
-            if len(pdf) > 4 * n:
-                # A busy product: keep only this chunk's n most recent rows,
-                # found with pandas, before merging with the stored ones.
-                pdf = pdf.assign(dated=pdf["received_date"].notna()).sort_values(
-                    ["dated", "received_date", "id"], ascending=False, na_position="last"
-                ).head(n)
-            for received, batch_id, qty in zip(pdf["received_date"], pdf["id"], pdf["quantity_received"]):
-                when = None if pd.isna(received) else pd.Timestamp(received).isoformat()
-                recent.append((when, int(batch_id), None if pd.isna(qty) else int(qty)))
-        recent = sorted(recent, key=order, reverse=True)[:n]
-        state.update((json.dumps(recent),))
-        per_month: dict[str, int] = {}
-        for received, _, qty in recent:
-            if received is not None:
-                per_month[received[:7]] = per_month.get(received[:7], 0) + (qty or 0)
-        if per_month:
-            suggested = int(sum(per_month.values()) / len(per_month) * months)
-        else:
-            suggested = 0
-        yield pd.DataFrame({"product_id": [key[0]], "suggested_quantity": [suggested]})
 
-    return update
+RECENT_DDL = (
+    "product_id bigint, receipts array<struct<id: bigint, received_date: timestamp_ntz, quantity_received: bigint>>"
+)
 
 
 def keep_suggestions(
@@ -200,32 +131,26 @@ def keep_suggestions(
 ) -> DataFrame:
     """Keep reorder suggestions current; returns the final suggestions.
 
-    A grouped stateful operator keeps each product's ``n`` most recent
-    receipts (bounded state per product); a trigger merges its new receipts
-    into the products it touches and emits their new suggestions only. A
-    late receipt older than a product's ``n`` latest changes nothing.
+    Each product's ``n`` most recent receipts are stored. A trigger merges its
+    own ``n`` newest per product with those of the products that it touches, so
+    a late receipt older than the stored ones changes nothing.
     """
-    updates_dir = f"{out_dir}/suggestions"
-    receipts = batch_stream.where(F.col("product_id").isNotNull()).select(
-        "product_id", "id", "received_date", "quantity_received"
-    )
-    suggestions = receipts.groupBy("product_id").applyInPandasWithState(
-        _suggest(months, n), SUGGESTION_DDL, SUGGESTION_STATE_DDL, "update", GroupStateTimeout.NoTimeout
-    )
+    recent = ChangeLog(f"{out_dir}/recent", RECENT_DDL, "product_id")
+    listed = lambda rows: rows.select("product_id", F.inline("receipts"))
+
+    def newest(receipts: DataFrame) -> DataFrame:
+        return recent_receipts(receipts, n).drop("recency_rank").withColumnRenamed("batch_id", "id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates_dir, batch_id)
-
-    run_available(suggestions, handle, f"{out_dir}/checkpoint", "update")
-    history = read_batches(spark, updates_dir, SUGGESTION_DDL)
-    if history is None:
-        history = spark.createDataFrame([], f"{SUGGESTION_DDL}, batch_id bigint")
-    latest = latest_per_key(history, "product_id")
-    ids = products.select(F.col("id").alias("product_id"))
-    return ids.join(latest, "product_id", "left").select(
-        "product_id",
-        F.coalesce(F.col("suggested_quantity"), F.lit(0)).cast("bigint").alias("suggested_quantity"),
-    )
+        arrived = newest(batch)
+        touched = arrived.select("product_id").distinct()
+        stored = listed(recent.latest(spark, batch_id).join(touched, "product_id", "left_semi"))
+        merged = newest(arrived.unionByName(stored)).groupBy("product_id")
+        receipts = F.collect_list(F.struct("id", "received_date", "quantity_received"))  # n at most
+        recent.write(merged.agg(receipts.alias("receipts")), batch_id)
+
+    run_available(batch_stream, handle, f"{out_dir}/checkpoint")
+    return reorder_suggestions(products, listed(recent.latest(spark)), months, n)
 
 
 # ------------------------------------------------------------------ jobs

@@ -9,7 +9,7 @@ from stockwise.operators import ingest, reorder, stock
 from stockwise.schemas import DEFAULT_AS_OF, DEFAULT_NOW
 from stockwise.sources import Warehouse, read_feed, read_table
 from stockwise.plans.intake_jobs import load_batch_feed, load_product_feed
-from stockwise.streaming.common import read_stream
+from stockwise.streaming.common import ChangeLog, read_stream
 from stockwise.streaming.intake import stream_load
 from stockwise.streaming.figures import live_figures
 from stockwise.streaming.monitor import emit_low_stock_alerts, keep_suggestions, stream_low_stock
@@ -227,3 +227,24 @@ def test_late_old_receipt_changes_no_suggestion(spark, scratch):
     stream = read_stream(spark, f"{landing}/part=*", "inventory_batches", max_files_per_trigger=1)
     got = keep_suggestions(spark, stream, products, f"{scratch}/suggest").collect()
     assert [(r.product_id, r.suggested_quantity) for r in got] == [(7, 80)]
+
+
+def test_change_log_reads_few_triggers(spark, scratch, monkeypatch):
+    """Full copies stand in for all triggers before them, which are then not read."""
+    monkeypatch.setattr(ChangeLog, "TOGETHER", 3)
+    log = ChangeLog(f"{scratch}/log", "id bigint, n bigint", "id")
+    rows = lambda df: {r.id: r.n for r in df.collect()}
+    assert rows(log.latest(spark)) == {}
+    expected, seen = {}, []
+    for trigger in range(8):
+        seen.append(dict(expected))
+        changed = {trigger % 4: trigger, None: trigger}
+        for _ in range(2):  # run again after a restart
+            assert rows(log.latest(spark, trigger)) == expected
+            stored = log.write(spark.createDataFrame(list(changed.items()), log.schema), trigger)
+            assert rows(stored) == changed
+        expected |= changed
+    assert rows(log.latest(spark)) == expected
+    assert [rows(log.latest(spark, trigger)) for trigger in range(8)] == seen
+    read = {f.split("batch_id=")[1].split("/")[0] for f in log.latest(spark).inputFiles()}
+    assert read == {"2", "6", "7"}
