@@ -108,10 +108,16 @@ _PHRASES = {
     "header": ["Welcome to our site", "Your daily news"],
     "footer": ["© 2021 All rights reserved", "Privacy policy", "Terms of use", "Copyright"],
     "aside": ["Related articles", "Most read", "Share this", "Follow us"],
-    "div": ["We use cookies", "Accept all", "Advertisement", "Sponsored", "Subscribe to our newsletter", "Buy now"],
+    "div": [
+        "We use cookies", "Accept all", "Advertisement", "Sponsored", "Subscribe to our newsletter", "Buy now",
+        "This site uses cookies to improve your experience", "We and our partners store data on your device",
+        "Manage cookie settings", "Advertisement: order now and save", "Special offer", "Sign up for our newsletter",
+    ],
     "section": ["Great article, thanks!", "I do not agree with this", "Reply", "3 comments", "posted 2 days ago"],
     "form": ["Search", "Your name", "Send", "E-mail address", "Password"],
 }
+_FIELDS = ["E-mail", "Name", "Your message", "Password", "Search", "Phone"]
+_BUTTONS = ["Subscribe", "Send", "Sign up", "Log in", "Search", "Submit", "OK"]
 
 
 def made_up_page(random: Random) -> tuple[str, list[bool]]:
@@ -123,13 +129,23 @@ def made_up_page(random: Random) -> tuple[str, list[bool]]:
     attribute = lambda names: random.choice(["class", "id"]) + f'="{random.choice(names).replace(" ", random.choice("- _"))}"'
     truth: list[bool] = []
 
+    def heading(most: int) -> str:
+        return prose(1, most)[: random.choice([-1, -1, None])]
+
     def other(kind: str) -> str:
         tag = kind if random.random() < 0.6 and kind != "div" else "div"
-        named = tag == "div" or random.random() < 0.5
+        named = random.random() < (0.8 if tag == "div" else 0.5)
+        if kind == "form" and random.random() < 0.6:  # fields and a button on one line
+            fields = "".join(f"<label>{text}</label><input name={word()}>" for text in random.sample(_FIELDS, random.randint(0, 2)))
+            truth.append(False)
+            return f"<form action=/{word()}>{fields}<button>{random.choice(_BUTTONS)}</button></form>"
         inner = []
         for _ in range(random.randint(1, 7 if kind in ("nav", "section", "aside") else 3)):
             long = kind in ("section", "div", "aside", "footer") and random.random() < 0.6
-            text = random.choice(_PHRASES[kind]) if random.random() < 0.5 else prose(4, 60) if long else prose(1, 4)
+            phrase = random.choice(_PHRASES[kind])
+            text = phrase if random.random() < 0.5 else prose(4, 60) if long else prose(1, 4)
+            if tag == "div" and not named or long and random.random() < 0.1:  # words tell, at any place
+                text = " ".join(random.sample([phrase, random.choice(_PHRASES[kind]), *[prose(3, 30)] * random.randint(0, 2)], k=2))
             if kind in ("nav", "aside", "footer") and random.random() < (0.9 if kind == "nav" else 0.4):
                 text = f'<a href="/{word()}">{text}</a>'
             wrap = "li" if kind == "nav" else random.choice(["p", "div", "p", "h3"])
@@ -137,16 +153,28 @@ def made_up_page(random: Random) -> tuple[str, list[bool]]:
             truth.append(False)
         return f"<{tag}{' ' + attribute(_OTHER[kind]) if named else ''}>{''.join(inner)}</{tag}>"
 
+    def table() -> str:
+        """A table with a caption and headings, or a list of definitions."""
+        cells = lambda tag, n: "".join(f"<{tag}>{random.choice([prose(1, 3)[:-1], str(random.randint(1, 9999))])}</{tag}>" for _ in range(n))
+        if random.random() < 0.3:
+            pairs = random.randint(1, 6)
+            truth.extend([True] * 2 * pairs)
+            return f"<dl>{''.join(f'<dt>{prose(1, 3)}</dt><dd>{prose(2, 20)}</dd>' for _ in range(pairs))}</dl>"
+        columns, rows, caption = random.randint(1, 5), random.randint(1, 6), random.random() < 0.5
+        truth.extend([True] * (columns * (rows + 1) + caption))
+        head = f"<caption>{prose(1, 6)}</caption>" if caption else ""
+        return f"<table>{head}<tr>{cells('th', columns)}</tr>{''.join(f'<tr>{cells("td", columns)}</tr>' for _ in range(rows))}</table>"
+
     def article() -> str:
         tag = random.choice(["article", "article", "main", "div", "div", "section"])
         named = tag in ("div", "section") and random.random() < 0.85 or random.random() < 0.3
         inner = []
         if random.random() < 0.85:
-            inner.append(f"<h1>{prose(1, 14)}</h1>")
+            inner.append(f"<h1>{heading(14)}</h1>")
             truth.append(True)
         for _ in range(random.choice([1, 2, 3, 5, 8, 14])):
             kind = random.choices(["p", "h2", "li", "blockquote", "td", "pre", "div"], [20, 2, 2, 1, 1, 1, 1])[0]
-            text = prose(1, 6) if random.random() < 0.15 else prose(5, 90)
+            text = heading(9) if kind == "h2" else prose(1, 6) if random.random() < 0.2 else prose(5, 90)
             if random.random() < 0.1:
                 text += f' <a href="/{word()}">{word()}</a>'
             inner.append(f"<{kind}>{text}</{kind}>")
@@ -155,8 +183,10 @@ def made_up_page(random: Random) -> tuple[str, list[bool]]:
                 lines = [prose(1, 4)] * random.randint(3, 25)
                 inner += [f"<p>{line}</p>" for line in lines]
                 truth.extend([True] * len(lines))
+            if random.random() < 0.06:
+                inner.append(other(random.choice(["div", "aside", "form", "form"])))
             if random.random() < 0.04:
-                inner.append(other(random.choice(["div", "aside"])))
+                inner.append(table())
         if random.random() < 0.1:
             return "".join(inner)
         return f"<{tag}{' ' + attribute(_ARTICLE) if named else ''}>{''.join(inner)}</{tag}>"

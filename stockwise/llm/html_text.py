@@ -16,6 +16,7 @@ whole; equal pages get equal texts; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from random import Random
@@ -29,13 +30,16 @@ from pyspark.sql import functions as F
 from stockwise.llm.html_blocks import Block, blocks, made_up_page
 from stockwise.llm.tokens import slices
 
-PATH_SIZE, WORD_SIZE, SHARES = 256, 64, 5
+PATH_SIZE, WORD_SIZE, SHARES = 256, 256, 5
 INPUT = PATH_SIZE + WORD_SIZE + SHARES
 HIDDEN = 16
 TRAINING_PAGES = 3_000
-EPOCHS = 4
-#: Words of a block that are hashed; its length enters as a proportion.
-_WORDS = 12
+EPOCHS = 6
+#: Bytes of pages labelled at a time; very short blocks take far more memory as vectors.
+_SLICE = 1_000_000
+
+
+_WORD = re.compile(r"\w+|©")
 
 
 @lru_cache(maxsize=100_000)
@@ -48,9 +52,11 @@ def _vectors(page: list[Block]) -> np.ndarray:
     for k, block in enumerate(page):
         for name in block.path:
             out[k, _bucket(name, PATH_SIZE)] = 1
-        first = block.text[:200].lower().split()[:_WORDS]
-        for word in first:
-            out[k, PATH_SIZE + _bucket(word, WORD_SIZE)] += 1 / len(first)
+        # Dividing by a root lets a few telling words count in a long block, wherever they
+        # stand. Each word has two buckets, since few words share both with a telling one.
+        words = set(_WORD.findall(block.text.lower()))
+        buckets = [_bucket(word + mark, WORD_SIZE) for mark in ("", "+") for word in words]
+        out[k, PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount(np.array(buckets, np.int64), minlength=WORD_SIZE) / (len(words) + 3) ** 0.5
         size = len(block.text)
         stops = sum(map(block.text.count, ".,;:!?"))
         out[k, -SHARES:] = (np.log1p(size) / 6, block.linked, min(1, 20 * stops / size), size < 25, 1)
@@ -129,8 +135,9 @@ class Labeller:
         return [*slopes, self._states.T @ miss]
 
 
+@lru_cache(maxsize=1)
 def train(pages: int = TRAINING_PAGES, epochs: int = EPOCHS, seed: int = 1) -> Labeller:
-    """Learn from ``pages`` made-up pages."""
+    """Learn from ``pages`` made-up pages, once per process."""
     random, model = Random(seed), Labeller(seed)
     data = []
     for _ in range(pages):
@@ -160,7 +167,7 @@ def extract_text(pages: DataFrame, model: Labeller | None = None) -> DataFrame:
     model = model or train()
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "html")):
+        for batch in (part for whole in batches for part in slices(whole, "html", _SLICE)):
             found = [blocks(h) for h in batch.column("html").to_pylist()]
             x = np.concatenate([_vectors(p) for p in found])
             keep = iter((model.chances(x, np.array([len(p) for p in found])) > 0.5).tolist())

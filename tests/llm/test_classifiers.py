@@ -125,6 +125,26 @@ def test_only_whole_element_names_hide_text():
     assert [b.text for b in blocks(f"<p>Before</p>{hidden}<p>After</p>")] == ["Before", "After"]
 
 
+def test_tables_stay_and_forms_and_notices_go(spark):
+    """Pages made up for the test, unlike those that the labeller learns from."""
+    line = "the river ran past old mills and quiet farms while people worked there."
+    first, second = f"{line} {line} {line}", f"{line} {line}"
+    table = "<table><caption>Beds by year</caption><tr><th>Year</th><th>Beds</th></tr><tr><td>2019</td><td>120</td></tr></table>"
+    form = "<form action=/s><label>E-mail</label><input name=e><button>Subscribe</button></form>"
+    late = f"<div>{line} {line} We use cookies on this site. Accept all</div>"
+    pages = [
+        (1, f"<nav><a href=/>Home</a></nav><article><h1>Hospitals</h1><p>{first}</p>{table}<p>{second}</p></article><footer>Copyright</footer>"),
+        (2, f"<article><h1>Hospitals</h1><p>{first}</p>{form}<p>{second}</p></article>"),
+        (3, f"<article><h1>Hospitals</h1><p>{first}</p><p>{second}</p></article>{late}"),
+        (4, f"<article>{f'<p>{first}</p>' * 20_000}</article>"),
+    ]
+    docs = spark.createDataFrame(pages, "page_id long, html string").selectExpr("*", "'' AS url", "1 AS text")
+    texts = {r.page_id: r.text.split("\n\n") for r in extract_text(docs).collect()}
+    assert texts[1] == ["Hospitals", first, "Beds by year", "Year", "Beds", "2019", "120", second]
+    assert texts[2] == texts[3] == ["Hospitals", first, second]
+    assert texts[4] == [first] * 20_000
+
+
 def test_page_texts(spark):
     """Pages made up for the test."""
     model = train()
