@@ -49,7 +49,7 @@ _SHARD = 6_000_000
 #: Texts that the ranges are chosen on, and word sequences taken from a shard of them.
 _SAMPLE_ROWS, _SAMPLE_PATHS = 2_000, 2_000
 _BREAK = "\n"
-_PACKED = "range int, words array<string>, packed binary, size int"
+_PACKED = "range int, packed binary, size int"
 _COUNTED = "lang string, phrase string, words int, n long"
 
 
@@ -128,20 +128,18 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
             edges = [0, *(_place(known, paths, b) for b in bounds), len(paths)]
             for number, (start, end) in enumerate(zip(edges, edges[1:])):
                 if start < end:
-                    used, packed, size = Transducer.build(paths[start:end], counts[start:end]).pack()
-                    words = pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), alphabet.take(pa.array(used)))
+                    packed, size = Transducer.build(paths[start:end], counts[start:end]).pack(alphabet)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([number], pa.int32()), words, pa.array([packed]), pa.array([size], pa.int32())],
-                        ["range", "words", "packed", "size"],
+                        [pa.array([number], pa.int32()), pa.array([packed]), pa.array([size], pa.int32())],
+                        ["range", "packed", "size"],
                     )
 
     def unite(shards: pa.Table) -> pa.Table:
         number = shards.column("range")[0].as_py()
-        lists = shards.column("words").combine_chunks()
-        symbols = lists.flatten().dictionary_encode()
-        code, before = symbols.indices.to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        parts = [Transducer.unpack(p.as_py(), s.as_py()) for p, s in zip(shards.column("packed"), shards.column("size"))]
-        paths = np.concatenate([code[first + t.paths()] for first, t in zip(before, parts)])
+        alphabets, parts = zip(*(Transducer.unpack(p.as_py(), n.as_py()) for p, n in zip(shards.column("packed"), shards.column("size"))))
+        symbols = pa.concat_arrays(alphabets).dictionary_encode()
+        codes = np.split(symbols.indices.to_numpy(), np.cumsum([len(a) for a in alphabets])[:-1])
+        paths = np.concatenate([code[t.paths()] for code, t in zip(codes, parts)])
         paths, counts = sum_equal(paths, np.concatenate([t.weights for t in parts]))
         find = lambda symbol: pc.index(symbols.dictionary, symbol).as_py()
         shared = [[find(s) for s in b] for b in bounds[max(number - 1, 0) : number + 1]]

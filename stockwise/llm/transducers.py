@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Symbols of a path: a language and up to four words.
 DEPTH = 5
@@ -59,17 +60,24 @@ class Transducer(NamedTuple):
             columns = [np.repeat(c, fan) for c in columns] + [label]
         return np.stack(columns, axis=1)
 
-    def pack(self) -> tuple[np.ndarray, bytes, int]:
-        """The symbols in use, and the automaton over their places in that
-        list, compressed, with its size before that."""
+    def pack(self, alphabet: pa.Array) -> tuple[bytes, int]:
+        """The automaton with the symbols of ``alphabet`` that it uses,
+        compressed, and its size before that."""
         used, at = np.unique(np.concatenate(self.labels), return_inverse=True)
-        sizes = [len(label) for label in self.labels]
-        raw = np.concatenate([sizes, at, *self.fans, self.weights]).astype("<u4").tobytes()
-        return used, pa.compress(raw, "zstd", asbytes=True), len(raw)
+        symbols = alphabet.take(pa.array(used)).cast(pa.binary())
+        sizes = [len(used), *map(len, self.labels)]
+        numbers = np.concatenate([sizes, pc.binary_length(symbols), at, *self.fans, self.weights]).astype("<u4")
+        raw = np.uint32(len(numbers)).tobytes() + numbers.tobytes() + b"".join(symbols.to_numpy(zero_copy_only=False))
+        return pa.compress(raw, "zstd", asbytes=True), len(raw)
 
     @classmethod
-    def unpack(cls, packed: bytes, size: int) -> Transducer:
-        numbers = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), "<u4").astype(np.int64)
-        sizes = numbers[:DEPTH].tolist()
-        *parts, weights = np.split(numbers[DEPTH:], np.cumsum(sizes + sizes[:-1]))
-        return cls(parts[:DEPTH], parts[DEPTH:], weights)
+    def unpack(cls, packed: bytes, size: int) -> tuple[pa.Array, Transducer]:
+        """The symbols in use, and the automaton over their places in that array."""
+        raw = pa.decompress(packed, size, "zstd")
+        count = int(np.frombuffer(raw, "<u4", 1)[0])
+        numbers = np.frombuffer(raw, "<u4", count, 4).astype(np.int64)
+        used, *sizes = numbers[: DEPTH + 1].tolist()
+        lengths, *parts, weights = np.split(numbers[DEPTH + 1 :], np.cumsum([used, *sizes, *sizes[:-1]]))
+        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        symbols = pa.StringArray.from_buffers(used, pa.py_buffer(ends), raw[4 * count + 4 :])
+        return symbols, cls(parts[:DEPTH], parts[DEPTH:], weights)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockwise.llm import phrases
@@ -73,6 +74,7 @@ def test_automata_keep_their_paths():
     draw = np.random.default_rng(2)
     paths, weights = sum_equal(draw.integers(0, 4, (500, 5)), np.ones(500, np.int64))
     assert weights.sum() == 500 and len(set(map(tuple, paths.tolist()))) == len(paths)
-    symbols, packed, size = Transducer.build(paths * 7, weights).pack()
-    back = Transducer.unpack(packed, size)
-    assert (symbols[back.paths()] == paths * 7).all() and (back.weights == weights).all()
+    alphabet = pa.array(["", "\n", *(f"é{k}" for k in range(20))])
+    symbols, back = Transducer.unpack(*Transducer.build(paths * 7, weights).pack(alphabet))
+    spelt = lambda array, places: array.take(pa.array(places.ravel())).to_pylist()
+    assert spelt(symbols, back.paths()) == spelt(alphabet, paths * 7) and (back.weights == weights).all()
