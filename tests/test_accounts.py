@@ -51,6 +51,24 @@ def test_registry_fixture(spark):
     }
 
 
+def test_registry_keeps_json_as_written(spark):
+    # made-up registry documents for this test
+    entries = {
+        "a": '{"z": 1.0, "b": 1e3,\n "c": [1.50, -0, "x \\"n5\\" 7", {}]}', "b": '"{\\"password\\": 1}"', "c": '{"password": {"y": 2E-1, "x": "1"}}',
+        "d": "-1.10", "e": '"s n1"', "f": '{"password": null, "role": 5}', "g": '{"password": 1, "password": 2.0, "role": "a", "role": "n b"}',
+    }
+    text = "{" + ", ".join(f'"{k}": {v}' for k, v in entries.items()) + "}"
+    bad = ['{"a": 01}', '{"a": 1} x', '{"a": 1}, {"b": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 1-2}', '{"a": 1,}', "", None, "5", '"{}"']
+    long = "{" + ", ".join(f'"u{i}": "{i}"' for i in range(20_000)) + ', "last": 1.0}'
+    docs = spark.createDataFrame([("x", text), ("long", long), *((f"bad{i}", b) for i, b in enumerate(bad))], "path string, value string")
+    got = accounts.normalize_accounts(docs).collect()
+    assert {r.username: (r.password, r.role) for r in got if r.path != "long"} == {
+        "a": ('{"z":1.0,"b":1e3,"c":[1.50,-0,"x \\"n5\\" 7",{}]}', "user"), "b": ('{"password": 1}', "user"),
+        "c": ('{"y":2E-1,"x":"1"}', "user"), "d": ("-1.10", "user"), "e": ("s n1", "user"), "f": ("null", "user"), "g": ("2.0", "n b"),
+    }
+    assert {r.path for r in got} == {"x", "long"} and len(got) == 7 + 20_001
+
+
 def test_registry_matches_python_reading(spark, data_root):
     for folder in ("sf0.01", "odd"):
         docs = read_feed(spark, f"{data_root}/{folder}", "account_docs")
