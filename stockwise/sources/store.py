@@ -14,6 +14,7 @@ import uuid
 from dataclasses import dataclass
 from hashlib import sha256
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +74,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{work_root(spark).rstrip('/')}/stockwise/lineage/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    _COPIES[copy] = path
+    return copy
+
+
+# Folders of the copies that this process made and has not removed.
+_COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def drop_copies(*copies: DataFrame) -> None:
+    """Remove what ``cut_lineage`` stored for these DataFrames.
+
+    For steps whose results are stored themselves, so that nothing will read
+    the copies again. Other DataFrames are left alone, and so is everything in
+    a remote session, which has no file system here."""
+    for copy in copies:
+        path = _COPIES.pop(copy, None)
+        context = getattr(copy.sparkSession, "_jsc", None)
+        if path and context:
+            folder = copy.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context.hadoopConfiguration()).delete(folder, True)
 
 
 ATTEMPT = "attempt"

@@ -1,6 +1,7 @@
 """Jobs that share a warehouse see each other's writes and can resume."""
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -9,6 +10,7 @@ from stockwise.operators import ingest, maintenance, purchasing
 from stockwise.plans import alert_jobs, intake_jobs, purchasing_jobs, settings_jobs
 from stockwise.schemas import schema_of
 from stockwise.sources import Warehouse, read_table
+from stockwise.sources.store import cut_lineage, drop_copies
 
 AT = dt.datetime(2025, 6, 15, 9, 30, 0)
 
@@ -98,3 +100,11 @@ def test_order_names_resolve_to_the_lowest_id(spark):
     }
     reasons = {r.seq: r.reason for r in purchasing.validate_order_requests(got).collect()}
     assert reasons == {1: None, 2: "bad_item", 3: "bad_item_count", 4: "bad_item_count"}
+
+
+def test_stored_copies_can_be_removed(spark):
+    copy, other = cut_lineage(spark.range(5)), cut_lineage(spark.range(7))
+    folder = os.path.dirname(copy.inputFiles()[0].removeprefix("file://"))
+    drop_copies(copy, copy, spark.range(3))
+    assert not os.path.exists(folder)
+    assert other.count() == 7
