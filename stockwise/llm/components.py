@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.operators.joins import lookup_join
-from stockwise.sources.store import cut_lineage
+from stockwise.sources.store import cut_lineage, drop_copies
 
 
 def _smallest(links: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         upward = upward.distinct()
         known = _smallest(upward)
         downward = lookup_join(upward, known, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = cut_lineage(downward.unionByName(known.select("u", F.col("m").alias("v"))).distinct())
+        previous, links = links, cut_lineage(downward.unionByName(known.select("u", F.col("m").alias("v"))).distinct())
+        drop_copies(previous)
         before, mark = mark, _mark(links)
         if mark == before:
             centres = links.select(F.col("v").alias("u"), "v").distinct()

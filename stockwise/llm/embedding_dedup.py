@@ -35,8 +35,10 @@ from stockwise.operators.joins import lookup_join
 from stockwise.sources.store import cut_lineage
 
 SIMILARITY = 0.95
-#: Vectors per shard at most (about), and shards at least, for parallel work.
+#: Vectors per shard at most (about) and their bytes, and shards at least, for
+#: parallel work.
 SHARD_SIZE = 50_000
+SHARD_BYTES = 64 << 20
 SHARDS = 8
 BEAM = 16
 #: The share of links that the audits ask for, linked vectors audited per pair
@@ -175,6 +177,11 @@ def _search_shards(similarity: float):
     return search
 
 
+def shard_count(vectors: int, numbers: int) -> int:
+    """Shards for so many vectors of so many numbers in all."""
+    return max(SHARDS, ceil(vectors / SHARD_SIZE), ceil(8 * numbers / SHARD_BYTES))
+
+
 def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``vec_id``, ``n_links`` (other vectors at least this similar),
     ``component_id`` (the smallest id that links reach) and ``kept`` (whether
@@ -185,7 +192,8 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
     classes = rows.where("usable").groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     classes = cut_lineage(classes.withColumn("size", F.size("vector")))
-    shards = max(SHARDS, ceil(classes.count() / SHARD_SIZE))
+    total = classes.agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("numbers")).first()
+    shards = shard_count(total.rows, total.numbers)
     sharded = classes.withColumn("shard", F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int"))
     graphs = cut_lineage(
         sharded.groupBy("size", "shard").applyInPandas(_index_shards(similarity), "size int, shard int, nodes binary, graph binary")

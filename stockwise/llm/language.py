@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from stockwise.llm.tokens import slices
 
 BUCKETS = 1 << 16
-#: Labelled texts that the model learns from, about.
-TRAINING_ROWS = 20_000
+#: Labelled texts of each language that the model learns from, about.
+TRAINING_ROWS = 5_000
 UNKNOWN = "und"
 _SMOOTHING = 0.5
 
@@ -54,37 +54,39 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Trigram counts per language over a task's texts."""
     counts: dict[str, np.ndarray] = {}
-    texts: dict[str, int] = {}
     for batch in (part for whole in batches for part in slices(whole, "text")):
         buckets, spans = _trigrams(batch.column("text"))
         for language, (start, end) in zip(batch.column("lang").to_pylist(), spans.tolist()):
             total = counts.setdefault(language, np.zeros(BUCKETS, np.int64))
             total += np.bincount(buckets[start:end], minlength=BUCKETS)
-            texts[language] = texts.get(language, 0) + 1
     if counts:
-        yield pa.RecordBatch.from_pydict(
-            {"lang": list(counts), "texts": [texts[c] for c in counts], "counts": [c.tobytes() for c in counts.values()]}
-        )
+        yield pa.RecordBatch.from_pydict({"lang": list(counts), "counts": [c.tobytes() for c in counts.values()]})
+
+
+def _log_chances(tasks: pa.Table) -> pa.Table:
+    """A language's log-probabilities from the counts of all tasks."""
+    counts = sum((np.frombuffer(c, np.int64) for c in tasks["counts"].to_pylist()), np.full(BUCKETS, _SMOOTHING))
+    chance = np.log(counts / counts.sum()).astype(np.float32)
+    return pa.table({"lang": tasks["lang"][:1], "log_chance": pa.array([chance.tobytes()], pa.binary())})
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from about ``rows`` random rows of ``labelled`` (``text``,
-    ``lang``); rows without a text or language are skipped."""
+    """Learn from about ``rows`` random rows of each language in ``labelled``
+    (``text``, ``lang``), or all where it has fewer; rows without a text or
+    language are skipped."""
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         "text IS NOT NULL AND lang IS NOT NULL"
     )
-    sample = labelled.sample(min(1.0, rows / max(labelled.count(), 1)), seed=5)
-    # Few tasks, so that few count tables reach the driver.
-    found = sample.repartition(8).mapInArrow(_count, "lang string, texts long, counts binary").collect()
-    languages = sorted({r["lang"] for r in found})
-    counts = np.full((len(languages), BUCKETS), _SMOOTHING)
-    texts = np.zeros(len(languages))
-    for row in found:
-        at = languages.index(row["lang"])
-        counts[at] += np.frombuffer(row["counts"], np.int64)
-        texts[at] += row["texts"]
-    log_chance = np.log(counts / counts.sum(axis=1, keepdims=True)) if languages else counts
-    return LanguageModel(languages, np.log(texts / max(texts.sum(), 1)), log_chance.astype(np.float32))
+    texts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(texts)
+    sample = labelled.sampleBy("lang", {c: min(1.0, rows / n) for c, n in texts.items()}, seed=5)
+    counts = sample.repartition(8).mapInArrow(_count, "lang string, counts binary")
+    found = {r["lang"]: r["log_chance"] for r in counts.groupBy("lang").applyInArrow(_log_chances, "lang string, log_chance binary").collect()}
+    # A language of which no row was drawn is as likely as chance has it.
+    none = np.full(BUCKETS, -np.log(BUCKETS), np.float32).tobytes()
+    log_chance = np.frombuffer(b"".join(found.get(c, none) for c in languages), np.float32).reshape(-1, BUCKETS)
+    number = np.array([texts[c] for c in languages], float)
+    return LanguageModel(languages, np.log(number / max(number.sum(), 1)), log_chance)
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -72,15 +72,14 @@ def mix_sources(
     take up their target shares, in a random global order. All columns are
     kept; equal rows are copies."""
     rates = source_rates(docs, weights).select(
-        F.col("source").alias("__source"),
-        F.when(F.col("rate") > 0, _cumulative(F.greatest("rate", F.lit(1e-12)))).alias("__chances"),
+        F.col("source").alias("of"),
+        F.when(F.col("rate") > 0, _cumulative(F.greatest("rate", F.lit(1e-12)))).alias("chances"),
     )
-    source, key = docs["source"].cast("string"), [docs["doc_id"], docs["text"].cast("string")]
+    key = [F.col("doc.doc_id"), F.col("doc.text").cast("string")]
     # 52 bits of a hash: a number in [0, 1) that a double holds exactly.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 12) / F.lit(float(1 << 52))
-    copies = F.size(F.filter(F.coalesce("__chances", F.array(F.lit(2.0))), lambda c: c <= F.col("__draw")))
-    names = [docs[c] for c in docs.columns]
-    drawn = docs.withColumn("__draw", draw).join(rates, source.eqNullSafe(F.col("__source")))
-    copied = drawn.select(*names, F.explode(F.sequence(F.lit(0), copies)).alias("__copy")).where("__copy > 0")
-    order = F.xxhash64(F.lit(seed + 1), *key, F.col("__copy"))
-    return copied.withColumn("__order", order).orderBy("__order").drop("__order", "__copy")
+    copies = F.size(F.filter(F.coalesce("chances", F.array(F.lit(2.0))), lambda c: c <= F.col("draw")))
+    drawn = docs.select(F.struct("*").alias("doc")).withColumn("draw", draw)
+    drawn = drawn.join(rates, F.col("doc.source").cast("string").eqNullSafe(F.col("of")))
+    copied = drawn.select("doc", F.explode(F.sequence(F.lit(0), copies)).alias("copy")).where("copy > 0")
+    return copied.orderBy(F.xxhash64(F.lit(seed + 1), *key, F.col("copy"))).select("doc.*")

@@ -1,6 +1,7 @@
 """Rule-based document quality, as a short-circuit cascade.
 
-Method: every rule is timed and its rejections counted on a sample; rules
+Method: every rule's rejections are counted on a sample and its time is
+measured, after a run that warms up Spark; rules
 then run in order of rejections per second, and a document that one rule
 rejects is not shown to the later ones. The order changes the cost only:
 a document is kept if no rule rejects it, in whatever order they run.
@@ -22,10 +23,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.sources.store import cut_lineage
+from stockwise.sources.store import cut_lineage, drop_copies
 
 #: Rows of the sample that costs and rejections are estimated on.
 SAMPLE_ROWS = 2_000
+#: Timed runs of each rule on the sample; the shortest counts.
+TIMED_RUNS = 2
 
 #: A text and its words to whether the rule rejects the document.
 Rule = Callable[[Column, Column], Column]
@@ -126,22 +129,31 @@ STYLE_RULES: dict[str, Rule] = {
 
 
 def rule_order(
-    docs: DataFrame, rules: dict[str, Rule], sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, rules: dict[str, Rule], sample_rows: int = SAMPLE_ROWS, first: dict[str, Rule] | None = None
 ) -> list[str]:
-    """Names of ``rules`` by rejections per second on a sample of ``docs``."""
+    """Names of ``rules`` by rejections per second on a sample of ``docs``,
+    without the documents that the rules in ``first`` reject."""
     total = docs.count()
     if not total:
         return list(rules)
     text = F.col("text").cast("string")
     sample = docs.select(text.alias("text")).sample(min(1.0, sample_rows / total), seed=7)
+    if first:
+        sample = sample.where(~_let(words_of(F.col("text")), lambda w: rejects(F.col("text"), w, first, list(first))))
     sample = cut_lineage(sample.coalesce(8))
-    worth = {}
-    for name, rule in [("", lambda text, words: F.size(words) < 0), *rules.items()]:
+
+    def run(rule: Rule) -> tuple[int, float]:
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(_let(words_of(F.col("text")), lambda w: rule(F.col("text"), w))))
-        worth[name] = (rejected.first()[0], time.perf_counter() - began)
-    split_only = worth.pop("")[1]  # what reading and splitting take in any case
-    return sorted(rules, key=lambda n: -(worth[n][0] + 0.5) / max(worth[n][1] - split_only, 0.001))
+        rejected = sample.agg(F.count_if(_let(words_of(F.col("text")), lambda w: rule(F.col("text"), w)))).first()[0]
+        return rejected, time.perf_counter() - began
+
+    timed = {"": lambda text, words: F.size(words) < 0, **rules}
+    rejected = {name: run(rule)[0] for name, rule in timed.items()}  # also compiles each query
+    rounds = [{name: run(rule)[1] for name, rule in timed.items()} for _ in range(TIMED_RUNS)]
+    drop_copies(sample)
+    seconds = {name: min(r[name] for r in rounds) for name in timed}
+    # Reading and splitting take their time in any case.
+    return sorted(rules, key=lambda n: -(rejected[n] + 0.5) / max(seconds[n] - seconds[""], 0.001))
 
 
 def rejects(text: Column, words: Column, rules: dict[str, Rule], order: Sequence[str]) -> Column:
@@ -167,7 +179,7 @@ def keep_documents(docs: DataFrame, order: Sequence[str] | None = None) -> DataF
 def describe_documents(docs: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
     """Counts of each document, whether the base rules reject it
     (``base_failed``), and whether the whole cascade keeps it (``kept``)."""
-    order = order or rule_order(docs, STYLE_RULES)
+    order = order or rule_order(docs, STYLE_RULES, first=BASE_RULES)
     text, words = F.col("text"), F.col("words")
     counted = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("words", words_of(text))
     counted = counted.select(
@@ -177,7 +189,10 @@ def describe_documents(docs: DataFrame, order: Sequence[str] | None = None) -> D
         count_symbols(text).alias("n_symbols"),
         count_repeated_lines(text).alias("n_dup_lines"),
         count_repeated_words(words).alias("n_repeat_words"),
-        rejects(text, words, STYLE_RULES, order).alias("rejected"),
+        "text",
+        "words",
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.col("rejected")).drop("rejected")
+    # The cascade goes on with what the base rules keep.
+    kept = F.when(failed, F.lit(False)).otherwise(~rejects(text, words, STYLE_RULES, order))
+    return counted.withColumns({"base_failed": failed, "kept": kept}).drop("text", "words")

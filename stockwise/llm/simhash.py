@@ -235,12 +235,12 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     with all its columns. It is the one with the smallest id; rows without an
     id come last, and of equal ids the first row stays."""
     # Stored, so that a row has the same number whenever it is read.
-    rows = cut_lineage(docs.withColumn("__row", F.monotonically_increasing_id()))
-    prints = fingerprints(rows, ids=("doc_id", "__row"))
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    rows = cut_lineage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    prints = fingerprints(rows.select("doc.doc_id", "doc.text", "row"), ids=("doc_id", "row"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     classes = cut_lineage(prints.groupBy("fingerprint").agg(F.min(rank).alias("best")))
     links = link_fingerprints(classes.select(F.col("fingerprint").alias("first"), "fingerprint"))
     groups = connected_components(links).withColumnRenamed("node", "fingerprint")
     group = F.coalesce("component", "fingerprint").alias("group")
     best = classes.join(groups, "fingerprint", "left").groupBy(group).agg(F.min("best").alias("best"))
-    return rows.join(best.select("best.__row"), "__row", "left_semi").drop("__row")
+    return rows.join(best.select("best.row"), "row", "left_semi").select("doc.*")

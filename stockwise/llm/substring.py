@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from stockwise.llm.tokens import returning_memory, slices
 from stockwise.operators.joins import lookup_join
-from stockwise.sources.store import cut_lineage
+from stockwise.sources.store import cut_lineage, drop_copies
 
 WINDOW = 50
 #: Words of the sequences that anchors are chosen among.
@@ -178,10 +178,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     blocks = cut_lineage(rows.where("doc_id IS NOT NULL").mapInArrow(_blocks, _BLOCK))
     shared = blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     matched = cut_lineage(lookup_join(blocks, shared, "anchor"))
+    drop_copies(blocks)
     index = matched.groupBy("anchor", "block").agg(F.min("doc_id").alias("earliest"))
     varied = index.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
     parsed = lookup_join(lookup_join(matched, index, ["anchor", "block"]), varied, "anchor")
     parsed = cut_lineage(parsed.select("doc_id", "row", "start", "windows", "earliest", "varied"))
+    drop_copies(matched)
     factors = parsed.where("earliest < doc_id").select("doc_id", "row", "start", "windows")
     # A block's first document stands for all that have the whole block.
     boundary = parsed.where("earliest = doc_id AND varied").groupBy("doc_id", "row")
@@ -244,14 +246,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def rest(texts, spans):
         return texts.combine(spans, lambda text, found: b" ".join(_cut(text, found)[0]).decode())
 
-    spans = repeated_spans(docs).select(
-        F.col("doc_id").alias("__id"), F.col("row").alias("__row"), F.col("spans").alias("__spans")
-    )
-    text = docs["text"].cast("string")
-    same = (docs["doc_id"].cast("long") == F.col("__id")) & (F.hash(text) == F.col("__row"))
-    marked = docs.join(spans, same, "left")
-    untouched = marked.where("__spans IS NULL").select(*(docs[c] for c in docs.columns))
-    changed = marked.where("__spans IS NOT NULL").withColumn("__text", rest(text, "__spans")).where("__text <> ''")
-    return untouched.unionByName(
-        changed.select(*(F.col("__text").alias("text") if c == "text" else docs[c] for c in docs.columns))
-    )
+    text = F.col("text").cast("string")
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("row"))
+    marked = whole.join(repeated_spans(docs), ["doc_id", "row"], "left")
+    untouched = marked.where("spans IS NULL").select("doc.*")
+    changed = marked.where("spans IS NOT NULL").withColumn("rest", rest(F.col("doc.text").cast("string"), "spans"))
+    fields = (F.col("rest").alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns)
+    return untouched.unionByName(changed.where("rest <> ''").select(*fields))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stockwise.llm import toxicity
 from stockwise.llm.html_blocks import blocks, made_up_page
 from stockwise.llm.html_text import Labeller, extract_text, train
-from stockwise.llm.language import identify_languages
+from stockwise.llm.language import identify_languages, predict
+from stockwise.llm.language import train as train_languages
 from stockwise.llm.mixing import mix_sources, source_rates
-from stockwise.llm.quality import describe_documents, keep_documents
+from stockwise.llm.quality import describe_documents, keep_documents, rule_order
 from tests.llm.cases import SCHEMA, passage, rows
 
 
@@ -36,6 +37,16 @@ def test_quality_counts(spark):
     assert describe_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rule_order_follows_rejections_and_cost(spark):
+    docs = spark.createDataFrame([(passage(k, 400),) for k in range(300)], "text string")
+    rules = {
+        "idle": lambda text, words: F.size(words) < 0,
+        "slow": lambda text, words: F.size(F.array_distinct(F.transform(words, lambda w: F.sha2(F.repeat(w, 200), 512)))) > 0,
+        "quick": lambda text, words: F.size(words) > 0,
+    }
+    assert rule_order(docs, rules) == ["quick", "slow", "idle"]
+
+
 def test_mixing_reaches_its_weights(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("same words here").alias("text"),
@@ -69,6 +80,15 @@ def test_language_of_held_out_texts(spark):
     assert identify_languages(empty).first().lang_pred == "und"
 
 
+def test_rare_languages_are_learned(spark):
+    data = [(k, passage(k, 20), "common") for k in range(3_000)] + [(k, passage(k, 20, "абвгде"), "rare") for k in range(4)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string")
+    model = train_languages(docs, rows=50)
+    assert model.languages == ["common", "rare"] and np.allclose(np.exp(model.log_prior), [3000 / 3004, 4 / 3004])
+    unseen = spark.createDataFrame([(1, passage(9_000, 9, "абвгде")), (2, passage(9_001, 9))], "doc_id long, text string")
+    assert [r.lang_pred for r in predict(unseen, model).orderBy("doc_id").collect()] == ["rare", "common"]
+
+
 def test_toxicity_chain(spark):
     """Invented words stand for abuse; harsh texts are all rude as well."""
     data, labels = [], []

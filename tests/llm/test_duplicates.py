@@ -7,10 +7,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from stockwise.llm import embedding_dedup, simhash, substring
 from stockwise.llm.components import connected_components
 from stockwise.llm.embedding_dedup import link_vectors
+from stockwise.llm.mixing import mix_sources
 from stockwise.llm.substring import remove_repeated_passages, repeated_passages
 from tests.llm.cases import SCHEMA, passage, rows
 
@@ -101,6 +103,17 @@ def test_repeated_passages(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_any_column_names_pass_through(spark):
+    docs = spark.createDataFrame(rows(), SCHEMA)
+    names = ["doc", "row", "__row", "spans", "rest", "draw", "__draw", "chances", "copy", "of", "best"]
+    wide = docs.drop("row").select("*", *(F.lit(f"kept {n}").alias(n) for n in names))
+    for keep in (remove_repeated_passages, simhash.keep_one_of_each_group, mix_sources):
+        found = keep(wide)
+        assert found.columns == wide.columns
+        assert {tuple(r) for r in found.select(*names).collect()} == {tuple(f"kept {n}" for n in names)}
+        assert found.count() == keep(docs).count()
+
+
 def test_long_texts_are_searched_in_stretches(monkeypatch):
     windows = substring._Windows(pa.array([passage(41, 2_000), None, passage(42, 30), passage(43, 700)]))
     starts, anchors = windows.anchors()
@@ -137,6 +150,26 @@ def test_sparse_links_widen_the_beam(monkeypatch, pairs):
     assert set(found["first"]) == {*range(pairs), *range(900 - pairs, 900)}
 
 
+def test_graphs_find_links(spark, monkeypatch):
+    """Shards far larger than a beam, so that the graphs are searched."""
+    monkeypatch.setattr(embedding_dedup, "SHARDS", 2)
+    draw = np.random.default_rng(8)
+    centres = draw.standard_normal((1_000, 24))
+    vectors = np.repeat(centres, 4, axis=0) + 0.17 * draw.standard_normal((4_000, 24))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    data = spark.createDataFrame([(k, v) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = np.array([r.n_links for r in link_vectors(data).orderBy("vec_id").collect()])
+    assert expected.sum() > 4_000 and (found <= expected).all()
+    assert found.sum() >= 0.97 * expected.sum()
+
+
+def test_wide_vectors_make_smaller_shards():
+    assert embedding_dedup.shard_count(100, 6_400) == embedding_dedup.SHARDS
+    assert embedding_dedup.shard_count(1_000_000, 16_000_000) == 20
+    assert embedding_dedup.shard_count(1_000_000, 768_000_000) == 92
+
+
 def test_linked_vectors(spark):
     draw = np.random.default_rng(5)
     centre = draw.standard_normal(16)
