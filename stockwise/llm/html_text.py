op4_html_extraction: build the vectors of all blocks of a batch together

Symptom: Extracting page texts used 641 CPU seconds per GB of pages, nearly all of it in Python.
Evidence: A profile put about two thirds of the time into the block vectors: each word was joined with a mark and looked up twice in a cache that real vocabularies overflow, and each block made several small arrays.
Fix: Hash each block's words once without a cache, and count the words of all blocks of a batch with a few array operations. The vectors are the same to the bit, so the trained weights are too.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 336 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1894 -> 981 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 127 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 168 -> 147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,8 +17,10 @@ whole; equal pages get equal texts; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 from random import Random
 from zlib import crc32
 
@@ -38,28 +40,39 @@ EPOCHS = 6
 #: Bytes of pages labelled at a time; very short blocks take far more memory as vectors.
 _SLICE = 1_000_000
 
-
 _WORD = re.compile(r"\w+|©")
 
 
-@lru_cache(maxsize=100_000)
-def _bucket(word: str, size: int) -> int:
-    return crc32(word.encode("utf-8", "surrogatepass")) % size
-
-
-def _vectors(page: list[Block]) -> np.ndarray:
-    out = np.zeros((len(page), INPUT), np.float32)
-    for k, block in enumerate(page):
-        for name in block.path:
-            out[k, _bucket(name, PATH_SIZE)] = 1
-        # Dividing by a root lets a few telling words count in a long block, wherever they
-        # stand. Each word has two buckets, since few words share both with a telling one.
-        words = set(_WORD.findall(block.text.lower()))
-        buckets = [_bucket(word + mark, WORD_SIZE) for mark in ("", "+") for word in words]
-        out[k, PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount(np.array(buckets, np.int64), minlength=WORD_SIZE) / (len(words) + 3) ** 0.5
-        size = len(block.text)
-        stops = sum(map(block.text.count, ".,;:!?"))
-        out[k, -SHARES:] = (np.log1p(size) / 6, block.linked, min(1, 20 * stops / size), size < 25, 1)
+def _hashes(names: str) -> Iterator[int]:
+    """A hash of each of the names, which are parted by blanks."""
+    return map(crc32, names.encode("utf-8", "surrogatepass").split())
+
+
+def _vectors(found: list[Block]) -> np.ndarray:
+    """A row for each of the blocks, of one page or many."""
+    names, words = array("I"), array("I")
+    ends = []
+    for block in found:
+        names.extend(_hashes(" ".join(set(block.path))))
+        words.extend(_hashes(" ".join(set(_WORD.findall(block.text.lower())))))
+        ends.append((len(names), len(words)))
+    n_names, n_words = np.diff(np.array(ends, np.int64).reshape(-1, 2), axis=0, prepend=0).T
+
+    out = np.zeros((len(found), INPUT), np.float32)
+    cells, starts = out.reshape(-1), np.arange(len(found)) * INPUT
+    cells[np.repeat(starts, n_names) + np.array(names) % PATH_SIZE] = 1
+    # Each word has two buckets, since few words share both with a telling one.
+    starts = np.repeat(starts + PATH_SIZE, n_words)
+    for hashed in (np.array(words), np.fromiter(map(crc32, repeat(b"+"), words), np.uint32)):
+        np.add.at(cells, starts + hashed % WORD_SIZE, np.float32(1))
+    # Dividing by a root lets a few telling words count in a long block, wherever they stand.
+    counts = out[:, PATH_SIZE : PATH_SIZE + WORD_SIZE]
+    np.divide(counts, np.sqrt(n_words + 3)[:, None], out=counts, casting="same_kind")
+
+    size = np.array([len(b.text) for b in found], np.int64)
+    stops = np.array([sum(map(b.text.count, ".,;:!?")) for b in found], np.int64)
+    linked = [b.linked for b in found]
+    out[:, -SHARES:] = np.column_stack([np.log1p(size) / 6, linked, np.minimum(1, 20 * stops / size), size < 25, np.ones(len(found))])
     return out
 
 
@@ -169,7 +182,7 @@ def extract_text(pages: DataFrame, model: Labeller | None = None) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "html", _SLICE)):
             found = [blocks(h) for h in batch.column("html").to_pylist()]
-            x = np.concatenate([_vectors(p) for p in found])
+            x = _vectors([block for page in found for block in page])
             keep = iter((model.chances(x, np.array([len(p) for p in found])) > 0.5).tolist())
             texts = ["\n\n".join([b.text for b in page if next(keep)]) for page in found]
             yield pa.RecordBatch.from_arrays(

@@ -1,15 +1,17 @@
 """Quality rules, mixing and the trained models, on made-up documents."""
 
 import math
+import re
 from collections import Counter
 from random import Random
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from stockwise.llm import toxicity
 from stockwise.llm.html_blocks import blocks, made_up_page
-from stockwise.llm.html_text import Labeller, extract_text, train
+from stockwise.llm.html_text import INPUT, Labeller, _vectors, extract_text, train
 from stockwise.llm.language import identify_languages, predict
 from stockwise.llm.language import train as train_languages
 from stockwise.llm.mixing import mix_sources, source_rates
@@ -132,6 +134,26 @@ def test_slopes_of_the_block_labeller():
         assert abs((above - below) / 2e-2 - slope[at]) < 1e-3
 
 
+def test_block_vectors():
+    """Blocks of many pages at once have the vectors that each has alone. Pages made up for the test."""
+    draw = Random(3)
+    pages = [
+        None, "", "<br>", "<p>...</p><p>© 2020, 2020!</p>", "<div><div class='Post a1'>Ünlü &amp; <a>ИМЯ</a> a_b</div>",
+        "<p>" + " ".join(f"word{n % 700}" for n in range(2000)), *(made_up_page(draw)[0] for _ in range(20)),
+    ]
+    found = [block for page in pages for block in blocks(page)]
+    vectors = _vectors(found)
+    assert vectors.dtype == np.float32 and _vectors([]).shape == (0, INPUT)
+    for block, vector in zip(found, vectors, strict=True):
+        bucket = lambda name: crc32(name.encode()) % 256
+        words = set(re.findall(r"\w+|©", block.text.lower()))
+        counts = Counter(bucket(word + mark) for word in words for mark in ("", "+"))
+        size, stops = len(block.text), sum(c in ".,;:!?" for c in block.text)
+        assert set(np.flatnonzero(vector[:256]).tolist()) == set(map(bucket, block.path)) and vector[:256].max(initial=0) <= 1
+        assert np.array_equal(vector[256:512], np.array([counts[k] / (len(words) + 3) ** 0.5 for k in range(256)], np.float32))
+        assert np.allclose(vector[512:], [np.log1p(size) / 6, block.linked, min(1, 20 * stops / size), size < 25, 1])
+
+
 def test_only_whole_element_names_hide_text():
     """Pages made up for the test."""
     names = ["svg-icon", "title-bar", "select-box", "style-guide", "template:part", "script.x"]
