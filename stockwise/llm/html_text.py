op4_html_extraction: take less time for each step of the block labeller

Symptom: Training the labeller where the job starts took 16.7 CPU seconds of Python before the first page was read, and labelling took a step of many small calls for each block of the longest page.
Evidence: In a profile, np.split and np.vstack, which only arrange arrays, took a large share of the training; the driver's CPU time of a first run is nearly all training.
Fix: Take the gates as plain views, add rows only where a shorter page ends, and keep a value for the slopes that was computed twice. The trained weights are the same to the bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 336 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1894 -> 981 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 127 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 168 -> 147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -76,6 +76,11 @@ def _vectors(found: list[Block]) -> np.ndarray:
     return out
 
 
+def _gates(values: np.ndarray) -> list[np.ndarray]:
+    """Views of the four gates. np.split would take much of the time of a step, and a page has a step for each block."""
+    return [values[:, at : at + HIDDEN] for at in range(0, 4 * HIDDEN, HIDDEN)]
+
+
 class Labeller:
     """A bidirectional LSTM over the blocks of many pages side by side."""
 
@@ -109,12 +114,13 @@ class Labeller:
             gates = drive[rows] + h @ recur
             gates[:, : 3 * HIDDEN] = 1 / (1 + np.exp(-gates[:, : 3 * HIDDEN]))
             gates[:, 3 * HIDDEN :] = np.tanh(gates[:, 3 * HIDDEN :])
-            i, f, o, g = np.split(gates, 4, axis=1)
+            i, f, o, g = _gates(gates)
             new = f * c + i * g
+            flat = np.tanh(new)
             if trace is not None:
-                trace.append((rows, h, c, gates, new))
+                trace.append((rows, h, c, gates, flat))
             c = new
-            h = o * np.tanh(c)
+            h = o * flat
             out[rows] = h
         return out
 
@@ -134,13 +140,14 @@ class Labeller:
             recur = self.weights[2 * k + 1]
             d_drive, d_recur = np.zeros((len(x), 4 * HIDDEN), np.float32), np.zeros_like(recur)
             dh = dc = np.zeros((0, HIDDEN), np.float32)
-            for rows, h, c, gates, new in reversed(traces[k]):
-                more = np.zeros((len(rows) - len(dh), HIDDEN), np.float32)
-                dh, dc = np.vstack([dh, more]) + into[rows], np.vstack([dc, more])
-                i, f, o, g = np.split(gates, 4, axis=1)
-                flat = np.tanh(new)
+            for rows, h, c, gates, flat in reversed(traces[k]):
+                if len(rows) > len(dh):  # shorter pages end here
+                    more = np.zeros((len(rows) - len(dh), HIDDEN), np.float32)
+                    dh, dc = np.concatenate([dh, more]), np.concatenate([dc, more])
+                dh = dh + into[rows]
+                i, f, o, g = _gates(gates)
                 dc = dc + dh * o * (1 - flat**2)
-                d = np.hstack([dc * g * i * (1 - i), dc * c * f * (1 - f), dh * flat * o * (1 - o), dc * i * (1 - g**2)])
+                d = np.concatenate([dc * g * i * (1 - i), dc * c * f * (1 - f), dh * flat * o * (1 - o), dc * i * (1 - g**2)], axis=1)
                 d_drive[rows] = d
                 d_recur += h.T @ d
                 dh, dc = d @ recur.T, dc * f

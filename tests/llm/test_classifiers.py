@@ -154,6 +154,14 @@ def test_block_vectors():
         assert np.allclose(vector[512:], [np.log1p(size) / 6, block.linked, min(1, 20 * stops / size), size < 25, 1])
 
 
+def test_pages_side_by_side_are_labelled_as_alone():
+    draw, model = np.random.default_rng(4), Labeller()
+    pages = [draw.random((n, INPUT), np.float32) for n in (3, 0, 9, 1, 3)]
+    together = model.chances(np.concatenate(pages), np.array([len(p) for p in pages]))
+    alone = np.concatenate([model.chances(p, np.array([len(p)])) for p in pages])
+    assert np.allclose(together, alone, atol=1e-5)
+
+
 def test_only_whole_element_names_hide_text():
     """Pages made up for the test."""
     names = ["svg-icon", "title-bar", "select-box", "style-guide", "template:part", "script.x"]
